@@ -43,8 +43,14 @@ BOUNDARY_SPLIT = (
 ASCII_SPACE_RUN = r"[ \t\n\r\f]+"
 # Characters removed by the alnum rule.
 NOT_ASCII_ALNUM = r"[^A-Za-z0-9]"
-# Outer whitespace removed by the lower rule (Unicode white space).
-OUTER_SPACE = r"(?U)^\s+|\s+$"
+# Outer whitespace removed by the lower rule: the characters Python's
+# str.isspace() accepts (ASCII controls 9-13 and 28-31, space, NEL, NBSP
+# and the Unicode space separators).
+WHITESPACE_CLASS = (
+    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+OUTER_SPACE = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
 # A word of the lower rule holds at least one Unicode letter or digit.
 HAS_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 

@@ -193,7 +193,7 @@ pair_counts AS (
 )
 """
 
-BASKET_ITEMS_SQL = VALID_BASKET_ITEMS_CTE + "SELECT basket_id, item FROM items"
+BASKET_PARSE_SQL = VALID_BASKET_ITEMS_CTE + "SELECT basket_id, item FROM items"
 
 FREQUENT_PAIRS_SQL = VALID_BASKET_ITEMS_CTE + "SELECT a, b, count FROM pair_counts WHERE count >= 12"
 
