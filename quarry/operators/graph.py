@@ -127,15 +127,15 @@ def adjacency_lists(links: DataFrame) -> DataFrame:
 
 
 def weighted_links(links: DataFrame) -> DataFrame:
-    """``(src, dst, share)`` with ``share = 1 / out_degree(src)``."""
+    """``(src, dst, out_degree)``: every link with its source's out-degree."""
     out = links.groupBy("src").agg(F.count("*").alias("out_degree"))
-    return links.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("share"))
+    return links.join(out, "src").select("src", "dst", "out_degree")
 
 
 def contributions(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(id, received)``: rank spread evenly over out-links, summed by target."""
     sent = weighted.join(ranks, weighted["src"] == ranks["id"]).select(
-        F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("part")
+        F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("part")
     )
     return sent.groupBy("id").agg(F.sum("part").alias("received"))
 
