@@ -196,7 +196,7 @@ def pagerank(
 
 
 def pagerank_fixed_point(
-    links: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7, check_every: int = 5, max_rounds: int = 2000
+    links: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, check_every: int = 10, max_rounds: int = 2000
 ) -> DataFrame:
     """Ranks solving ``r = (1 - d) + d * M r`` for every page.
 

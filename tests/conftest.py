@@ -62,7 +62,7 @@ def duck(tables_dir: str, names: list[str]) -> duckdb.DuckDBPyConnection:
 
 def rows_of(df) -> list[tuple]:
     """Rows of a Spark DataFrame as sorted plain tuples."""
-    return sorted(_plain(tuple(r)) for r in df.collect())
+    return sorted((_plain(tuple(r)) for r in df.collect()), key=repr)
 
 
 def _plain(t):
@@ -75,4 +75,4 @@ def _plain(t):
 
 
 def sql_rows(con, sql: str) -> list[tuple]:
-    return sorted(_plain(tuple(r)) for r in con.execute(sql).fetchall())
+    return sorted((_plain(tuple(r)) for r in con.execute(sql).fetchall()), key=repr)
