@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tokens import lower_tokens
 from quarry.operators import logs as L
+from quarry.plans import baskets as _baskets
+from quarry.plans import corpus as _corpus
+from quarry.plans import films as _films
+from quarry.plans import weblogs as _weblogs
 from quarry.session import run_folder, table_path
 from quarry.sources import tables as T
 from quarry.functions import parsing as P
@@ -167,3 +171,13 @@ def stream_ratings_upsert(spark: SparkSession, tables_dir: str, state_dir: str |
             return spark.createDataFrame([], "user_id bigint, film_id bigint, rating double, rated_at timestamp")
         raise
     return spark.read.parquet(f"{table}/v={version}").select("user_id", "film_id", "rating", "rated_at")
+
+
+# ------------------------------------------------------------ reference SQL
+# Once the whole table has been consumed, each stream equals a batch
+# result; these are the DuckDB statements of those batch results.
+
+STREAM_WORD_COUNTS_SQL = _corpus.WORD_COUNT_LOWER_SQL
+STREAM_LOG_ERROR_COUNTS_SQL = _weblogs.LOG_ERROR_REPORT_SQL
+STREAM_ITEM_SUPPORTS_SQL = _baskets.VALID_BASKET_ITEMS_CTE + "SELECT item, count(*) AS count FROM items GROUP BY item"
+STREAM_RATINGS_UPSERT_SQL = _films.RATINGS_CURRENT_SQL
