@@ -37,8 +37,12 @@ def basket_problem(items: Column) -> Column:
 
 
 def basket_item_set(items: Column) -> Column:
-    """Ascending distinct ``array<bigint>`` of a valid basket's codes."""
-    codes = F.transform(basket_tokens(items), lambda t: t.cast("bigint"))
+    """Ascending distinct ``array<bigint>`` of a valid basket's codes.
+
+    The cast cannot fail on a valid basket; ``try_cast`` keeps it from
+    raising if the optimizer evaluates it before the validity filter.
+    """
+    codes = F.transform(basket_tokens(items), lambda t: t.try_cast("bigint"))
     return F.array_sort(F.array_distinct(codes))
 
 
@@ -51,7 +55,7 @@ def friend_ids(friends: Column) -> Column:
     """``array<bigint>`` of the valid ids of a comma-separated friend list."""
     toks = F.transform(F.split(F.coalesce(friends, F.lit("")), ",", -1), lambda t: F.trim(t))
     good = F.filter(toks, lambda t: t.rlike(MEMBER_ID))
-    return F.transform(good, lambda t: t.cast("bigint"))
+    return F.transform(good, lambda t: t.try_cast("bigint"))
 
 
 # ------------------------------------------------------------ access logs

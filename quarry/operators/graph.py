@@ -95,7 +95,7 @@ def triangles(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     Wedges are formed only between out-neighbours of the degree-oriented
     graph, then kept when their closing edge exists (a semi-join).
     """
-    e = canonical_edges(edges)
+    e = canonical_edges(edges).persist()
     candidates = neighbour_pairs(oriented_edges(e), block)
     closing = e.select(F.col("a").alias("x"), F.col("b").alias("y"))
     closed = candidates.join(closing, (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")), "left_semi")
@@ -146,12 +146,14 @@ def pagerank_step(weighted: DataFrame, ranks: DataFrame, damping: float, vertice
     Without ``vertices`` only pages receiving something keep a rank (the
     lossy rule); with ``vertices`` every page gets a rank.
     """
-    got = contributions(weighted, ranks)
-    if vertices is None:
-        return got.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
-    return vertices.join(got, "id", "left").select(
-        "id", (F.lit(1.0 - damping) + F.lit(damping) * F.coalesce("received", F.lit(0.0))).alias("rank")
+    sent = weighted.join(ranks, weighted["src"] == ranks["id"]).select(
+        F.col("dst").alias("id"), (F.col("rank") / F.col("out_degree")).alias("part")
     )
+    if vertices is not None:
+        # every page takes part with a zero share, so one aggregate gives all ranks
+        sent = sent.unionByName(vertices.select("id", F.lit(0.0).alias("part")))
+    got = sent.groupBy("id").agg(F.sum("part").alias("received"))
+    return got.select("id", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"))
 
 
 def _cut(df: DataFrame) -> DataFrame:

@@ -49,6 +49,27 @@ def _sum_partials(data: DataFrame, partial, names: list[str]) -> dict[str, float
     return {n: (row[n] or 0.0) for n in names}
 
 
+# Rows of a cached training table per partition: enough work per task to
+# outweigh the per-task cost of an iteration, few enough to fit in memory.
+ROWS_PER_PARTITION = 500_000
+
+
+def cache_for_loops(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
+    """Persist a table that every iteration scans; return it with its row count.
+
+    Partitions are merged (without a shuffle) down to about
+    ``rows_per_partition`` rows each, so a small table is scanned by a few
+    tasks per iteration while a large one keeps its parallelism.
+    """
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    if want < df.rdd.getNumPartitions():
+        df = df.coalesce(want)
+    df = df.persist()
+    df.count()
+    return df, n
+
+
 def _matrix(pdf, column: str):
     import numpy as np
 
@@ -68,8 +89,7 @@ def logistic_gradient_descent(
     """
     import numpy as np
 
-    data = points.select(F.col(label).alias("y"), F.col(features).alias("x")).persist()
-    n = data.count()
+    data, n = cache_for_loops(points.select(F.col(label).alias("y"), F.col(features).alias("x")))
     w = np.zeros(n_features)
     if n == 0:
         data.unpersist()
@@ -105,8 +125,7 @@ def logistic_l2(
     """
     import numpy as np
 
-    data = points.select(F.col(label).alias("y"), F.col(features).alias("x")).persist()
-    n = data.count()
+    data, n = cache_for_loops(points.select(F.col(label).alias("y"), F.col(features).alias("x")))
     w = np.zeros(n_features)
     if n == 0:
         data.unpersist()
@@ -198,7 +217,7 @@ def lloyd_step(points: DataFrame, centres: list[list[float]], features: str = "f
 
 def lloyd(points: DataFrame, centres: list[list[float]], rounds: int, features: str = "features") -> list[list[float]]:
     """``rounds`` assignment-and-update steps from the given centres."""
-    data = points.persist()
+    data, _ = cache_for_loops(points.select(features))
     for _ in range(rounds):
         centres = lloyd_step(data, centres, features)
     data.unpersist()
@@ -211,7 +230,7 @@ def lloyd_until_stable(points: DataFrame, centres: list[list[float]], max_rounds
     At the fixed point every centre is the mean of its members and every
     point is assigned to its nearest centre.
     """
-    data = points.persist()
+    data, _ = cache_for_loops(points.select(features))
     for _ in range(max_rounds):
         new = lloyd_step(data, centres, features)
         if new == centres:

@@ -62,7 +62,8 @@ def apriori_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mod2(baskets: DataFrame) -> DataFrame:
-    return baskets.withColumn("chunk", F.pmod(F.col("basket_id"), F.lit(2)).cast("int"))
+    """Chunk ``basket_id mod 2``; persisted, as both SON passes read it."""
+    return baskets.withColumn("chunk", F.pmod(F.col("basket_id"), F.lit(2)).cast("int")).persist()
 
 
 def son_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,13 +119,13 @@ def fractional_support_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_candidate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triples merged from frequent pairs sharing their first code."""
-    return I.next_candidates(I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT))
+    return I.next_candidates(I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT).persist())
 
 
 def frequent_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triples ``a < b < c`` in at least 12 baskets."""
     baskets = _valid(spark, tables_dir).persist()
-    pairs = I.apriori_pairs(baskets, MIN_COUNT)
+    pairs = I.apriori_pairs(baskets, MIN_COUNT).persist()
     return I.frequent_triples(baskets, pairs, MIN_COUNT)
 
 
@@ -146,8 +147,8 @@ def frequent_itemsets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFra
 
 def copurchase_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles of the graph whose edges are the frequent pairs."""
-    pairs = I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT)
-    return G.triangles(pairs.select("a", "b"))
+    pairs = I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT).select("a", "b").persist()
+    return G.triangles(pairs)
 
 
 def store_frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ def build_session(
 
     AQE is on so that joins against small sides become broadcast joins only
     after their real size has been measured, skewed join partitions are
-    split, and shuffle partitions are coalesced.  Time is UTC.
+    split, and shuffle partitions are coalesced to the advisory size in
+    bytes rather than to the core count.  Time is UTC.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +35,7 @@ def build_session(
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

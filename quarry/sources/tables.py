@@ -26,19 +26,19 @@ def parse_baskets(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw till baskets into valid item sets and a quarantine.
 
     Valid rows: ``basket_id, store, bought_at, items array<bigint>`` with
-    items ascending and distinct, one row per basket_id (repeated rows are
-    copies).  Quarantine: ``basket_id, store, items, reason`` with reason
-    null, blank or bad_token.
+    items ascending and distinct, one row per basket_id.  Rows sharing a
+    basket_id are whole copies, so repeats are removed with ``distinct()``
+    on the raw row before parsing: a hash aggregate whose partial step
+    already drops copies inside each input partition.  Quarantine:
+    ``basket_id, store, items, reason`` with reason null, blank or
+    bad_token.
     """
-    tagged = raw.withColumn("reason", P.basket_problem(F.col("items")))
-    valid = (
-        tagged.where(F.col("reason").isNull())
-        .select("basket_id", "store", "bought_at", P.basket_item_set(F.col("items")).alias("items"))
-        .dropDuplicates(["basket_id"])
+    rows = raw.select("basket_id", "store", "bought_at", "items").distinct()
+    tagged = rows.withColumn("reason", P.basket_problem(F.col("items")))
+    valid = tagged.where(F.col("reason").isNull()).select(
+        "basket_id", "store", "bought_at", P.basket_item_set(F.col("items")).alias("items")
     )
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(
-        "basket_id", "store", "items", "reason"
-    ).dropDuplicates(["basket_id"])
+    quarantine = tagged.where(F.col("reason").isNotNull()).select("basket_id", "store", "items", "reason")
     return valid, quarantine
 
 
@@ -149,10 +149,14 @@ def point_problem(label: Column, features: Column, n_features: int) -> Column:
 
 
 def validate_points(raw: DataFrame, n_features: int = 10) -> DataFrame:
-    """``point_id, label, features, valid, reason`` for each distinct point."""
+    """``point_id, label, features, valid, reason`` for each distinct point.
+
+    Rows sharing a point_id are whole copies, so ``distinct()`` removes
+    repeats.
+    """
     reason = point_problem(F.col("label"), F.col("features"), n_features)
     return (
-        raw.dropDuplicates(["point_id"])
+        raw.select("point_id", "label", "features").distinct()
         .withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
     )
@@ -174,7 +178,7 @@ def valid_tickers(raw: DataFrame, n_features: int = 6) -> DataFrame:
     ok = F.col("features").isNotNull() & (F.size("features") == n_features) & F.forall(
         "features", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     )
-    return raw.where(ok).dropDuplicates(["ticker"]).select("ticker", "features")
+    return raw.where(ok).select("ticker", "features").distinct()
 
 
 # ---------------------------------------------------------------- ratings
