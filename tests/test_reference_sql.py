@@ -42,7 +42,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(round(v, 4) if isinstance(v, float) else repr(v) for v in row)
+    return tuple((0, round(v, 4), "") if isinstance(v, float) else (1, 0.0, repr(v)) for v in row)
 
 
 def _same(a, b):
