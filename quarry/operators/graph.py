@@ -117,6 +117,15 @@ def triangles_per_vertex(tris: DataFrame) -> DataFrame:
     )
 
 
+def lookup_labels(df: DataFrame, labels: DataFrame, key: str = "id", label: str = "url", out: str = "urls") -> DataFrame:
+    """Attach every label of each row's ``key``, sorted; an empty list when none.
+
+    Labels are grouped once per key (a key has few labels) and left-joined.
+    """
+    grouped = labels.groupBy(key).agg(F.sort_array(F.collect_list(label)).alias(out))
+    return df.join(grouped, key, "left").withColumn(out, F.coalesce(F.col(out), F.array().cast(f"array<{labels.schema[label].dataType.simpleString()}>")))
+
+
 # ---------------------------------------------------------------- PageRank
 
 def adjacency_lists(links: DataFrame) -> DataFrame:

@@ -248,3 +248,104 @@ def apriori_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """Frequent pairs ``(a, b, count)`` counted over frequent items only."""
     singles = item_counts(baskets).where(F.col("count") >= min_count)
     return count_pairs(restrict_items(baskets, singles), min_count)
+
+
+def distinct_items(baskets: DataFrame) -> DataFrame:
+    """Every item of every basket once, as 1-itemsets ``(items)``."""
+    return baskets.select(F.explode("items").alias("item")).distinct().select(F.array("item").alias("items"))
+
+
+def union_candidates(*itemsets: DataFrame) -> DataFrame:
+    """Union of itemset tables ``(items)``, each set sorted and listed once."""
+    if not itemsets:
+        raise ValueError("give at least one itemset table")
+    out = itemsets[0].select(F.array_sort(F.array_distinct("items")).alias("items"))
+    for more in itemsets[1:]:
+        out = out.unionByName(more.select(F.array_sort(F.array_distinct("items")).alias("items")))
+    return out.distinct()
+
+
+def containment_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``(basket_id, items)`` for every basket containing a candidate itemset.
+
+    The subset test is an equi-join on items plus a count: each candidate is
+    exploded to its items, joined to the baskets' long form, and a basket
+    contains the candidate when every item matched.  Candidates of any size
+    work and no candidate is compared with every basket.
+    """
+    cands = candidates.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
+    cand_items = cands.select("items", F.size("items").alias("k"), F.explode("items").alias("item"))
+    long = baskets.select("basket_id", F.explode("items").alias("item"))
+    hits = long.join(cand_items, "item").groupBy("basket_id", "items", "k").agg(F.count("*").alias("m"))
+    return hits.where(F.col("m") == F.col("k")).select("basket_id", "items")
+
+
+def itemset_support(
+    baskets: DataFrame, candidates: DataFrame, min_count: int | None = None, min_support: float | None = None
+) -> DataFrame:
+    """``(items, count, support, frequent)`` for candidates found in some basket.
+
+    Exactly one of ``min_count`` (baskets) and ``min_support`` (a fraction of
+    all baskets) sets the inclusive threshold.  Candidates in no basket get
+    no row.
+    """
+    if (min_count is None) == (min_support is None):
+        raise ValueError("give exactly one of min_count and min_support")
+    total = baskets.count()
+    counted = containment_join(baskets, candidates).groupBy("items").agg(F.count("*").alias("count"))
+    support = F.col("count") / F.lit(total) if total else F.lit(None).cast("double")
+    if min_count is not None:
+        frequent = F.col("count") >= F.lit(min_count)
+    else:
+        frequent = F.col("count") >= F.lit(min_support) * F.lit(total)
+    return counted.select("items", "count", support.alias("support"), frequent.alias("frequent"))
+
+
+def next_candidates_k(itemsets: DataFrame, k: int) -> DataFrame:
+    """Candidate ``k``-itemsets from frequent ``(k-1)``-itemsets ``(items)``.
+
+    Two sorted ``(k-1)``-sets sharing their first ``k-2`` items merge into
+    one ``k``-set; the join key is that prefix.  For ``k = 2`` the prefix is
+    empty, so pairs must come from baskets instead (see
+    :func:`basket_pairs`).
+    """
+    if k < 3:
+        raise ValueError("candidates of size 2 come from basket pairs, not from a prefix join")
+    sets = itemsets.select(F.array_sort("items").alias("items"))
+    left = sets.select(F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", k - 1).alias("x"))
+    right = sets.select(F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", k - 1).alias("y"))
+    merged = left.join(right, "prefix").where(F.col("x") < F.col("y"))
+    return merged.select(F.concat("prefix", F.array("x", "y")).alias("items")).distinct()
+
+
+def apriori_levels(baskets: DataFrame, min_count: int, max_size: int | None = None) -> DataFrame:
+    """Level-wise A-Priori: ``(items, size, count)`` of every frequent itemset.
+
+    Level 1 counts items and level 2 counts pairs over frequent items only;
+    from level 3 on, candidates come from the prefix join of the previous
+    level, are pruned unless every ``(k-1)``-subset is frequent, and are
+    counted with the containment join.  Stops at ``max_size`` or when a
+    level is empty.
+    """
+    levels = [apriori(baskets, min_count).persist()]
+    size = 2
+    current = levels[0].where(F.col("size") == 2).select("items")
+    while (max_size is None or size < max_size) and current.limit(1).count() > 0:
+        size += 1
+        cands = next_candidates_k(current, size)
+        subsets = cands.select(
+            "items", F.posexplode("items").alias("drop", "_x")
+        ).select("items", F.filter("items", lambda v, i: i != F.col("drop")).alias("sub"))
+        known = current.select(F.col("items").alias("sub"))
+        ok = subsets.join(known, "sub", "left_semi").groupBy("items").agg(F.count("*").alias("n"))
+        pruned = ok.where(F.col("n") == size).select("items")
+        counted = containment_join(baskets, pruned).groupBy("items").agg(F.count("*").alias("count"))
+        level = counted.where(F.col("count") >= min_count).select(
+            "items", F.lit(size).alias("size"), "count"
+        ).persist()
+        levels.append(level)
+        current = level.select("items")
+    out = levels[0]
+    for more in levels[1:]:
+        out = out.unionByName(more)
+    return out

@@ -292,6 +292,20 @@ def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float =
     return als.fit(data)
 
 
+def predict_ratings(model, pairs: DataFrame) -> DataFrame:
+    """``(user_id, film_id, score)``: the model's predicted rating of each pair.
+
+    Pairs whose user or film the model has never seen get no row.
+    """
+    scored = model.transform(pairs.select(
+        F.col("user_id").cast("int").alias("user_id"), F.col("film_id").cast("int").alias("film_id")
+    ))
+    return scored.select(
+        F.col("user_id").cast("bigint").alias("user_id"), F.col("film_id").cast("bigint").alias("film_id"),
+        F.col("prediction").cast("double").alias("score"),
+    )
+
+
 def recommend_unseen(model, users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     """Top ``n`` unseen films per user: ``(user_id, rank, film_id, score)``.
 

@@ -13,16 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def vector_add(samples: DataFrame, left: str, right: str, key: str = "sensor", channel: str = "channel") -> DataFrame:
-    """``(key, idx, value)`` with ``value = left + right`` at each index.
+def add_series(left: DataFrame, right: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``(*keys, idx, value)`` with ``value = left + right`` at each index.
 
-    A full outer join keeps every index present in either channel; the sum
-    is null when one side is missing or null.  Values keep their type, so
-    float series add in 32-bit arithmetic.
+    Both inputs are ``(*keys, idx, value)``.  A full outer join keeps every
+    index present on either side; the sum is null where a side is missing
+    or null.  Values keep their type, so float series add in 32-bit
+    arithmetic.
     """
-    a = samples.where(F.col(channel) == left).select(key, "idx", F.col("value").alias("_l"))
-    b = samples.where(F.col(channel) == right).select(key, "idx", F.col("value").alias("_r"))
-    return a.join(b, [key, "idx"], "full_outer").select(key, "idx", (F.col("_l") + F.col("_r")).alias("value"))
+    on = [*keys, "idx"]
+    a = left.select(*on, F.col("value").alias("_l"))
+    b = right.select(*on, F.col("value").alias("_r"))
+    return a.join(b, on, "full_outer").select(*on, (F.col("_l") + F.col("_r")).alias("value"))
+
+
+def vector_add(samples: DataFrame, left: str, right: str, key: str = "sensor", channel: str = "channel") -> DataFrame:
+    """Add two channels of one samples table, per ``key`` and index."""
+    a = samples.where(F.col(channel) == left).select(key, "idx", "value")
+    b = samples.where(F.col(channel) == right).select(key, "idx", "value")
+    return add_series(a, b, [key])
 
 
 def reverse_series(samples: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -84,6 +84,11 @@ def shared_word_counts(left: DataFrame, right: DataFrame, needle: str, mode: str
     return lc.join(rc, "word").select("word", "left_count", "right_count")
 
 
+def sort_by_key(df: DataFrame, keys: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
+    """Total order on a composite key (a range-partitioned sort)."""
+    return df.orderBy(*keys, ascending=ascending)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based rank.
 

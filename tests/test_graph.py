@@ -84,3 +84,10 @@ def test_keep_all_and_fixed_point(spark):
         assert got[v] == pytest.approx(exact[i], rel=1e-6)
     twenty = {r.id: r.rank for r in G.pagerank(links, 20, keep_all_vertices=True).collect()}
     assert set(twenty) == set(ids) and min(twenty.values()) >= 0.15
+
+
+def test_lookup_labels(spark):
+    df = spark.createDataFrame([("1",), ("2",)], "id string")
+    labels = spark.createDataFrame([("1", "b"), ("1", "a"), ("3", "c")], "id string, url string")
+    got = {r.id: r.urls for r in G.lookup_labels(df, labels).collect()}
+    assert got == {"1": ["a", "b"], "2": []}

@@ -94,3 +94,33 @@ def test_containment_join(market):
         if str(a) in bk and str(b) in bk
     }
     assert got == brute
+
+
+def test_levelwise_apriori_matches_brute_force(spark):
+    rnd = random.Random(8)
+    baskets = [sorted(rnd.sample(range(1, 8), rnd.randint(1, 6))) for _ in range(50)]
+    df = spark.createDataFrame(list(enumerate(baskets)), "basket_id long, items array<long>")
+    got = {tuple(r["items"]): r["count"] for r in I.apriori_levels(df, 8).collect()}
+    brute = Counter()
+    for b in baskets:
+        for k in range(1, len(b) + 1):
+            brute.update(itertools.combinations(b, k))
+    assert got == {s: n for s, n in brute.items() if n >= 8}
+    capped = {tuple(r["items"]) for r in I.apriori_levels(df, 8, max_size=3).collect()}
+    assert capped == {s for s in got if len(s) <= 3}
+
+
+def test_itemset_support_and_helpers(market):
+    spark = market.sparkSession
+    cands = spark.createDataFrame([([2, 1],), ([1, 2, 4],), ([8, 9],), ([1, 9, 7],)], "items array<long>")
+    got = {tuple(r["items"]): (r["count"], r.frequent) for r in I.itemset_support(market, cands, min_count=12).collect()}
+    assert got == {(1, 2): (13, True), (1, 2, 4): (12, True)}
+    frac = {tuple(r["items"]): r.frequent for r in I.itemset_support(market, cands, min_support=0.65).collect()}
+    assert frac[(1, 2)] is True and frac[(1, 2, 4)] is False
+    with pytest.raises(ValueError):
+        I.itemset_support(market, cands)
+    assert I.distinct_items(market).count() == 9
+    u = I.union_candidates(cands, cands.select(F.array_sort("items").alias("items")))
+    assert u.count() == 4
+    assert {tuple(r["items"]) for r in I.next_candidates_k(
+        spark.createDataFrame([([1, 2],), ([1, 4],), ([2, 4],)], "items array<long>"), 3).collect()} == {(1, 2, 4)}
