@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 # Largest number of neighbours of one vertex that one join block handles.
 DEFAULT_BLOCK = 4096
 
@@ -166,9 +168,7 @@ def pagerank_step(weighted: DataFrame, ranks: DataFrame, damping: float, vertice
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Persist, write a reliable checkpoint and return the checkpointed frame."""
-    kept = df.persist()
-    return kept.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def pagerank(

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def basket_pairs(baskets: DataFrame, items: str = "items", keep: Sequence[str] = ("basket_id",)) -> DataFrame:
     """Every 2-combination ``a < b`` of each basket, one row per pair.
@@ -327,7 +329,7 @@ def apriori_levels(baskets: DataFrame, min_count: int, max_size: int | None = No
     counted with the containment join.  Stops at ``max_size`` or when a
     level is empty.
     """
-    levels = [apriori(baskets, min_count).persist()]
+    levels = [cut_lineage(apriori(baskets, min_count))]
     size = 2
     current = levels[0].where(F.col("size") == 2).select("items")
     while (max_size is None or size < max_size) and current.limit(1).count() > 0:
@@ -340,9 +342,9 @@ def apriori_levels(baskets: DataFrame, min_count: int, max_size: int | None = No
         ok = subsets.join(known, "sub", "left_semi").groupBy("items").agg(F.count("*").alias("n"))
         pruned = ok.where(F.col("n") == size).select("items")
         counted = containment_join(baskets, pruned).groupBy("items").agg(F.count("*").alias("count"))
-        level = counted.where(F.col("count") >= min_count).select(
+        level = cut_lineage(counted.where(F.col("count") >= min_count).select(
             "items", F.lit(size).alias("size"), "count"
-        ).persist()
+        ))
         levels.append(level)
         current = level.select("items")
     out = levels[0]

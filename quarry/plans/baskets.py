@@ -145,6 +145,12 @@ def frequent_itemsets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select("items", "size", "count", (F.col("count") / F.lit(total)).alias("support"))
 
 
+def apriori_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every itemset of any size in at least 12 valid baskets, level by level."""
+    baskets = _valid(spark, tables_dir).select("basket_id", "items").persist()
+    return I.apriori_levels(baskets, MIN_COUNT)
+
+
 def copurchase_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles of the graph whose edges are the frequent pairs."""
     pairs = I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT).select("a", "b").persist()

@@ -39,6 +39,12 @@ def word_count_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TX.word_count(_lines(spark, tables_dir), "lower")
 
 
+def word_count_lower_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower-rule word counts per collection."""
+    lines = _lines(spark, tables_dir)
+    return TX.words(lines, "lower", keep=("collection",)).groupBy("collection", "word").count()
+
+
 def word_count_alnum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of ASCII-alphanumeric cleaned words."""
     return TX.word_count(_lines(spark, tables_dir), "alnum")
@@ -218,6 +224,14 @@ SELECT word, count(*) AS count FROM (
 
 WORD_COUNT_LOWER_SQL = LOWER_WORDS_CTE + "SELECT word, count FROM counts"
 
+WORD_COUNT_LOWER_BY_COLLECTION_SQL = r"""
+WITH w AS (
+  SELECT collection, unnest(string_split(lower(regexp_replace(line, '^WS+|WS+$', '', 'g')), ' ')) AS word
+  FROM corpus_lines WHERE line IS NOT NULL
+)
+SELECT collection, word, count(*) AS count FROM w WHERE regexp_matches(word, '[\p{L}\p{N}]') GROUP BY 1, 2
+""".replace("WS", _WS)
+
 WORD_COUNT_ALNUM_SQL = ALNUM_TOKENS_CTE + """
 SELECT word, count(*) AS count FROM (SELECT unnest(t) AS word FROM cut) GROUP BY word
 """

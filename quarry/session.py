@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -74,6 +74,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint and return the checkpointed frame.
+
+    The rows are computed once (persisted while the checkpoint files are
+    written to the shared checkpoint folder), then the in-memory copy is
+    released.  Loops call this every few rounds so plans stay small and a
+    lost executor costs at most the rounds since the last cut.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist()
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")

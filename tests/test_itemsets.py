@@ -124,3 +124,12 @@ def test_itemset_support_and_helpers(market):
     assert u.count() == 4
     assert {tuple(r["items"]) for r in I.next_candidates_k(
         spark.createDataFrame([([1, 2],), ([1, 4],), ([2, 4],)], "items array<long>"), 3).collect()} == {(1, 2, 4)}
+
+
+def test_levelwise_agrees_with_fp_growth_on_tables(spark, tables_small):
+    from quarry.sources.tables import basket_sets
+
+    baskets = basket_sets(spark, tables_small).select("basket_id", "items")
+    a = {tuple(r["items"]): r["count"] for r in I.apriori_levels(baskets, 3).collect()}
+    b = {tuple(r["items"]): r["count"] for r in I.frequent_itemsets(baskets, 3).collect()}
+    assert a == b
