@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import utc_day
 from quarry.operators import logs as L
 from quarry.operators import text as TX
 from quarry.sources import tables as T
@@ -68,40 +67,45 @@ def log_error_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return counts
 
 
-def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.valid_log_lines(spark, tables_dir)
+def _records(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    return T.log_records(_raw(spark, tables_dir), columns)
 
 
 def log_keyword_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of event time: error, Mozilla, compatible, iPhone counts."""
-    parsed = _valid(spark, tables_dir).withColumn("day", utc_day(F.col("event_time")))
-    return L.daily_keyword_counts(parsed).select("day", "error_lines", "mozilla", "compatible", "iphone")
+    rows = _records(spark, tables_dir, ["day", "has_error", "has_mozilla", "has_compatible", "has_iphone"])
+    base = F.col("has_error")
+    return rows.groupBy("day").agg(
+        F.count_if(base).alias("error_lines"),
+        F.count_if(base & F.col("has_mozilla")).alias("mozilla"),
+        F.count_if(base & F.col("has_compatible")).alias("compatible"),
+        F.count_if(base & F.col("has_iphone")).alias("iphone"),
+    )
 
 
 def top_error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty request paths (target before ``?``) most seen in error lines."""
-    errors = _valid(spark, tables_dir).where(F.col("line").contains(L.BASE_KEYWORD))
-    paths = errors.select(F.substring_index("target", "?", 1).alias("path")).groupBy("path").count()
+    rows = _records(spark, tables_dir, ["path", "has_error"]).where("has_error")
+    paths = rows.groupBy("path").count()
     return TX.top_k(paths, 20, [F.desc("count"), F.asc("path")]).select("rank", "path", "count")
 
 
 def client_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client: valid requests and how many of them mention error."""
-    return _valid(spark, tables_dir).groupBy("client").agg(
-        F.count("*").alias("requests"),
-        F.count_if(F.col("line").contains(L.BASE_KEYWORD)).alias("error_requests"),
+    return _records(spark, tables_dir, ["client", "has_error"]).groupBy("client").agg(
+        F.count("*").alias("requests"), F.count_if("has_error").alias("error_requests")
     )
 
 
 def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of distinct clients per UTC day."""
-    parsed = _valid(spark, tables_dir).withColumn("day", utc_day(F.col("event_time")))
-    return parsed.groupBy("day").agg(F.approx_count_distinct("client", rsd).cast("bigint").alias("clients"))
+    rows = _records(spark, tables_dir, ["day", "client"])
+    return rows.groupBy("day").agg(F.approx_count_distinct("client", rsd).cast("bigint").alias("clients"))
 
 
 def approx_bytes_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of bytes per status class."""
-    sized = _valid(spark, tables_dir).where(F.col("bytes").isNotNull())
+    sized = _records(spark, tables_dir, ["status", "bytes"]).where(F.col("bytes").isNotNull())
     klass = F.concat(F.substring(F.col("status").cast("string"), 1, 1), F.lit("xx"))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
     per_class = sized.groupBy(klass.alias("status_class")).agg(

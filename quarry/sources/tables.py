@@ -102,6 +102,49 @@ def valid_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_access_log(read_table(spark, tables_dir, "access_log"))[0]
 
 
+def _log_columns(line: Column) -> dict[str, Column]:
+    """Columns derivable from one raw log line, by name."""
+    event_time = P.log_event_time(line)
+    status = P.log_field(line, "status").cast("int")
+    raw_bytes = P.log_field(line, "bytes")
+    target = P.log_field(line, "target")
+    cols = {
+        "client": P.log_field(line, "client"),
+        "event_time": event_time,
+        "day": P.utc_day(event_time),
+        "method": P.log_field(line, "method"),
+        "target": target,
+        "path": F.substring_index(target, "?", 1),
+        "protocol": P.log_field(line, "protocol"),
+        "status": status,
+        "bytes": F.when(raw_bytes == "-", F.lit(None)).otherwise(raw_bytes).cast("bigint"),
+        "referrer": F.when(P.log_field(line, "referrer") == "-", F.lit(None)).otherwise(P.log_field(line, "referrer")),
+        "agent": P.log_field(line, "agent"),
+    }
+    for word in ("error", "Mozilla", "compatible", "iPhone"):
+        cols[f"has_{word.lower()}"] = line.contains(word)
+    return cols
+
+
+def log_records(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct valid log rows reduced to the named derived columns.
+
+    A row delivered twice is identified by ``(server, received_at,
+    sha256(line))``; the derived columns are computed before the shuffle
+    and ride along as extra grouping keys (they are functions of the line,
+    so they never split a group).  The shuffle therefore carries a 32-byte
+    digest and the few fields a job needs instead of the whole line.
+    """
+    line = F.col("line")
+    derived = _log_columns(line)
+    valid = raw.where(line.isNotNull() & line.rlike(P.COMBINED_LOG) & P.log_event_time(line).isNotNull())
+    keyed = valid.select(
+        "server", "received_at", F.unhex(F.sha2(line, 256)).alias("digest"),
+        *[derived[c].alias(c) for c in columns],
+    )
+    return keyed.distinct().select(*columns)
+
+
 # ----------------------------------------------------------- friend lists
 
 def friend_ties(friend_lists: DataFrame) -> DataFrame:
