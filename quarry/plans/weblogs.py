@@ -97,8 +97,14 @@ def client_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct clients per UTC day."""
+def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.007) -> DataFrame:
+    """HyperLogLog estimate of distinct clients per UTC day.
+
+    ``rsd`` 0.007 gives 2^15 registers (standard error about 0.57%, so a 2%
+    error is 3.5 standard errors).  Each partition ships one register
+    array per day, so precision is not raised further: the shuffle grows
+    with registers x days x partitions.
+    """
     rows = _records(spark, tables_dir, ["day", "client"])
     return rows.groupBy("day").agg(F.approx_count_distinct("client", rsd).cast("bigint").alias("clients"))
 
