@@ -125,7 +125,8 @@ def lookup_labels(df: DataFrame, labels: DataFrame, key: str = "id", label: str
     Labels are grouped once per key (a key has few labels) and left-joined.
     """
     grouped = labels.groupBy(key).agg(F.sort_array(F.collect_list(label)).alias(out))
-    return df.join(grouped, key, "left").withColumn(out, F.coalesce(F.col(out), F.array().cast(f"array<{labels.schema[label].dataType.simpleString()}>")))
+    empty = F.array().cast(grouped.schema[out].dataType)
+    return df.join(grouped, key, "left").withColumn(out, F.coalesce(F.col(out), empty))
 
 
 # ---------------------------------------------------------------- PageRank
@@ -199,7 +200,7 @@ def pagerank(
         ranks = links.select(F.col("src").alias("id")).distinct().select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
         ranks = pagerank_step(weighted, ranks, damping, vertices)
-        if on_round is not None or i % checkpoint_every == 0 or i == rounds:
+        if on_round is not None or i % checkpoint_every == 0:
             ranks = _cut(ranks)
         if on_round is not None:
             on_round(i, ranks)

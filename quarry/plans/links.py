@@ -26,13 +26,11 @@ def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.url_lists(T.read_table(spark, tables_dir, "page_urls"))
+    return T.read_table(spark, tables_dir, "page_urls").select("id", "url")
 
 
 def _with_urls(df: DataFrame, urls: DataFrame) -> DataFrame:
-    return df.join(urls, "id", "left").withColumn(
-        "urls", F.coalesce(F.col("urls"), F.array().cast("array<string>"))
-    )
+    return G.lookup_labels(df, urls, "id", "url", "urls")
 
 
 def page_adjacency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,16 +54,20 @@ def page_url_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_urls(pages, _urls(spark, tables_dir)).select("id", "urls")
 
 
-def _lossy(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | None) -> tuple[DataFrame, list]:
+def _lossy(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | None,
+           report: bool) -> tuple[DataFrame, list]:
+    """Lossy PageRank; with ``report`` the extremes of every round are kept."""
     seen: list[tuple[int, str, str, float]] = []
 
-    def report(i: int, ranks: DataFrame) -> None:
+    def keep(i: int, ranks: DataFrame) -> None:
         lo, hi = G.extremes(ranks)
         if lo is not None:
             seen.append((i, "lowest", lo[0], lo[1]))
             seen.append((i, "highest", hi[0], hi[1]))
 
-    ranks = G.pagerank(_links(spark, tables_dir), rounds, DAMPING, on_round=report)
+    ranks = G.pagerank(
+        _links(spark, tables_dir), rounds, DAMPING, on_round=keep if report else None, checkpoint_every=5
+    )
     if out_dir:
         X.write_records(ranks.orderBy("id"), f"{out_dir}/ranks", "(%s, %s)", ["id", "rank"], single_file=True)
         _extremes_frame(spark, tables_dir, seen).write.mode("overwrite").json(f"{out_dir}/extremes")
@@ -79,17 +81,17 @@ def _extremes_frame(spark: SparkSession, tables_dir: str, seen: list) -> DataFra
 
 def pagerank_2(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lossy PageRank after 2 rounds; ``out_dir`` gets ranks and per-round extremes."""
-    return _lossy(spark, tables_dir, SHORT_ROUNDS, out_dir)[0]
+    return _lossy(spark, tables_dir, SHORT_ROUNDS, out_dir, report=out_dir is not None)[0]
 
 
 def pagerank_20(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lossy PageRank after 20 rounds; ``out_dir`` gets ranks and per-round extremes."""
-    return _lossy(spark, tables_dir, LONG_ROUNDS, out_dir)[0]
+    return _lossy(spark, tables_dir, LONG_ROUNDS, out_dir, report=out_dir is not None)[0]
 
 
 def pagerank_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest page after each of 20 lossy rounds, with URLs."""
-    _, seen = _lossy(spark, tables_dir, LONG_ROUNDS, None)
+    _, seen = _lossy(spark, tables_dir, LONG_ROUNDS, None, report=True)
     return _extremes_frame(spark, tables_dir, seen)
 
 
