@@ -29,24 +29,32 @@ def sigmoid(z: Column) -> Column:
 
 
 def _sum_partials(data: DataFrame, partial, names: list[str]) -> dict[str, float]:
-    """Run ``partial`` on every partition and add up its one-row results.
-
-    ``partial(pdf) -> list[float]`` sees one Arrow batch of the partition at
-    a time as a pandas frame; the per-batch rows are summed by a fixed
-    aggregate, so repeated calls with new model values reuse the same
-    compiled plan instead of compiling new literals each time.
+    """Run ``partial`` over every partition and add up the results.
+
+    ``partial(pdf) -> list[float]`` sees one Arrow batch at a time as a
+    pandas frame.  Each partition adds its batches' results and returns a
+    single row, and the driver adds those rows: the same shape as MLlib's
+    tree aggregation, with model-sized data per partition.  Model values
+    travel in the function's closure, so the plan never changes between
+    iterations and nothing is recompiled.
     """
+    import numpy as np
     import pandas as pd
 
     schema = ", ".join(f"{n} double" for n in names)
 
     def run(batches):
+        total = None
         for pdf in batches:
             if len(pdf):
-                yield pd.DataFrame([partial(pdf)], columns=names)
+                part = np.asarray(partial(pdf), dtype=float)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame([list(total)], columns=names)
 
-    row = data.mapInPandas(run, schema).agg(*[F.sum(n).alias(n) for n in names]).first()
-    return {n: (row[n] or 0.0) for n in names}
+    rows = data.mapInPandas(run, schema).collect()
+    sums = np.sum([[r[n] for n in names] for r in rows], axis=0) if rows else np.zeros(len(names))
+    return {n: float(v) for n, v in zip(names, sums)}
 
 
 # Rows of a cached training table per partition: enough work per task to
@@ -59,13 +67,11 @@ def cache_for_loops(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION)
 
     Partitions are merged (without a shuffle) down to about
     ``rows_per_partition`` rows each, so a small table is scanned by a few
-    tasks per iteration while a large one keeps its parallelism.
+    tasks per iteration while a large one keeps its parallelism (coalesce
+    never adds partitions).
     """
     n = df.count()
-    want = max(1, -(-n // rows_per_partition))
-    if want < df.rdd.getNumPartitions():
-        df = df.coalesce(want)
-    df = df.persist()
+    df = df.coalesce(max(1, -(-n // rows_per_partition))).persist()
     df.count()
     return df, n
 
