@@ -97,7 +97,7 @@ def triangles(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     Wedges are formed only between out-neighbours of the degree-oriented
     graph, then kept when their closing edge exists (a semi-join).
     """
-    e = canonical_edges(edges).persist()
+    e = cut_lineage(canonical_edges(edges))
     candidates = neighbour_pairs(oriented_edges(e), block)
     closing = e.select(F.col("a").alias("x"), F.col("b").alias("y"))
     closed = candidates.join(closing, (F.col("a") == F.col("x")) & (F.col("b") == F.col("y")), "left_semi")
@@ -200,10 +200,13 @@ def pagerank(
         ranks = links.select(F.col("src").alias("id")).distinct().select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
         ranks = pagerank_step(weighted, ranks, damping, vertices)
-        if on_round is not None or i % checkpoint_every == 0:
+        if on_round is not None or i % checkpoint_every == 0 or i == rounds:
             ranks = _cut(ranks)
         if on_round is not None:
             on_round(i, ranks)
+    weighted.unpersist()
+    if vertices is not None:
+        vertices.unpersist()
     return ranks
 
 
@@ -234,6 +237,8 @@ def pagerank_fixed_point(
         ) or 0.0
         if damping / (1 - damping) * delta <= rel_tol * (1 - damping):
             break
+    weighted.unpersist()
+    vertices.unpersist()
     return ranks
 
 

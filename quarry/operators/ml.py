@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def dot(features: Column, weights: Sequence[float]) -> Column:
     """``features . weights`` for a fixed-length ``array<double>`` column."""
@@ -326,7 +328,7 @@ def recommend_unseen(model, users: DataFrame, seen: DataFrame, n: int) -> DataFr
     seen_n = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
     wanted = users.select("user_id").distinct().join(seen_n, "user_id", "left").fillna(0, ["n_seen"])
     bucket = F.when(F.col("n_seen") <= 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.ceil(F.log2("n_seen"))).cast("bigint"))
-    wanted = wanted.withColumn("bucket", bucket).persist()
+    wanted = cut_lineage(wanted.withColumn("bucket", bucket))
     parts = []
     for (b,) in sorted(wanted.select("bucket").distinct().collect()):
         group = wanted.where(F.col("bucket") == b).select(F.col("user_id").cast("int").alias("user_id"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import tokens as TK
+from quarry.session import cut_lineage
 
 
 def token_table(lines: DataFrame, mode: str, keep: Sequence[str] = (), line: str = "line") -> DataFrame:
@@ -109,9 +110,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], col: str = "position") -
     index inside the partition, which ``monotonically_increasing_id``
     encodes in its low 33 bits.
     """
-    ordered = df.orderBy(*order).persist()
-    fixed = ordered.checkpoint(eager=True)
-    ordered.unpersist()
+    fixed = cut_lineage(df.orderBy(*order))
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
     offset = None

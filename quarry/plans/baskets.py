@@ -21,6 +21,7 @@ from quarry.operators import graph as G
 from quarry.operators import itemsets as I
 from quarry.sources import tables as T
 from quarry.sources import text as X
+from quarry.session import cut_lineage
 
 # Threshold of the pair jobs: a pair is frequent in at least 12 baskets.
 MIN_COUNT = 12
@@ -62,8 +63,8 @@ def apriori_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _mod2(baskets: DataFrame) -> DataFrame:
-    """Chunk ``basket_id mod 2``; persisted, as both SON passes read it."""
-    return baskets.withColumn("chunk", F.pmod(F.col("basket_id"), F.lit(2)).cast("int")).persist()
+    """Chunk ``basket_id mod 2``; checkpointed, as both SON passes read it."""
+    return cut_lineage(baskets.withColumn("chunk", F.pmod(F.col("basket_id"), F.lit(2)).cast("int")))
 
 
 def son_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,13 +120,13 @@ def fractional_support_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_candidate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triples merged from frequent pairs sharing their first code."""
-    return I.next_candidates(I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT).persist())
+    return I.next_candidates(cut_lineage(I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT)))
 
 
 def frequent_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triples ``a < b < c`` in at least 12 baskets."""
-    baskets = _valid(spark, tables_dir).persist()
-    pairs = I.apriori_pairs(baskets, MIN_COUNT).persist()
+    baskets = cut_lineage(_valid(spark, tables_dir))
+    pairs = cut_lineage(I.apriori_pairs(baskets, MIN_COUNT))
     return I.frequent_triples(baskets, pairs, MIN_COUNT)
 
 
@@ -138,7 +139,7 @@ def candidate_containment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_itemsets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Itemsets of any size in at least 1% of the valid baskets."""
-    baskets = _valid(spark, tables_dir).select("items").persist()
+    baskets = cut_lineage(_valid(spark, tables_dir).select("items"))
     total = baskets.count()
     min_count = max(1, -(-total // PERCENT))
     found = I.frequent_itemsets(baskets, min_count)
@@ -147,13 +148,13 @@ def frequent_itemsets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFra
 
 def apriori_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every itemset of any size in at least 12 valid baskets, level by level."""
-    baskets = _valid(spark, tables_dir).select("basket_id", "items").persist()
+    baskets = cut_lineage(_valid(spark, tables_dir).select("basket_id", "items"))
     return I.apriori_levels(baskets, MIN_COUNT)
 
 
 def copurchase_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles of the graph whose edges are the frequent pairs."""
-    pairs = I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT).select("a", "b").persist()
+    pairs = cut_lineage(I.apriori_pairs(_valid(spark, tables_dir), MIN_COUNT).select("a", "b"))
     return G.triangles(pairs)
 
 
@@ -172,7 +173,7 @@ def approx_frequent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     table is bounded independently of the catalog.  Counts over the pruned
     baskets are exact, which lies inside every tolerance of the job.
     """
-    baskets = _valid(spark, tables_dir).persist()
+    baskets = cut_lineage(_valid(spark, tables_dir))
     total = baskets.count()
     min_count = max(1, -(-total // PERCENT))
     return I.apriori_pairs(baskets, min_count)

@@ -15,6 +15,7 @@ from quarry.operators import text as TX
 from quarry.session import run_folder
 from quarry.sources import tables as T
 from quarry.sources import text as X
+from quarry.session import cut_lineage
 
 # The keyword of the shared-words job and the collections it compares.
 SHARED_KEYWORD = "Spark"
@@ -163,7 +164,7 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     sends at most one row per word it saw; the threshold is then applied
     against the total, which is itself the sum of those counts.
     """
-    counts = word_count_lower(spark, tables_dir).persist()
+    counts = cut_lineage(word_count_lower(spark, tables_dir))
     total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") * HEAVY_SHARE_DEN >= F.lit(total) * HEAVY_SHARE_NUM)
 

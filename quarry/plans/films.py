@@ -15,6 +15,7 @@ from quarry.operators import ml as M
 from quarry.session import run_folder
 from quarry.sources import tables as T
 from quarry.sources import text as X
+from quarry.session import cut_lineage
 
 # A film is "liked" at 4 stars or more, and a liked pair needs 12 users.
 LIKED_AT = 4.0
@@ -105,7 +106,7 @@ def profile_recommendations(spark: SparkSession, tables_dir: str, out_dir: str |
 def user_top10_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unseen films for every user with a current rating."""
     current, _ = _current(spark, tables_dir)
-    current = current.persist()
+    current = cut_lineage(current)
     films = T.read_table(spark, tables_dir, "films")
     model = M.fit_als(current)
     recs = M.recommend_unseen(model, current.select("user_id"), current.select("user_id", "film_id"), USER_TOP)

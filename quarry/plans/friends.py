@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as G
 from quarry.sources import tables as T
 from quarry.sources import text as X
+from quarry.session import cut_lineage
 
 # Number of suggestions kept per member.
 SUGGESTIONS = 10
@@ -67,7 +68,7 @@ def wedge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per member with two or more friends: triangles over friend pairs."""
-    ties = _ties(spark, tables_dir).persist()
+    ties = cut_lineage(_ties(spark, tables_dir))
     deg = G.degrees(ties).where(F.col("degree") >= 2)
     per = G.triangles_per_vertex(G.triangles(ties))
     joined = deg.join(per, "member", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0)).cast("bigint"))
@@ -85,7 +86,7 @@ def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     existing ties; the per-member top ten is a ranked window whose limit
     Spark applies before the window's shuffle.
     """
-    ties = _ties(spark, tables_dir).persist()
+    ties = cut_lineage(_ties(spark, tables_dir))
     pairs = G.wedges(ties)
     both = pairs.select(F.col("a").alias("member"), F.col("b").alias("suggestion")).union(
         pairs.select(F.col("b").alias("member"), F.col("a").alias("suggestion"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ml as M
 from quarry.sources import tables as T
 from quarry.sources import text as X
+from quarry.session import cut_lineage
 
 N_FEATURES = 10
 SGD_STEPS = 100
@@ -77,7 +78,7 @@ def ticker_kmeans(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     of its own cluster.  With ``out_dir`` the members of the largest and
     smallest cluster are written as text.
     """
-    tickers = _tickers(spark, tables_dir).persist()
+    tickers = cut_lineage(_tickers(spark, tables_dir))
     n = tickers.count()
     if n == 0:
         return spark.createDataFrame([], "ticker string, cluster int")
@@ -90,7 +91,7 @@ def ticker_kmeans(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def _fixed_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tickers = _tickers(spark, tables_dir).persist()
+    tickers = cut_lineage(_tickers(spark, tables_dir))
     first = tickers.orderBy("ticker").limit(CLUSTERS).collect()
     if not first:
         return spark.createDataFrame([], "ticker string, cluster int")
