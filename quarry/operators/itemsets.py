@@ -320,33 +320,64 @@ def next_candidates_k(itemsets: DataFrame, k: int) -> DataFrame:
     return merged.select(F.concat("prefix", F.array("x", "y")).alias("items")).distinct()
 
 
+def _prune_candidates(current: DataFrame, size: int) -> DataFrame:
+    """Candidate ``size``-sets from the prefix join, kept only when every
+    ``(size-1)``-subset is in ``current`` (the A-Priori subset test)."""
+    cands = next_candidates_k(current, size)
+    subsets = cands.select("items", F.posexplode("items").alias("drop", "_x")).select(
+        "items", F.filter("items", lambda v, i: i != F.col("drop")).alias("sub")
+    )
+    known = current.select(F.col("items").alias("sub"))
+    ok = subsets.join(known, "sub", "left_semi").groupBy("items").agg(F.count("*").alias("n"))
+    return ok.where(F.col("n") == size).select("items")
+
+
 def apriori_levels(baskets: DataFrame, min_count: int, max_size: int | None = None) -> DataFrame:
     """Level-wise A-Priori: ``(items, size, count)`` of every frequent itemset.
 
-    Level 1 counts items and level 2 counts pairs over frequent items only;
-    from level 3 on, candidates come from the prefix join of the previous
-    level, are pruned unless every ``(k-1)``-subset is frequent, and are
-    counted with the containment join.  Stops at ``max_size`` or when a
-    level is empty.
+    Levels 1 and 2 are :func:`apriori`.  From level 3 on, each basket keeps
+    the frequent sets of the previous level it contains; two of them that
+    share all but their last item are joined on ``(basket_id, prefix)`` to
+    form the basket's larger sets, which are semi-joined to the pruned
+    candidates and counted.  The work per level is bounded by what each
+    basket contains, never by candidates times baskets.  Every level is
+    checkpointed.  Stops at ``max_size`` or when a level is empty.
     """
-    levels = [cut_lineage(apriori(baskets, min_count))]
+    first = cut_lineage(apriori(baskets, min_count))
+    levels = [first]
+    singles = first.where(F.col("size") == 1).select(F.col("items")[0].alias("item"))
+    pairs = first.where(F.col("size") == 2).select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
+    pruned = restrict_items(baskets, singles)
+    contained = cut_lineage(
+        basket_pairs(pruned).join(pairs, ["a", "b"], "left_semi").select("basket_id", F.array("a", "b").alias("items"))
+    )
+    current = first.where(F.col("size") == 2).select("items")
     size = 2
-    current = levels[0].where(F.col("size") == 2).select("items")
-    while (max_size is None or size < max_size) and current.limit(1).count() > 0:
+    while (max_size is None or size < max_size) and contained.limit(1).count() > 0:
         size += 1
-        cands = next_candidates_k(current, size)
-        subsets = cands.select(
-            "items", F.posexplode("items").alias("drop", "_x")
-        ).select("items", F.filter("items", lambda v, i: i != F.col("drop")).alias("sub"))
-        known = current.select(F.col("items").alias("sub"))
-        ok = subsets.join(known, "sub", "left_semi").groupBy("items").agg(F.count("*").alias("n"))
-        pruned = ok.where(F.col("n") == size).select("items")
-        counted = containment_join(baskets, pruned).groupBy("items").agg(F.count("*").alias("count"))
-        level = cut_lineage(counted.where(F.col("count") >= min_count).select(
-            "items", F.lit(size).alias("size"), "count"
-        ))
+        cands = cut_lineage(_prune_candidates(current, size))
+        if cands.limit(1).count() == 0:
+            break
+        prefix = F.slice("items", 1, size - 2)
+        left = contained.select("basket_id", prefix.alias("prefix"), F.element_at("items", size - 1).alias("x"))
+        right = contained.select("basket_id", prefix.alias("prefix"), F.element_at("items", size - 1).alias("y"))
+        grown = (
+            left.join(right, ["basket_id", "prefix"])
+            .where(F.col("x") < F.col("y"))
+            .select("basket_id", F.concat("prefix", F.array("x", "y")).alias("items"))
+            .join(cands, "items", "left_semi")
+        )
+        grown = cut_lineage(grown)
+        level = cut_lineage(
+            grown.groupBy("items").agg(F.count("*").alias("count"))
+            .where(F.col("count") >= min_count)
+            .select("items", F.lit(size).alias("size"), "count")
+        )
+        if level.limit(1).count() == 0:
+            break
         levels.append(level)
         current = level.select("items")
+        contained = cut_lineage(grown.join(current, "items", "left_semi"))
     out = levels[0]
     for more in levels[1:]:
         out = out.unionByName(more)
