@@ -253,3 +253,31 @@ def extremes(ranks: DataFrame, digits: int = 6) -> tuple[tuple[str, float] | Non
     if row is None or row["lo"] is None:
         return None, None
     return (row["lo"]["id"], row["lo"]["rank"]), (row["hi"]["id"], row["hi"]["rank"])
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The component of each node of an undirected graph: (node, component), where a
+    component is named by its smallest node. `edges` has two columns of one type.
+
+    Large-star and small-star steps hang every node's neighbours on the smallest
+    node in reach until only stars are left, in a number of rounds that grows with
+    the logarithm of the longest path. Self-links and null ends are ignored.
+    """
+    a, b = edges.columns
+    links = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))
+    )
+    links, seen = cut_lineage(links.distinct()), None
+    while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+                links.select("v", "v").distinct()
+            )
+        seen = state
+        both = links.union(links.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").select(F.explode(F.array(F.struct("u", "low"), F.struct(F.col("v").alias("u"), "low"))))
+        links = cut_lineage(small.select("col.u", F.col("col.low").alias("v")).where("u != v").distinct())
