@@ -40,7 +40,7 @@ SURROUNDINGS = frozenset(
 
 TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)

@@ -126,7 +126,7 @@ def learn_toxicity(
     """
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
     clean, toxic = (known.where(F.col("toxic") == side).count() for side in (False, True))
-    prior = min(max((toxic + 0.5) / (clean + toxic + 1), 0.001), 0.5)
+    prior = min(max((toxic + 0.5) / (clean + toxic + 10), 0.001), 0.5)
 
     def pick(ids: DataFrame, most: int, is_toxic: bool) -> DataFrame:
         order = F.xxhash64("doc_id", F.lit(seed))
