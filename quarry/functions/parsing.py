@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # ---------------------------------------------------------------- baskets
 # Separators between product codes: runs of spaces and tabs.
 BASKET_SEPARATOR = r"[ \t]+"
-# A product code is ASCII digits only; 18 digits always fit a bigint.
-PRODUCT_CODE = r"^[0-9]{1,18}$"
+# A product code is ASCII digits only, however many.
+PRODUCT_CODE = r"^[0-9]+\z"
 
 
 def basket_tokens(items: Column) -> Column:
@@ -27,12 +27,14 @@ def basket_tokens(items: Column) -> Column:
 
 
 def basket_problem(items: Column) -> Column:
-    """Why a raw basket is rejected: null, blank, bad_token; else null."""
+    """Why a raw basket is rejected: null, blank, bad_token or out_of_range (a code
+    beyond bigint); else null."""
     toks = basket_tokens(items)
     return (
         F.when(items.isNull(), F.lit("null"))
         .when(F.size(toks) == 0, F.lit("blank"))
         .when(~F.forall(toks, lambda t: t.rlike(PRODUCT_CODE)), F.lit("bad_token"))
+        .when(F.exists(toks, lambda t: t.try_cast("bigint").isNull()), F.lit("out_of_range"))
     )
 
 
@@ -48,11 +50,12 @@ def basket_item_set(items: Column) -> Column:
 
 # ----------------------------------------------------------- friend lists
 # A member id in a friend list: a decimal integer after trimming spaces.
-MEMBER_ID = r"^-?[0-9]{1,18}$"
+MEMBER_ID = r"^-?[0-9]+\z"
 
 
 def friend_ids(friends: Column) -> Column:
-    """``array<bigint>`` of the valid ids of a comma-separated friend list."""
+    """``array<bigint>`` of the valid ids of a comma-separated friend list; null for
+    an id beyond bigint."""
     toks = F.transform(F.split(F.coalesce(friends, F.lit("")), ",", -1), lambda t: F.trim(t))
     good = F.filter(toks, lambda t: t.rlike(MEMBER_ID))
     return F.transform(good, lambda t: t.try_cast("bigint"))
@@ -63,7 +66,7 @@ def friend_ids(friends: Column) -> Column:
 # client - - [dd/Mon/yyyy:HH:MM:SS +zone] "METHOD target PROTOCOL" status bytes "referrer" "agent"
 COMBINED_LOG = (
     r'^([^ ]+) - - \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
-    r'"([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"$'
+    r'"([^ ]+) ([^ ]+) ([^ ]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"\z'
 )
 # Timestamp layout inside the brackets, with the numeric zone offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -78,6 +81,16 @@ def log_field(line: Column, name: str) -> Column:
     return F.regexp_extract(line, COMBINED_LOG, LOG_FIELDS.index(name) + 1)
 
 
+def log_bytes(line: Column) -> Column:
+    """Response size of a combined-format line; null for ``-`` and beyond bigint."""
+    return log_field(line, "bytes").try_cast("bigint")
+
+
+def log_bytes_fit(line: Column) -> Column:
+    """Whether the response size is ``-`` or fits a bigint."""
+    return (log_field(line, "bytes") == "-") | log_bytes(line).isNotNull()
+
+
 def log_event_time(line: Column) -> Column:
     """UTC event time of a combined-format line (local time minus zone)."""
     return F.try_to_timestamp(log_field(line, "stamp"), F.lit(LOG_TIME_FORMAT))

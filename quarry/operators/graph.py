@@ -10,6 +10,7 @@ wedges that must be checked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -211,20 +212,24 @@ def pagerank(
 
 
 def pagerank_fixed_point(
-    links: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, check_every: int = 10, max_rounds: int = 2000
+    links: DataFrame, damping: float = 0.85, rel_tol: float = 5e-7, check_every: int = 10
 ) -> DataFrame:
     """Ranks solving ``r = (1 - d) + d * M r`` for every page.
 
     Power iteration from 1.0.  The update contracts the L1 distance by
     ``d`` per round, so the remaining error is at most
     ``d / (1 - d) * |r_t - r_(t-1)|_1``; iteration stops once that bound is
-    below ``rel_tol * (1 - d)``, the smallest possible rank.
+    below ``rel_tol * (1 - d)``, the smallest possible rank.  On very large
+    graphs rounding keeps the measured change above that; there the number of
+    rounds that is always enough for the number of pages ends the iteration.
     """
     weighted = weighted_links(links).persist()
     vertices = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct().persist()
     ranks = _cut(vertices.select("id", F.lit(1.0).alias("rank")))
+    # All ranks start at 1 and sum to at most one a page: the first error is at most 2 a page.
+    enough = math.log(2 * max(1, vertices.count()) / (rel_tol * (1 - damping))) / -math.log(damping)
     done = 0
-    while done < max_rounds:
+    while done < enough:
         for _ in range(check_every - 1):
             ranks = pagerank_step(weighted, ranks, damping, vertices)
         previous = _cut(ranks)

@@ -11,6 +11,8 @@ Thresholds are inclusive and compared in exact integer arithmetic.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -299,7 +301,9 @@ def itemset_support(
     if min_count is not None:
         frequent = F.col("count") >= F.lit(min_count)
     else:
-        frequent = F.col("count") >= F.lit(min_support) * F.lit(total)
+        # In whole numbers: 7 of 100 baskets reach a support of 0.07.
+        share = Fraction(str(min_support))
+        frequent = F.col("count") * F.lit(share.denominator) >= F.lit(share.numerator * total)
     return counted.select("items", "count", support.alias("support"), frequent.alias("frequent"))
 
 

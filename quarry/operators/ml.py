@@ -236,7 +236,8 @@ def lloyd_until_stable(points: DataFrame, centres: list[list[float]], max_rounds
     """Lloyd steps until the centres stop moving (a fixed point).
 
     At the fixed point every centre is the mean of its members and every
-    point is assigned to its nearest centre.
+    point is assigned to its nearest centre.  An error if ``max_rounds`` steps
+    don't get there.
     """
     data, _ = cache_for_loops(points.select(features))
     for _ in range(max_rounds):
@@ -244,6 +245,9 @@ def lloyd_until_stable(points: DataFrame, centres: list[list[float]], max_rounds
         if new == centres:
             break
         centres = new
+    else:
+        data.unpersist()
+        raise RuntimeError(f"the centres still move after {max_rounds} steps")
     data.unpersist()
     return centres
 

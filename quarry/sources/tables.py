@@ -70,7 +70,8 @@ def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(line.isNull(), F.lit("null"))
         .when(line == "", F.lit("empty"))
         .when(~line.rlike(P.COMBINED_LOG), F.lit("unparsable"))
-        .when(event_time.isNull(), F.lit("bad_time")),
+        .when(event_time.isNull(), F.lit("bad_time"))
+        .when(~P.log_bytes_fit(line), F.lit("bytes_out_of_range")),
     )
     valid = tagged.where(F.col("reason").isNull()).select(
         "server",
@@ -81,10 +82,7 @@ def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         P.log_field(line, "target").alias("target"),
         P.log_field(line, "protocol").alias("protocol"),
         P.log_field(line, "status").cast("int").alias("status"),
-        F.when(P.log_field(line, "bytes") == "-", F.lit(None))
-        .otherwise(P.log_field(line, "bytes"))
-        .cast("bigint")
-        .alias("bytes"),
+        P.log_bytes(line).alias("bytes"),
         F.when(P.log_field(line, "referrer") == "-", F.lit(None))
         .otherwise(P.log_field(line, "referrer"))
         .alias("referrer"),
@@ -106,7 +104,6 @@ def _log_columns(line: Column) -> dict[str, Column]:
     """Columns derivable from one raw log line, by name."""
     event_time = P.log_event_time(line)
     status = P.log_field(line, "status").cast("int")
-    raw_bytes = P.log_field(line, "bytes")
     target = P.log_field(line, "target")
     cols = {
         "client": P.log_field(line, "client"),
@@ -117,7 +114,7 @@ def _log_columns(line: Column) -> dict[str, Column]:
         "path": F.substring_index(target, "?", 1),
         "protocol": P.log_field(line, "protocol"),
         "status": status,
-        "bytes": F.when(raw_bytes == "-", F.lit(None)).otherwise(raw_bytes).cast("bigint"),
+        "bytes": P.log_bytes(line),
         "referrer": F.when(P.log_field(line, "referrer") == "-", F.lit(None)).otherwise(P.log_field(line, "referrer")),
         "agent": P.log_field(line, "agent"),
     }
@@ -137,7 +134,9 @@ def log_records(raw: DataFrame, columns: list[str]) -> DataFrame:
     """
     line = F.col("line")
     derived = _log_columns(line)
-    valid = raw.where(line.isNotNull() & line.rlike(P.COMBINED_LOG) & P.log_event_time(line).isNotNull())
+    valid = raw.where(
+        line.isNotNull() & line.rlike(P.COMBINED_LOG) & P.log_event_time(line).isNotNull() & P.log_bytes_fit(line)
+    )
     keyed = valid.select(
         "server", "received_at", F.unhex(F.sha2(line, 256)).alias("digest"),
         *[derived[c].alias(c) for c in columns],

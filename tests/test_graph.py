@@ -6,9 +6,8 @@ import pytest
 
 from quarry.operators import graph as G
 
-# Fifteen edges whose triangles are the ten listed below, one digit per vertex.
-EDGES = "01 02 03 13 14 15 16 23 35 45 46 47 56 57 67"
-TRIANGLES = "013 023 135 145 146 156 456 457 467 567"
+# A wheel: a ring of six with a hub, whose triangles are the six spokes' gaps.
+RING = [(i, i % 6 + 1) for i in range(1, 7)]
 
 
 def _edges(spark, pairs):
@@ -16,10 +15,10 @@ def _edges(spark, pairs):
 
 
 def test_triangle_fixture(spark):
-    e = _edges(spark, EDGES.split())
+    e = _edges(spark, [tuple(sorted(p)) for p in RING] + [(0, i) for i in range(1, 7)])
     got = {(r.a, r.b, r.c) for r in G.triangles(e).collect()}
-    assert got == {tuple(int(c) for c in t) for t in TRIANGLES.split()}
-    assert G.triangle_count(e).first()["triangles"] == 10
+    assert got == {(0, *sorted(p)) for p in RING}
+    assert G.triangle_count(e).first()["triangles"] == 6
 
 
 def test_complete_graph_with_tiny_blocks(spark):
@@ -91,3 +90,11 @@ def test_lookup_labels(spark):
     labels = spark.createDataFrame([("1", "b"), ("1", "a"), ("3", "c")], "id string, url string")
     got = {r.id: r.urls for r in G.lookup_labels(df, labels).collect()}
     assert got == {"1": ["a", "b"], "2": []}
+
+
+def test_connected_components(spark):
+    path = [(i, i + 1) for i in range(50, 80)]
+    star = [(9, i) for i in range(10, 40)]
+    links = spark.createDataFrame(path + star + [(3, 3), (None, 4), (2, 1)], "x long, y long")
+    got = {r.node: r.component for r in G.connected_components(links).collect()}
+    assert got == {i: 50 for i in range(50, 81)} | {i: 9 for i in range(9, 40)} | {1: 1, 2: 1}

@@ -1,4 +1,4 @@
-"""Itemset miners on the twenty-basket example and on random baskets."""
+"""Itemset miners on random baskets, against brute force."""
 
 import itertools
 import random
@@ -9,14 +9,20 @@ from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as I
 
-# Twenty small baskets, one digit per item.
-BASKETS = "12358 2347 12457 12467 12345 12456 12469 1248 3568 1247 1245 1249 3569 1247 356 1248 156 359 1246 4567"
+# Thirty baskets in which items 1, 2 and 3 are popular.
+_draw = random.Random(7)
+BASKETS = [sorted({i for i in range(1, 10) if _draw.random() < (0.8 if i < 4 else 0.3)}) for _ in range(30)]
+
+
+def counted(size, least):
+    """Sets of ``size`` items in at least ``least`` baskets, by brute force."""
+    counts = Counter(c for b in BASKETS for c in itertools.combinations(b, size))
+    return {c: n for c, n in counts.items() if n >= least}
 
 
 @pytest.fixture(scope="module")
 def market(spark):
-    rows = [(i, sorted({int(c) for c in b})) for i, b in enumerate(BASKETS.split())]
-    return spark.createDataFrame(rows, "basket_id long, items array<long>")
+    return spark.createDataFrame(list(enumerate(BASKETS)), "basket_id long, items array<long>")
 
 
 def _pairs(df):
@@ -24,16 +30,16 @@ def _pairs(df):
 
 
 def test_frequent_pairs_at_12(market):
-    assert _pairs(I.frequent_pairs(market, 12)) == {(1, 2): 13, (1, 4): 12, (2, 4): 13}
+    assert _pairs(I.frequent_pairs(market, 12)) == counted(2, 12) != {}
 
 
 def test_all_cooccurring_pairs(market):
-    assert len(_pairs(I.count_pairs(market, 1))) == 33
+    assert _pairs(I.count_pairs(market, 1)) == counted(2, 1)
 
 
 def test_apriori_levels(market):
     got = {tuple(r["items"]): r["count"] for r in I.apriori(market, 12).collect()}
-    assert got == {(1,): 14, (2,): 14, (4,): 14, (1, 2): 13, (1, 4): 12, (2, 4): 13}
+    assert got == counted(1, 12) | counted(2, 12)
 
 
 def test_son_equals_one_pass_for_any_chunking(market):
@@ -56,13 +62,13 @@ def test_every_chunk_variant_is_a_subset(market):
 def test_triples_and_candidates(market):
     pairs = I.apriori_pairs(market, 12)
     triples = {(r.a, r.b, r.c): r["count"] for r in I.frequent_triples(market, pairs, 12).collect()}
-    assert triples == {(1, 2, 4): 12}
+    assert triples == counted(3, 12) != {}
     pairs6 = I.apriori_pairs(market, 6)
     got = {(r.a, r.b, r.c): r["count"] for r in I.frequent_triples(market, pairs6, 6).collect()}
-    brute = Counter(t for b in BASKETS.split() for t in itertools.combinations(sorted({int(c) for c in b}), 3))
-    assert got == {t: n for t, n in brute.items() if n >= 6}
+    assert got == counted(3, 6)
     cands = {(r.a, r.b, r.c) for r in I.next_candidates(pairs).collect()}
-    assert cands == {(1, 2, 4)}
+    frequent = sorted(counted(2, 12))
+    assert cands == {(*p, q[1]) for p, q in itertools.combinations(frequent, 2) if p[0] == q[0]}
 
 
 def test_random_split_is_stable_and_balanced(spark):
@@ -90,8 +96,8 @@ def test_containment_join(market):
     cands = market.sparkSession.createDataFrame([(1, 2), (3, 5)], "a long, b long")
     got = {(r.basket_id, r.a, r.b) for r in I.candidate_containment(market, cands).collect()}
     brute = {
-        (i, a, b) for i, bk in enumerate(BASKETS.split()) for a, b in [(1, 2), (3, 5)]
-        if str(a) in bk and str(b) in bk
+        (i, a, b) for i, bk in enumerate(BASKETS) for a, b in [(1, 2), (3, 5)]
+        if a in bk and b in bk
     }
     assert got == brute
 
@@ -112,11 +118,13 @@ def test_levelwise_apriori_matches_brute_force(spark):
 
 def test_itemset_support_and_helpers(market):
     spark = market.sparkSession
-    cands = spark.createDataFrame([([2, 1],), ([1, 2, 4],), ([8, 9],), ([1, 9, 7],)], "items array<long>")
+    wanted = [(1, 2), (1, 2, 4), (8, 9), (1, 7, 9)]
+    cands = spark.createDataFrame([(list(reversed(w)),) for w in wanted], "items array<long>")
+    expected = {w: counted(len(w), 1)[w] for w in wanted if w in counted(len(w), 1)}
     got = {tuple(r["items"]): (r["count"], r.frequent) for r in I.itemset_support(market, cands, min_count=12).collect()}
-    assert got == {(1, 2): (13, True), (1, 2, 4): (12, True)}
-    frac = {tuple(r["items"]): r.frequent for r in I.itemset_support(market, cands, min_support=0.65).collect()}
-    assert frac[(1, 2)] is True and frac[(1, 2, 4)] is False
+    assert got == {w: (n, n >= 12) for w, n in expected.items()} and len({n >= 12 for n in expected.values()}) == 2
+    frac = {tuple(r["items"]): r.frequent for r in I.itemset_support(market, cands, min_support=0.4).collect()}
+    assert frac == {w: n >= 12 for w, n in expected.items()}
     with pytest.raises(ValueError):
         I.itemset_support(market, cands)
     assert I.distinct_items(market).count() == 9
@@ -133,3 +141,10 @@ def test_levelwise_agrees_with_fp_growth_on_tables(spark, tables_small):
     a = {tuple(r["items"]): r["count"] for r in I.apriori_levels(baskets, 3).collect()}
     b = {tuple(r["items"]): r["count"] for r in I.frequent_itemsets(baskets, 3).collect()}
     assert a == b
+
+
+def test_fractional_threshold_is_exact(spark):
+    baskets = spark.createDataFrame([(i, [1, 2] if i < 7 else [3]) for i in range(100)], "basket_id long, items array<long>")
+    wanted = spark.createDataFrame([([1, 2],)], "items array<long>")
+    row = I.itemset_support(baskets, wanted, min_support=0.07).first()
+    assert (row["count"], row["frequent"]) == (7, True)

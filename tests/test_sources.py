@@ -131,3 +131,18 @@ def test_rating_text_round_trip(spark, scratch):
         fh.write("1::2::x::3\n1::2::3\n")
     good, bad = X.read_ratings(spark, f"{scratch}/r")
     assert bad.count() == 2 and good.count() == 2
+
+
+def test_long_codes_and_line_ends(spark):
+    """Made-up rows: codes of 19 digits and more, and lines that end in a line break."""
+    items = ["9223372036854775807 0000000000000000000007", "1 2\n", "1 2\r", "99999999999999999999"]
+    raw = spark.createDataFrame([(i, "s", None, t) for i, t in enumerate(items)], "basket_id long, store string, bought_at timestamp, items string")
+    valid, bad = T.parse_baskets(raw)
+    assert {r.basket_id: r["items"] for r in valid.collect()} == {0: [7, 2**63 - 1]}
+    assert {r.basket_id: r.reason for r in bad.collect()} == {1: "bad_token", 2: "bad_token", 3: "out_of_range"}
+    line = '10.0.0.1 - - [02/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 {} "-" "x"'
+    lines = [line.format(5), line.format(5) + "\n", line.format("9" * 25)]
+    logs = spark.createDataFrame([(str(i), None, t) for i, t in enumerate(lines)], "server string, received_at timestamp, line string")
+    valid, bad = T.parse_access_log(logs)
+    assert [(r.server, r.bytes) for r in valid.collect()] == [("0", 5)]
+    assert {r.server: r.reason for r in bad.collect()} == {"1": "unparsable", "2": "bytes_out_of_range"}

@@ -9,19 +9,19 @@ from quarry.operators import text as TX
 
 def test_inverted_index_keeps_repeats_in_file_order(spark):
     docs = spark.createDataFrame(
-        [("file01", "Hello World Bye World"), ("file02", "Hello Hadoop Goodbye Hadoop")], "doc string, line string"
+        [("file01", "red fox sees red"), ("file02", "blue fox and blue")], "doc string, line string"
     )
     got = {r.word: r.postings for r in TX.inverted_index(docs).collect()}
     assert got == {
-        "Bye": ["file01"],
-        "Goodbye": ["file02"],
-        "Hadoop": ["file02", "file02"],
-        "Hello": ["file01", "file02"],
-        "World": ["file01", "file01"],
+        "and": ["file02"],
+        "blue": ["file02", "file02"],
+        "fox": ["file01", "file02"],
+        "red": ["file01", "file01"],
+        "sees": ["file01"],
     }
     distinct = {r.word: (r.files, r.n_files) for r in TX.inverted_index(docs, distinct=True).collect()}
-    assert distinct["Hadoop"] == (["file02"], 1)
-    assert distinct["Hello"] == (["file01", "file02"], 2)
+    assert distinct["blue"] == (["file02"], 1)
+    assert distinct["fox"] == (["file01", "file02"], 2)
 
 
 def test_postings_length_equals_token_count(spark):
