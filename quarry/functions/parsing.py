@@ -38,14 +38,18 @@ def basket_problem(items: Column) -> Column:
     )
 
 
-def basket_item_set(items: Column) -> Column:
-    """Ascending distinct ``array<bigint>`` of a valid basket's codes.
+def basket_codes(items: Column) -> Column:
+    """``array<bigint>`` of a valid basket's codes in scan order, repeats kept.
 
     The cast cannot fail on a valid basket; ``try_cast`` keeps it from
     raising if the optimizer evaluates it before the validity filter.
     """
-    codes = F.transform(basket_tokens(items), lambda t: t.try_cast("bigint"))
-    return F.array_sort(F.array_distinct(codes))
+    return F.transform(basket_tokens(items), lambda t: t.try_cast("bigint"))
+
+
+def basket_item_set(items: Column) -> Column:
+    """Ascending distinct ``array<bigint>`` of a valid basket's codes."""
+    return F.array_sort(F.array_distinct(basket_codes(items)))
 
 
 # ----------------------------------------------------------- friend lists

@@ -111,6 +111,39 @@ def triangle_count(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return triangles(edges, block).agg(F.count("*").cast("bigint").alias("triangles"))
 
 
+#: Neighbour pairs that a triangle estimate checks.
+SAMPLED_PAIRS = 200_000
+
+
+def estimate_triangles(edges: DataFrame, samples: int = SAMPLED_PAIRS) -> DataFrame:
+    """One row ``(triangles)``: an estimate from about ``samples`` neighbour pairs.
+
+    In the degree-oriented graph every triangle is one pair of out-neighbours
+    that are tied.  Each vertex has its pairs numbered and cut into equal
+    stretches, in proportion to its share of all pairs; one pair of each
+    stretch is checked and stands for the whole.  If a share ``p`` of the
+    pairs is tied, the standard error is below ``sqrt((1 - p) / (p * samples))``.
+    With no more pairs than samples every pair is checked, and the count is exact.
+    """
+    e = cut_lineage(canonical_edges(edges))
+    near = oriented_edges(e).groupBy("center").agg(F.array_sort(F.collect_list("nbr")).alias("near"))
+    d = F.size("near").cast("bigint")
+    near = cut_lineage(near.where(d > 1).withColumn("pairs", F.expr("size(near) * (size(near) - 1L) div 2")))
+    total = near.agg(F.sum("pairs")).first()[0] or 0
+    share = min(1.0, samples / total) if total else 1.0
+    checked = near.withColumn("n", F.ceil(F.col("pairs") * F.lit(share)))
+    checked = checked.select("*", (F.col("pairs") / F.col("n")).alias("weight"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
+    inside = F.pmod(F.xxhash64("center", "i"), F.lit(1 << 20)) / F.lit(1 << 20)
+    number = F.least(F.floor((F.col("i") + inside) * F.col("weight")), F.col("pairs") - 1)
+    checked = checked.select("near", "weight", number.alias("number"))
+    checked = checked.withColumn("high", F.floor((1 + F.sqrt(1 + 8 * F.col("number"))) / 2))
+    low = F.col("number") - F.expr("high * (high - 1) div 2")
+    pairs = checked.select(F.get("near", low.cast("int")).alias("a"), F.get("near", F.col("high").cast("int")).alias("b"), "weight")
+    return pairs.join(e, ["a", "b"], "left_semi").agg(
+        F.round(F.coalesce(F.sum("weight"), F.lit(0.0))).cast("bigint").alias("triangles")
+    )
+
+
 def triangles_per_vertex(tris: DataFrame) -> DataFrame:
     """``(member, triangles)``: how many triangles contain each vertex."""
     return (

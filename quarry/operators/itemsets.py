@@ -160,20 +160,13 @@ def candidate_containment(baskets: DataFrame, candidates: DataFrame) -> DataFram
 def son_frequent_pairs(baskets: DataFrame, chunk: str, min_count: int = 12) -> tuple[DataFrame, DataFrame]:
     """Two-pass SON: ``(candidates, frequent)``.
 
-    Pass 2 recounts only candidate pairs over all baskets (pairs are
-    semi-joined to the candidates before the aggregation's shuffle) and
-    applies the global threshold.  The result equals
-    :func:`frequent_pairs` for every chunking.
+    Pass 2 counts pairs over all baskets, applies the global threshold and
+    keeps the candidates.  Pairs are counted before they meet the
+    candidates, so a popular pair is shuffled as one row per partition.  The
+    result equals :func:`frequent_pairs` for every chunking.
     """
     candidates = son_candidates(baskets, chunk, min_count)
-    recount = (
-        basket_pairs(baskets, keep=())
-        .join(candidates, ["a", "b"], "left_semi")
-        .groupBy("a", "b")
-        .count()
-        .where(F.col("count") >= min_count)
-    )
-    return candidates, recount
+    return candidates, count_pairs(baskets, min_count).join(candidates, ["a", "b"], "left_semi")
 
 
 def pairs_frequent_in_all_chunks(
@@ -248,6 +241,27 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, num_partitions: int |
     ).where(F.col("count") >= min_count)
 
 
+def association_rules(itemsets: DataFrame, total: int) -> DataFrame:
+    """``(antecedent, consequent, count, confidence, lift)`` of every rule that the sets allow.
+
+    ``itemsets(items, count)`` lists sets counted over ``total`` baskets
+    together with all their subsets.  Each set of two or more items gives
+    one rule for each item in it.
+    """
+    rules = itemsets.where(F.size("items") > 1).select(
+        F.col("items").alias("all"), "count", F.explode("items").alias("consequent")
+    ).select(F.array_remove("all", F.col("consequent")).alias("antecedent"), "consequent", "count")
+    sets = itemsets.select(F.col("items").alias("antecedent"), F.col("count").cast("double").alias("with_antecedent"))
+    singles = itemsets.where(F.size("items") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("count").cast("double").alias("with_consequent")
+    )
+    return rules.join(sets, "antecedent").join(singles, "consequent").select(
+        "antecedent", "consequent", "count",
+        (F.col("count") / F.col("with_antecedent")).alias("confidence"),
+        (F.col("count") * F.lit(float(total)) / (F.col("with_antecedent") * F.col("with_consequent"))).alias("lift"),
+    )
+
+
 def apriori_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """Frequent pairs ``(a, b, count)`` counted over frequent items only."""
     singles = item_counts(baskets).where(F.col("count") >= min_count)
@@ -272,16 +286,22 @@ def union_candidates(*itemsets: DataFrame) -> DataFrame:
 def containment_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(basket_id, items)`` for every basket containing a candidate itemset.
 
-    The subset test is an equi-join on items plus a count: each candidate is
-    exploded to its items, joined to the baskets' long form, and a basket
-    contains the candidate when every item matched.  Candidates of any size
-    work and no candidate is compared with every basket.
+    Each candidate looks only into the baskets that hold its rarest item,
+    and is then tested as a whole.  Popular items are therefore join keys
+    only for candidates made of nothing but popular items.  Candidates of
+    any size work; an empty one is in no basket.
     """
-    cands = candidates.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
-    cand_items = cands.select("items", F.size("items").alias("k"), F.explode("items").alias("item"))
-    long = baskets.select("basket_id", F.explode("items").alias("item"))
-    hits = long.join(cand_items, "item").groupBy("basket_id", "items", "k").agg(F.count("*").alias("m"))
-    return hits.where(F.col("m") == F.col("k")).select("basket_id", "items")
+    cands = candidates.select(F.array_sort(F.array_distinct("items")).alias("candidate")).distinct()
+    rarity = F.struct(F.coalesce("count", F.lit(0)), "item")
+    rarest = (
+        cands.select("candidate", F.explode("candidate").alias("item"))
+        .join(item_counts(baskets), "item", "left")
+        .groupBy("candidate")
+        .agg(F.min_by("item", rarity).alias("item"))
+    )
+    held = baskets.select("basket_id", F.col("items").alias("held"), F.explode("items").alias("item"))
+    inside = F.size(F.array_except("candidate", "held")) == 0
+    return held.join(rarest, "item").where(inside).select("basket_id", F.col("candidate").alias("items"))
 
 
 def itemset_support(

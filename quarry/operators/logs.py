@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The base keyword and the three keywords counted inside the base lines.
@@ -35,10 +35,24 @@ def keyword_counts(lines: DataFrame, base: str = BASE_KEYWORD, keywords: Sequenc
     )
 
 
-def daily_keyword_counts(parsed: DataFrame, day: str = "day") -> DataFrame:
-    """Per day: error lines and the error lines also holding each sub-keyword."""
-    is_base = F.col("line").contains(BASE_KEYWORD)
-    return parsed.groupBy(day).agg(
-        F.count_if(is_base).alias("error_lines"),
-        *[F.count_if(is_base & F.col("line").contains(k)).alias(k.lower()) for k in SUB_KEYWORDS],
+def sessions(events: DataFrame, silence: int = 30 * 60) -> DataFrame:
+    """Visits of each client, cut where more than ``silence`` seconds pass between requests.
+
+    ``events`` has ``(client, event_time, has_error)``.  Requests in one time
+    slot of that length always belong to one visit, so they are summed by
+    slot first.  A client then has at most one row for each slot, however
+    many requests it sent, and only slots are put in order.
+    """
+    slot = F.floor(F.unix_micros("event_time") / F.lit(silence * 1_000_000))
+    slots = events.groupBy("client", slot.alias("slot")).agg(
+        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"),
+        F.count("*").alias("requests"), F.count_if("has_error").alias("error_requests"),
+    )
+    in_order = Window.partitionBy("client").orderBy("slot")
+    gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    opens = F.when(gap <= silence * 1_000_000, F.lit(0)).otherwise(F.lit(1))
+    numbered = slots.withColumn("opens", opens).withColumn("session", F.sum("opens").over(in_order))
+    return numbered.groupBy("client", "session").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("requests").alias("requests"), F.sum("error_requests").alias("error_requests"),
     )

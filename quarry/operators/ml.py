@@ -1,20 +1,20 @@
 """Learning operators: logistic regression, k-means and collaborative filtering.
 
 Training loops keep only model-sized state on the driver (a weight
-vector, a handful of centres).  Every pass over the data is one
-aggregate written with built-in expressions: dot products and distances
-are unrolled over the fixed feature count, so they compile into the
-scan's generated code and no row reaches Python.
+vector, a handful of centres).  Every pass sums over the data with NumPy
+inside the tasks; Spark adds the partitions' sums, and the driver gets one
+row.  Finished models are applied with built-in expressions.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.text import number_rows
 from quarry.session import cut_lineage
 
 
@@ -34,11 +34,10 @@ def _sum_partials(data: DataFrame, partial, names: list[str]) -> dict[str, float
     """Run ``partial`` over every partition and add up the results.
 
     ``partial(pdf) -> list[float]`` sees one Arrow batch at a time as a
-    pandas frame.  Each partition adds its batches' results and returns a
-    single row, and the driver adds those rows: the same shape as MLlib's
-    tree aggregation, with model-sized data per partition.  Model values
-    travel in the function's closure, so the plan never changes between
-    iterations and nothing is recompiled.
+    pandas frame.  Each partition adds its batches' results to a single row,
+    those rows are added by an aggregate, and the driver gets their sum.
+    Model values travel in the function's closure, so the plan never changes
+    between iterations and nothing is recompiled.
     """
     import numpy as np
     import pandas as pd
@@ -54,28 +53,14 @@ def _sum_partials(data: DataFrame, partial, names: list[str]) -> dict[str, float
         if total is not None:
             yield pd.DataFrame([list(total)], columns=names)
 
-    rows = data.mapInPandas(run, schema).collect()
-    sums = np.sum([[r[n] for n in names] for r in rows], axis=0) if rows else np.zeros(len(names))
-    return {n: float(v) for n, v in zip(names, sums)}
+    sums = data.mapInPandas(run, schema).agg(*[F.sum(n) for n in names]).first()
+    return {n: float(v or 0) for n, v in zip(names, sums, strict=True)}
 
 
-# Rows of a cached training table per partition: enough work per task to
-# outweigh the per-task cost of an iteration, few enough to fit in memory.
-ROWS_PER_PARTITION = 500_000
-
-
-def cache_for_loops(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
-    """Persist a table that every iteration scans; return it with its row count.
-
-    Partitions are merged (without a shuffle) down to about
-    ``rows_per_partition`` rows each, so a small table is scanned by a few
-    tasks per iteration while a large one keeps its parallelism (coalesce
-    never adds partitions).
-    """
-    n = df.count()
-    df = df.coalesce(max(1, -(-n // rows_per_partition))).persist()
-    df.count()
-    return df, n
+def cache_for_loops(df: DataFrame) -> tuple[DataFrame, int]:
+    """Persist a table that every iteration scans; return it with its row count."""
+    df = df.persist()
+    return df, df.count()
 
 
 def _matrix(pdf, column: str):
@@ -157,6 +142,9 @@ def logistic_l2(
         w = w - step
         if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
             break
+    else:
+        data.unpersist()
+        raise RuntimeError(f"the weights still move after {max_rounds} rounds")
     data.unpersist()
     return [float(v) for v in w]
 
@@ -283,71 +271,111 @@ def cluster_extremes(assignments: DataFrame, key: str = "ticker") -> DataFrame:
 
 # --------------------------------------------------- collaborative filtering
 
-def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7):
-    """ALS model on ``(user_id, film_id, rating)``; ids must fit in 32 bits."""
-    from pyspark.ml.recommendation import ALS
+#: Most users and most films that one task scores against each other.
+USERS_AT_ONCE, FILMS_AT_ONCE = 20_000, 50_000
 
-    bounds = ratings.agg(
-        F.min("user_id"), F.max("user_id"), F.min("film_id"), F.max("film_id")
-    ).first()
-    lo, hi = -(2 ** 31), 2 ** 31 - 1
-    if any(v is not None and not (lo <= v <= hi) for v in bounds):
-        raise ValueError("ALS needs user and film ids that fit in 32 bits")
-    als = ALS(
-        userCol="user_id", itemCol="film_id", ratingCol="rating", rank=rank, maxIter=max_iter,
-        regParam=reg, seed=seed, coldStartStrategy="drop", nonnegative=False,
-    )
-    data = ratings.select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("film_id").cast("int").alias("film_id"),
-        F.col("rating").cast("float").alias("rating"),
-    )
-    return als.fit(data)
 
+@dataclass
+class RatingModel:
+    """A predicted rating is ``mean`` plus the product of the user's and the film's
+    factors.  Users and films without ratings have the average factors."""
+
+    mean: float
+    users: DataFrame  # user_id, factors
+    films: DataFrame  # film_id, factors
+    average_user: list[float]
+    average_film: list[float]
 
-def predict_ratings(model, pairs: DataFrame) -> DataFrame:
-    """``(user_id, film_id, score)``: the model's predicted rating of each pair.
+    def with_factors(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with the factors of their ``key`` (user_id or film_id)."""
+        known, average = (self.users, self.average_user) if key == "user_id" else (self.films, self.average_film)
+        usual = F.array(*[F.lit(x) for x in average]).cast("array<double>")
+        return rows.join(known, key, "left").withColumn("factors", F.coalesce("factors", usual))
 
-    Pairs whose user or film the model has never seen get no row.
+
+def fit_als(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> RatingModel:
+    """ALS model on ``(user_id, film_id, rating)`` with ids of any size.
+
+    MLlib takes ids of 32 bits, so users and films are numbered for the fit.
+    It learns how ratings differ from their mean.
     """
-    scored = model.transform(pairs.select(
-        F.col("user_id").cast("int").alias("user_id"), F.col("film_id").cast("int").alias("film_id")
-    ))
-    return scored.select(
-        F.col("user_id").cast("bigint").alias("user_id"), F.col("film_id").cast("bigint").alias("film_id"),
-        F.col("prediction").cast("double").alias("score"),
+    from pyspark.ml.recommendation import ALS
+
+    spark = ratings.sparkSession
+    data = cut_lineage(ratings.select("user_id", "film_id", F.col("rating").cast("double").alias("rating")))
+    mean = data.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        none = [spark.createDataFrame([], f"{key} bigint, factors array<double>") for key in ("user_id", "film_id")]
+        return RatingModel(0.0, *none, [0.0] * rank, [0.0] * rank)
+    users = cut_lineage(number_rows(data.select("user_id").distinct(), [F.col("user_id")], "user"))
+    films = cut_lineage(number_rows(data.select("film_id").distinct(), [F.col("film_id")], "film"))
+    numbered = data.join(users, "user_id").join(films, "film_id").select(
+        F.col("user").cast("int").alias("user"), F.col("film").cast("int").alias("film"),
+        (F.col("rating") - F.lit(mean)).cast("float").alias("rating"),
     )
+    als = ALS(userCol="user", itemCol="film", ratingCol="rating", rank=rank, maxIter=max_iter, regParam=reg, seed=seed)
+    model = als.fit(numbered)
+
+    def named(factors: DataFrame, ids: DataFrame, key: str, number: str) -> tuple[DataFrame, list[float]]:
+        found = factors.join(ids, factors["id"] == ids[number])
+        found = cut_lineage(found.select(key, F.col("features").cast("array<double>").alias("factors")))
+        return found, list(found.agg(*[F.avg(F.col("factors")[i]) for i in range(rank)]).first())
 
+    user_factors, average_user = named(model.userFactors, users, "user_id", "user")
+    film_factors, average_film = named(model.itemFactors, films, "film_id", "film")
+    return RatingModel(mean, user_factors, film_factors, average_user, average_film)
 
-def recommend_unseen(model, users: DataFrame, seen: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` unseen films per user: ``(user_id, rank, film_id, score)``.
 
-    MLlib's blocked top-k returns rated films too, so each user is asked for
-    ``n`` plus the number of films that user has seen; users are grouped by
-    that number (rounded up to a power of two) so no request asks for more
-    than twice what its users need.  Seen films are then removed with an
-    anti-join and the rest ranked by score, then film id.
+def predict_ratings(model: RatingModel, pairs: DataFrame) -> DataFrame:
+    """``pairs(user_id, film_id, ...)`` with ``score``, the predicted rating; never null."""
+    both = model.with_factors(model.with_factors(pairs, "user_id").withColumnRenamed("factors", "of_user"), "film_id")
+    product = F.aggregate(F.zip_with("of_user", "factors", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return both.select(*pairs.columns, (product + F.lit(model.mean)).alias("score"))
+
+
+def recommend_unseen(model: RatingModel, users: DataFrame, seen: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
+    """Top ``n`` films of ``catalog(film_id)`` that each user has not seen: ``(user_id, rank, film_id, score)``.
+
+    Users and films are dealt into blocks.  Each pair of blocks is scored once,
+    seen films left out, and gives the best ``n`` of each user; those of all film
+    blocks are then ranked by score, then film id.  A user gets fewer than ``n``
+    only when fewer films are left.
     """
-    from pyspark.sql import Window
-
-    seen_n = seen.groupBy("user_id").agg(F.count("*").alias("n_seen"))
-    wanted = users.select("user_id").distinct().join(seen_n, "user_id", "left").fillna(0, ["n_seen"])
-    bucket = F.when(F.col("n_seen") <= 0, F.lit(0)).otherwise(F.pow(F.lit(2), F.ceil(F.log2("n_seen"))).cast("bigint"))
-    wanted = cut_lineage(wanted.withColumn("bucket", bucket))
-    parts = []
-    for (b,) in sorted(wanted.select("bucket").distinct().collect()):
-        group = wanted.where(F.col("bucket") == b).select(F.col("user_id").cast("int").alias("user_id"))
-        recs = model.recommendForUserSubset(group, n + int(b))
-        parts.append(recs.select("user_id", F.explode("recommendations").alias("r")).select(
-            F.col("user_id").cast("bigint").alias("user_id"),
-            F.col("r.film_id").cast("bigint").alias("film_id"),
-            F.col("r.rating").cast("double").alias("score"),
-        ))
-    if not parts:
-        return users.sparkSession.createDataFrame([], "user_id bigint, rank int, film_id bigint, score double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    fresh = scored.join(seen.select("user_id", "film_id"), ["user_id", "film_id"], "left_anti")
+    rated = seen.groupBy("user_id").agg(F.collect_set("film_id").alias("seen"))
+    asked = model.with_factors(users.select("user_id").distinct().join(rated, "user_id", "left"), "user_id")
+    offered = model.with_factors(catalog.select("film_id").distinct(), "film_id")
+    asked, offered = cut_lineage(asked), cut_lineage(offered)
+    user_blocks = asked.count() // USERS_AT_ONCE + asked.sparkSession.sparkContext.defaultParallelism
+    film_blocks = offered.count() // FILMS_AT_ONCE + 1
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def own(key: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+    left = asked.select("*", own("user_id", user_blocks).alias("u"), every(film_blocks).alias("f"))
+    right = offered.select("*", every(user_blocks).alias("u"), own("film_id", film_blocks).alias("f"))
+    mean = model.mean
+
+    def best(people, films):
+        import numpy as np
+        import pandas as pd
+
+        films = films.sort_values("film_id")
+        ids, found = films["film_id"].to_numpy(), []
+        factors = np.array(films["factors"].tolist(), dtype=float)
+        for user, known, own_factors in zip(people["user_id"], people["seen"], people["factors"], strict=True):
+            fresh = np.ones(len(ids), bool) if known is None else ~np.isin(ids, known)
+            scores = factors[fresh] @ np.asarray(own_factors, dtype=float) + mean
+            top = np.argsort(-scores, kind="stable")[:n]
+            found.append(pd.DataFrame({"user_id": user, "film_id": ids[fresh][top], "score": scores[top]}))
+        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "film_id": [], "score": []})
+
+    scored = left.groupBy("u", "f").cogroup(right.groupBy("u", "f")).applyInPandas(
+        lambda people, films: best(people, films) if len(films) else best(people[:0], films),
+        "user_id bigint, film_id bigint, score double",
+    )
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("film_id"))
-    ranked = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("user_id", "rank", "film_id", "score")

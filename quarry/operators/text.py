@@ -85,6 +85,27 @@ def shared_word_counts(left: DataFrame, right: DataFrame, needle: str, mode: str
     return lc.join(rc, "word").select("word", "left_count", "right_count")
 
 
+def key_terms(lines: DataFrame, k: int = 10, doc: str = "doc", line: str = "line") -> DataFrame:
+    """The ``k`` words that set each document apart: ``(doc, rank, word, count, score)``.
+
+    A word is a lower-cased boundary token with a letter or digit.  Its score
+    is its count in the document times ``ln(documents / documents with it)``;
+    ties (to 6 decimals) go to the smaller word.  Counts by document are
+    made first, so a common word weighs one row per document; runtime skew
+    handling splits it when the document frequencies are joined.
+    """
+    total = lines.select(doc).distinct().count()
+    words = F.filter(TK.tokens(F.col(line), "boundary"), lambda w: w.rlike(r"[\p{L}\p{Nd}]"))
+    counts = cut_lineage(
+        lines.select(doc, F.explode(F.transform(words, F.lower)).alias("word")).groupBy(doc, "word").agg(F.count("*").alias("count"))
+    )
+    spread = counts.groupBy("word").agg(F.count("*").alias("docs"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("count") * F.log(F.lit(float(total)) / F.col("docs")))
+    best = Window.partitionBy(doc).orderBy(F.round("score", 6).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(doc, "rank", "word", "count", "score")
+
+
 def sort_by_key(df: DataFrame, keys: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
     """Total order on a composite key (a range-partitioned sort)."""
     return df.orderBy(*keys, ascending=ascending)
@@ -113,12 +134,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], col: str = "position") -
     fixed = cut_lineage(df.orderBy(*order))
     tagged = fixed.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("_pid").count().collect())
-    offset = None
-    running = 0
+    before, running = [], 0
     for pid, n in counts:
-        cond = F.col("_pid") == F.lit(pid)
-        offset = F.when(cond, F.lit(running)) if offset is None else offset.when(cond, F.lit(running))
+        before.append((pid, running))
         running += n
-    offset = F.lit(0) if offset is None else offset.otherwise(F.lit(0))
+    offsets = df.sparkSession.createDataFrame(before, "_pid int, _offset bigint")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return tagged.withColumn(col, (offset + local + 1).cast("bigint")).drop("_pid", "_mid")
+    numbered = tagged.join(F.broadcast(offsets), "_pid")
+    return numbered.select(*df.columns, (F.col("_offset") + local + 1).cast("bigint").alias(col))

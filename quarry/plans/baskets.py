@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import parsing as P
 from quarry.operators import graph as G
 from quarry.operators import itemsets as I
 from quarry.sources import tables as T
 from quarry.sources import text as X
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, run_folder
 
 # Threshold of the pair jobs: a pair is frequent in at least 12 baskets.
 MIN_COUNT = 12
@@ -59,7 +60,7 @@ def frequent_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 def apriori_frequent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequent items and pairs (sizes 1 and 2) at a count of 12."""
-    return I.apriori(_valid(spark, tables_dir), MIN_COUNT)
+    return I.apriori(cut_lineage(_valid(spark, tables_dir)), MIN_COUNT)
 
 
 def _mod2(baskets: DataFrame) -> DataFrame:
@@ -109,13 +110,14 @@ def basket_chunk_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fractional_support_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs whose support reaches 0.3 of all valid baskets."""
-    baskets = _valid(spark, tables_dir)
+    """Pairs whose support reaches 0.3 of all valid baskets.
+
+    Only items that reach it alone are paired, which loses no pair.
+    """
+    baskets = cut_lineage(_valid(spark, tables_dir))
     total = baskets.count()
-    counted = I.count_pairs(baskets, 1)
-    return counted.where(F.col("count") * SUPPORT_DEN >= F.lit(total) * SUPPORT_NUM).select(
-        "a", "b", "count", (F.col("count") / F.lit(total)).alias("support")
-    )
+    least = max(1, -(-total * SUPPORT_NUM // SUPPORT_DEN))
+    return I.apriori_pairs(baskets, least).select("a", "b", "count", (F.col("count") / F.lit(total)).alias("support"))
 
 
 def next_candidate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +148,49 @@ def frequent_itemsets_all_sizes(spark: SparkSession, tables_dir: str) -> DataFra
     return found.select("items", "size", "count", (F.col("count") / F.lit(total)).alias("support"))
 
 
+def association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules "who buys these also buys that" from the sets in at least 1% of the baskets.
+
+    One rule for each set and each code in it, with its confidence and lift;
+    no rule is left out for being weak.
+    """
+    baskets = cut_lineage(_valid(spark, tables_dir).select("items"))
+    total = baskets.count()
+    found = cut_lineage(I.frequent_itemsets(baskets, max(1, -(-total // PERCENT))))
+    return I.association_rules(found, total)
+
+
+def itemset_support_for_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In how many valid baskets each product set of ``candidate_itemsets`` is.
+
+    Lines are parsed like baskets; a set listed twice counts once, and one
+    that no basket holds has no row.  Sets are flagged as frequent by count
+    (12 baskets) and by share (3 in 10 baskets).
+    """
+    baskets = cut_lineage(_valid(spark, tables_dir).select("basket_id", "items"))
+    line = F.col("items")
+    listed = T.read_table(spark, tables_dir, "candidate_itemsets").where(P.basket_problem(line).isNull())
+    counted = I.itemset_support(baskets, listed.select(P.basket_item_set(line).alias("items")), min_count=MIN_COUNT)
+    by_share = F.col("count") * SUPPORT_DEN >= F.lit(baskets.count() * SUPPORT_NUM)
+    return counted.select(
+        "items", "count", "support", F.col("frequent").alias("frequent_by_count"), by_share.alias("frequent_by_share")
+    )
+
+
+def basket_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Round trip of every basket through a text line of product codes.
+
+    Lines go to ``text/`` and are read back in scan order, repeats kept.
+    Texts that no line can hold and lines that don't parse go to
+    ``quarantine/``.  A new run folder is used without ``out_dir``.
+    """
+    folder = out_dir or run_folder(spark, "basket-text")
+    unfit = X.write_plain_lines(T.read_table(spark, tables_dir, "baskets"), f"{folder}/text", "items")
+    parsed, rejected = X.read_basket_lines(spark, f"{folder}/text")
+    unfit.unionByName(rejected).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return parsed
+
+
 def apriori_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every itemset of any size in at least 12 valid baskets, level by level."""
     baskets = cut_lineage(_valid(spark, tables_dir).select("basket_id", "items"))
@@ -263,6 +308,33 @@ FROM items x JOIN items y ON x.basket_id = y.basket_id AND x.item < y.item
 JOIN cand ON cand.a = x.item AND cand.b = y.item
 """
 
+ITEMSET_SUPPORT_FOR_CANDIDATES_SQL = VALID_BASKET_ITEMS_CTE + r""",
+lines AS (
+  SELECT string_split_regex(trim(items, ' ' || chr(9)), '[ \t]+') AS t FROM candidate_itemsets
+  WHERE trim(items, ' ' || chr(9)) <> ''
+),
+cand AS (
+  SELECT DISTINCT list_sort(list_distinct(CAST(t AS BIGINT[]))) AS set FROM lines
+  WHERE len(list_filter(t, lambda x: NOT regexp_full_match(x, '[0-9]{1,18}'))) = 0
+),
+hits AS (
+  SELECT set, basket_id FROM (SELECT set, unnest(set) AS item FROM cand) JOIN items USING (item)
+  GROUP BY set, basket_id HAVING count(*) = len(set)
+)
+SELECT set AS items, count(*) AS count, count(*) / any_value(n.n) AS support, count(*) >= 12 AS frequent_by_count,
+  10 * count(*) >= 3 * any_value(n.n) AS frequent_by_share
+FROM hits, n GROUP BY set
+"""
+
+BASKET_READER_SQL = r"""
+WITH tok AS (
+  SELECT string_split_regex(trim(items, ' ' || chr(9)), '[ \t]+') AS t FROM baskets
+  WHERE trim(items, ' ' || chr(9)) <> '' AND NOT regexp_matches(items, '[\r\n]')
+)
+SELECT CAST(t AS BIGINT[]) AS items FROM tok
+WHERE len(list_filter(t, lambda x: NOT regexp_full_match(x, '[0-9]{1,18}'))) = 0
+"""
+
 COPURCHASE_TRIANGLES_SQL = VALID_BASKET_ITEMS_CTE + """,
 f AS (SELECT a, b FROM pair_counts WHERE count >= 12)
 SELECT x.a, x.b, y.b AS c FROM f x JOIN f y ON x.a = y.a AND x.b < y.b

@@ -124,6 +124,11 @@ def word_doc_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TX.word_doc_counts(_lines(spark, tables_dir)).select("word", "doc", "count")
 
 
+def doc_key_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each file, the ten words that set it apart from the rest of the corpus."""
+    return TX.key_terms(_lines(spark, tables_dir), 10)
+
+
 def token_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every boundary token with its file, line number and position."""
     return TX.token_table(_lines(spark, tables_dir), "boundary", keep=("doc", "line_no")).select(
@@ -267,6 +272,16 @@ SELECT word, list(DISTINCT doc ORDER BY doc) AS files, count(DISTINCT doc) AS n_
 
 WORD_DOC_COUNTS_SQL = BOUNDARY_TOKENS_CTE + "SELECT word, doc, count(*) AS count FROM toks GROUP BY word, doc"
 
+DOC_KEY_TERMS_SQL = BOUNDARY_TOKENS_CTE.rstrip() + r""",
+per_doc AS (
+  SELECT doc, lower(word) AS word, count(*) AS count FROM toks WHERE regexp_matches(word, '[\p{L}\p{Nd}]') GROUP BY 1, 2
+),
+n AS (SELECT count(DISTINCT doc) AS n FROM corpus_lines),
+scored AS (SELECT doc, word, count, count * ln(n / count(*) OVER (PARTITION BY word)) AS score FROM per_doc, n),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY doc ORDER BY round(score, 6) DESC, word) AS rank FROM scored)
+SELECT doc, CAST(rank AS INT) AS rank, word, count, score FROM ranked WHERE rank <= 10
+"""
+
 TOKEN_POSITIONS_SQL = BOUNDARY_TOKENS_CTE + "SELECT doc, line_no, CAST(pos AS INT) AS pos, word FROM toks"
 
 SHARED_KEYWORD_WORDS_SQL = """

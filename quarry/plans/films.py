@@ -7,7 +7,7 @@ latest valid event per film.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as I
@@ -22,6 +22,8 @@ LIKED_AT = 4.0
 MIN_USERS = 12
 PROFILE_TOP = 50
 USER_TOP = 10
+# One rating in so many is held out to measure predictions.
+FOLDS = 5
 
 
 def _current(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -92,8 +94,7 @@ def profile_recommendations(spark: SparkSession, tables_dir: str, out_dir: str |
     films = T.read_table(spark, tables_dir, "films")
     profile = T.read_table(spark, tables_dir, "profile_ratings").join(films.select("film_id"), "film_id", "left_semi")
     train = current.select("user_id", "film_id", "rating").unionByName(profile.select("user_id", "film_id", "rating"))
-    model = M.fit_als(train)
-    recs = M.recommend_unseen(model, profile.select("user_id"), profile.select("user_id", "film_id"), PROFILE_TOP)
+    recs = M.recommend_unseen(M.fit_als(train), profile, profile, films, PROFILE_TOP)
     result = _titled(recs, films)
     if out_dir:
         lines = result.select("user_id", "rank", F.format_string("%d: %s", "rank", "title").alias("line"))
@@ -108,9 +109,32 @@ def user_top10_recommendations(spark: SparkSession, tables_dir: str) -> DataFram
     current, _ = _current(spark, tables_dir)
     current = cut_lineage(current)
     films = T.read_table(spark, tables_dir, "films")
-    model = M.fit_als(current)
-    recs = M.recommend_unseen(model, current.select("user_id"), current.select("user_id", "film_id"), USER_TOP)
-    return _titled(recs, films)
+    return _titled(M.recommend_unseen(M.fit_als(current), current, current, films, USER_TOP), films)
+
+
+def rating_holdout_predictions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted ratings that the model did not learn from: one in five, chosen by user and film id.
+
+    Covers the users of ``ratings`` and the profile users.  The
+    root-mean-square errors of the predictions and of the plain training
+    mean are written to ``report/``, for all users and for the profile users.
+    A new run folder is used without ``out_dir``.
+    """
+    films, profile = (T.read_table(spark, tables_dir, t) for t in ("films", "profile_ratings"))
+    events = T.read_table(spark, tables_dir, "ratings").unionByName(profile)
+    current = cut_lineage(T.current_ratings(events, films)[0].select("user_id", "film_id", "rating"))
+    held_out = F.pmod("user_id", F.lit(FOLDS)) == F.pmod("film_id", F.lit(FOLDS))
+    model = M.fit_als(current.where(~held_out))
+    predicted = cut_lineage(M.predict_ratings(model, current.where(held_out)))
+
+    def error(guess: Column) -> Column:
+        return F.sqrt(F.avg((F.col("rating") - guess) ** 2))
+
+    measures = [F.count("*").alias("ratings"), error(F.col("score")).alias("rmse"), error(F.lit(model.mean)).alias("mean_rmse")]
+    own = predicted.join(profile.select("user_id").distinct(), "user_id", "left_semi")
+    report = [rows.agg(*measures).select(F.lit(users).alias("users"), "*") for users, rows in (("all", predicted), ("profile", own))]
+    report[0].union(report[1]).coalesce(1).write.mode("overwrite").json(f"{out_dir or run_folder(spark, 'rating-errors')}/report")
+    return predicted
 
 
 # ------------------------------------------------------------ reference SQL

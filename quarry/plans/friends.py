@@ -46,13 +46,22 @@ def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Triangle count without materialising the triangle list.
+    """The number of triangles, estimated from a fixed number of friend pairs."""
+    return G.estimate_triangles(_ties(spark, tables_dir))
 
-    The degree-oriented wedge check is already near-linear in practice;
-    counting instead of listing skips the sort and the write, and the
-    count it returns is exact, which is inside any estimate's tolerance.
+
+def friend_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members joined through ties that are part of triangles, with their group.
+
+    A group is named by its smallest member.  Two sides of a triangle join
+    its three members, so the third side is left out.
     """
-    return G.triangle_count(_ties(spark, tables_dir))
+    tris = G.triangles(_ties(spark, tables_dir))
+    sides = tris.select("a", F.explode(F.array("b", "c")).alias("b"))
+    members = G.connected_components(sides).select(F.col("node").alias("member"), F.col("component").alias("group_id"))
+    members = cut_lineage(members)
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("size"))
+    return members.join(sizes, "group_id").select("member", "group_id", "size")
 
 
 def wedges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +130,13 @@ FRIEND_TRIANGLES_SQL = TIES_CTE + "SELECT a, b, c FROM tris"
 
 TRIANGLE_COUNT_SQL = TIES_CTE + "SELECT count(*) AS triangles FROM tris"
 
+FRIEND_GROUPS_SQL = TIES_CTE.replace("WITH tok", "WITH RECURSIVE tok", 1) + """,
+sides AS (SELECT a AS u, b AS v FROM tris UNION SELECT b, a FROM tris UNION SELECT b, c FROM tris UNION SELECT c, b FROM tris),
+reach AS (SELECT u AS member, u AS other FROM sides UNION SELECT member, v FROM reach JOIN sides ON u = other),
+named AS (SELECT member, min(other) AS group_id FROM reach GROUP BY member)
+SELECT member, group_id, count(*) OVER (PARTITION BY group_id) AS size FROM named
+"""
+
 WEDGES_SQL = TIES_CTE + "SELECT x.c AS center, x.n AS a, y.n AS b FROM sym x JOIN sym y ON x.c = y.c AND x.n < y.n"
 
 WEDGE_COUNTS_SQL = TIES_CTE + "SELECT c AS member, count(*) AS degree, count(*) * (count(*) - 1) // 2 AS wedges FROM sym GROUP BY c"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ml as M
 from quarry.sources import tables as T
 from quarry.sources import text as X
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, run_folder
 
 N_FEATURES = 10
 SGD_STEPS = 100
@@ -25,6 +25,8 @@ L2_WEIGHT = 0.005
 TICKER_FEATURES = 6
 CLUSTERS = 10
 FIXED_START_ROUNDS = 20
+# One point in so many is held out to measure accuracy.
+FOLDS = 5
 
 
 def training_points_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,6 +64,38 @@ def logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.score(points, weights).select("point_id", "label", "probability", "prediction")
 
 
+def logistic_holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well both logistic models label the points they did not learn from.
+
+    Points whose id is divisible by five are held out.
+    """
+    points = cut_lineage(T.valid_points(spark, tables_dir, N_FEATURES))
+    held_out = F.pmod("point_id", F.lit(FOLDS)) == 0
+    train, rest = points.where(~held_out), points.where(held_out)
+    models = {
+        "gradient_100": M.logistic_gradient_descent(train, N_FEATURES, SGD_STEPS, SGD_REG),
+        "l2_converged": M.logistic_l2(train, N_FEATURES, L2_WEIGHT),
+    }
+    right = F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")
+    a, b = (
+        M.score(rest, weights).agg(F.count("*").alias("points"), right).select(F.lit(name).alias("model"), "*")
+        for name, weights in models.items()
+    )
+    return a.union(b)
+
+
+def labelled_point_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Round trip of every point through text lines of its label and features.
+
+    Lines go to ``text/``, points with a null in them to ``quarantine/``.
+    A new run folder is used without ``out_dir``.
+    """
+    folder = out_dir or run_folder(spark, "point-text")
+    unfit = X.write_labeled_points(T.read_table(spark, tables_dir, "training_points"), f"{folder}/text")
+    unfit.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return X.read_labeled_points(spark, f"{folder}/text")
+
+
 def _tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.valid_tickers(T.read_table(spark, tables_dir, "ticker_features"), TICKER_FEATURES)
 
@@ -159,6 +193,11 @@ w0 AS (SELECT [0.0::DOUBLE, 0, 0, 0, 0, 0, 0, 0, 0, 0] AS w)"""
     return head + "".join(body) + "\n"
 
 
+LABELLED_POINT_READER_SQL = """
+SELECT label, features FROM training_points
+WHERE label IS NOT NULL AND len(list_filter(features, lambda x: x IS NULL)) = 0
+"""
+
 LOGISTIC_SGD_WEIGHTS_SQL = _sgd_sql(SGD_STEPS) + f"""
 SELECT CAST(i - 1 AS INT) AS feature_idx, w[i] AS weight FROM w{SGD_STEPS}, range(1, 11) t(i)
 """

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 from quarry.operators import text as TX
+from quarry.session import run_folder
 from quarry.sources import tables as T
 from quarry.sources import text as X
 
@@ -54,9 +55,9 @@ def page_url_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _with_urls(pages, _urls(spark, tables_dir)).select("id", "urls")
 
 
-def _lossy(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | None,
-           report: bool) -> tuple[DataFrame, list]:
-    """Lossy PageRank; with ``report`` the extremes of every round are kept."""
+def _ranked(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | None,
+            report: bool, keep_all: bool = False) -> tuple[DataFrame, list]:
+    """PageRank by the lossy or the keep-all rule; with ``report`` the extremes of every round are kept."""
     seen: list[tuple[int, str, str, float]] = []
 
     def keep(i: int, ranks: DataFrame) -> None:
@@ -66,7 +67,7 @@ def _lossy(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | Non
             seen.append((i, "highest", hi[0], hi[1]))
 
     ranks = G.pagerank(
-        _links(spark, tables_dir), rounds, DAMPING, on_round=keep if report else None, checkpoint_every=5
+        _links(spark, tables_dir), rounds, DAMPING, keep_all, on_round=keep if report else None, checkpoint_every=5
     )
     if out_dir:
         X.write_records(ranks.orderBy("id"), f"{out_dir}/ranks", "(%s, %s)", ["id", "rank"], single_file=True)
@@ -81,20 +82,46 @@ def _extremes_frame(spark: SparkSession, tables_dir: str, seen: list) -> DataFra
 
 def pagerank_2(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lossy PageRank after 2 rounds; ``out_dir`` gets ranks and per-round extremes."""
-    return _lossy(spark, tables_dir, SHORT_ROUNDS, out_dir, report=out_dir is not None)[0]
+    return _ranked(spark, tables_dir, SHORT_ROUNDS, out_dir, report=out_dir is not None)[0]
 
 
 def pagerank_20(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lossy PageRank after 20 rounds; ``out_dir`` gets ranks and per-round extremes."""
-    return _lossy(spark, tables_dir, LONG_ROUNDS, out_dir, report=out_dir is not None)[0]
+    return _ranked(spark, tables_dir, LONG_ROUNDS, out_dir, report=out_dir is not None)[0]
 
 
 def pagerank_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest page after each of 20 lossy rounds, with URLs."""
-    _, seen = _lossy(spark, tables_dir, LONG_ROUNDS, None, report=True)
+    _, seen = _ranked(spark, tables_dir, LONG_ROUNDS, None, report=True)
     return _extremes_frame(spark, tables_dir, seen)
 
 
+def pagerank_keep_all_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest page after each of 20 rounds that keep every page, with URLs."""
+    _, seen = _ranked(spark, tables_dir, LONG_ROUNDS, None, report=True, keep_all=True)
+    return _extremes_frame(spark, tables_dir, seen)
+
+
+def link_pair_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Round trip of the link list and the URL list through text lines of two fields.
+
+    Lines go to ``links/`` and ``urls/``, rows that two fields can't hold to
+    ``quarantine/``.  A new run folder is used without ``out_dir``.
+    """
+    folder = out_dir or run_folder(spark, "pair-text")
+    lists = {
+        "links": T.read_table(spark, tables_dir, "page_links").select(F.col("src").alias("first"), F.col("dst").alias("second")),
+        "urls": T.read_table(spark, tables_dir, "page_urls").select(F.col("id").alias("first"), F.col("url").alias("second")),
+    }
+    unfit, read = [], []
+    for source, pairs in lists.items():
+        name = F.lit(source).alias("source")
+        unfit.append(X.write_pairs(pairs, f"{folder}/{source}").select(name, "first", "second"))
+        read.append(X.read_pairs(spark, f"{folder}/{source}", ("first", "second")).select(name, "first", "second"))
+    unfit[0].union(unfit[1]).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return read[0].union(read[1])
+
+
 def pagerank_all_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20 rounds in which every page keeps a rank of at least 0.15."""
     return G.pagerank(_links(spark, tables_dir), LONG_ROUNDS, DAMPING, keep_all_vertices=True, checkpoint_every=5)
@@ -155,7 +182,7 @@ PAGERANK_20_SQL = _unrolled(LONG_ROUNDS, False) + "SELECT id, rank FROM r20"
 
 PAGERANK_ALL_VERTICES_SQL = _unrolled(LONG_ROUNDS, True) + "SELECT id, rank FROM r20"
 
-PAGERANK_EXTREMES_SQL = _unrolled(LONG_ROUNDS, False) + ", ext AS (" + " UNION ALL ".join(
+_EXTREMES = ", ext AS (" + " UNION ALL ".join(
     f"(SELECT {i} AS iteration, 'lowest' AS kind, id, rank FROM r{i} ORDER BY round(rank, 6), id LIMIT 1)"
     f" UNION ALL (SELECT {i}, 'highest', id, rank FROM r{i} ORDER BY round(rank, 6) DESC, id DESC LIMIT 1)"
     for i in range(1, LONG_ROUNDS + 1)
@@ -164,6 +191,18 @@ SELECT CAST(iteration AS INT) AS iteration, kind, id, rank, coalesce(u.urls, []:
 FROM ext LEFT JOIN urls u USING (id)
 """
 
+PAGERANK_EXTREMES_SQL = _unrolled(LONG_ROUNDS, False) + _EXTREMES
+
+PAGERANK_KEEP_ALL_EXTREMES_SQL = _unrolled(LONG_ROUNDS, True) + _EXTREMES
+
+LINK_PAIR_READER_SQL = r"""
+WITH pairs AS (
+  SELECT 'links' AS source, src AS first, dst AS second FROM page_links UNION ALL SELECT 'urls', id, url FROM page_urls
+)
+SELECT source, first, second FROM pairs
+WHERE first <> '' AND second <> '' AND NOT regexp_matches(first || second, '[\x09-\x0D ]')
+"""
+
 TOP_RANKED_PAGES_SQL = _unrolled(LONG_ROUNDS, False) + """
 SELECT CAST(row_number() OVER (ORDER BY round(rank, 6) DESC, id) AS INT) AS position, id, rank,
   coalesce(u.urls, []::VARCHAR[]) AS urls

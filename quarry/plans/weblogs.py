@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import logs as L
 from quarry.operators import text as TX
+from quarry.session import run_folder
 from quarry.sources import tables as T
 from quarry.sources import text as X
 
@@ -97,6 +98,22 @@ def client_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's visits: requests with no more than 30 minutes of silence between them."""
+    return L.sessions(_records(spark, tables_dir, ["client", "event_time", "has_error"]))
+
+
+def log_line_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Round trip of every raw log line through plain text files.
+
+    Lines go to ``text/``, nulls and lines with a line break to
+    ``quarantine/``.  A new run folder is used without ``out_dir``.
+    """
+    folder = out_dir or run_folder(spark, "log-text")
+    X.write_plain_lines(_raw(spark, tables_dir), f"{folder}/text").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return X.read_lines(spark, f"{folder}/text")
+
+
 def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.007) -> DataFrame:
     """HyperLogLog estimate of distinct clients per UTC day.
 
@@ -171,6 +188,20 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, path) AS INT) AS rank, path,
 FROM c ORDER BY count DESC, path LIMIT 20
 """
 
+VISITOR_SESSIONS_SQL = PARSED_LOG_CTE + """,
+gaps AS (
+  SELECT client, event_time, contains(line, 'error') AS bad,
+    coalesce(event_time <= lag(event_time) OVER (PARTITION BY client ORDER BY event_time) + INTERVAL 30 MINUTE, false) AS goes_on
+  FROM v
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY client ORDER BY event_time) AS session FROM gaps)
+SELECT client, session, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS requests,
+  count(*) FILTER (WHERE bad) AS error_requests
+FROM numbered GROUP BY client, session
+"""
+
+LOG_LINE_READER_SQL = r"SELECT line FROM access_log WHERE NOT regexp_matches(line, '[\r\n]')"
+
 CLIENT_ERROR_COUNTS_SQL = PARSED_LOG_CTE + """
 SELECT client, count(*) AS requests, count(*) FILTER (WHERE contains(line, 'error')) AS error_requests
 FROM v GROUP BY client

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import parsing as P
 
 # ------------------------------------------------------------------ lines
 
@@ -38,6 +39,19 @@ def write_lines(df: DataFrame, path: str, column: str = "line", single_file: boo
     out.write.mode("overwrite").text(path)
 
 
+def write_plain_lines(df: DataFrame, path: str, column: str = "line") -> DataFrame:
+    """Save a string column as text lines and return the rows that no line can hold.
+
+    Those are nulls and texts with a line break: ``(line, reason)``.  All
+    other texts read back unchanged.
+    """
+    text = F.col(column)
+    reason = F.when(text.isNull(), F.lit("null")).when(text.rlike(r"[\r\n]"), F.lit("line_break"))
+    tagged = df.select(text.alias("line"), reason.alias("reason"))
+    write_lines(tagged.where(F.col("reason").isNull()), path)
+    return tagged.where(F.col("reason").isNotNull())
+
+
 # ------------------------------------------------------------- key/values
 
 def write_key_values(
@@ -82,19 +96,15 @@ def write_records(df: DataFrame, path: str, template: str, columns: list[str], s
 
 # -------------------------------------------------------------- structured
 
-def read_baskets(spark: SparkSession, path: str) -> DataFrame:
-    """``(basket_id, items)`` from lines of space-separated integer items.
+def read_basket_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Baskets from lines of product codes: ``(items)`` and the quarantine ``(line, reason)``.
 
-    Blank lines are skipped; ``basket_id`` is a stable id made of the file
-    name and the line's position inside the file.  A malformed number fails
-    the job (ANSI cast), as the line format is a machine-written one.
+    Codes keep their order and repeats.  Blank lines are skipped; lines with
+    anything but codes are quarantined.
     """
-    raw = spark.read.text(path).where(F.trim("value") != "")
-    items = F.transform(F.split(F.trim("value"), r"\s+", -1), lambda t: t.cast("bigint"))
-    return raw.select(
-        F.monotonically_increasing_id().alias("basket_id"),
-        F.array_sort(F.array_distinct(items)).alias("items"),
-    )
+    tagged = read_lines(spark, path).withColumn("reason", P.basket_problem(F.col("line")))
+    parsed = tagged.where(F.col("reason").isNull()).select(P.basket_codes(F.col("line")).alias("items"))
+    return parsed, tagged.where(F.col("reason") != "blank")
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
@@ -117,6 +127,17 @@ def write_adjacency(edges: DataFrame, path: str) -> None:
     ).text(path)
 
 
+def write_pairs(pairs: DataFrame, path: str) -> DataFrame:
+    """Save two string columns as ``first second`` lines; return the rows that don't fit.
+
+    Those have a field that is null, empty or holds ASCII white space.
+    """
+    a, b = (F.col(c) for c in pairs.columns)
+    fits = F.coalesce((a != "") & (b != "") & ~a.rlike(r"\s") & ~b.rlike(r"\s"), F.lit(False))
+    write_lines(pairs.where(fits).select(F.concat_ws(" ", a, b).alias("line")), path)
+    return pairs.where(~fits)
+
+
 def read_pairs(spark: SparkSession, path: str, names: tuple[str, str] = ("src", "dst")) -> DataFrame:
     """The first two whitespace-separated fields of every non-blank line."""
     raw = spark.read.text(path).where(F.trim("value") != "")
@@ -131,10 +152,12 @@ def read_labeled_points(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(nums.getItem(0).alias("label"), F.slice(nums, 2, F.size(nums) - 1).alias("features"))
 
 
-def write_labeled_points(points: DataFrame, path: str) -> None:
-    """Save points as ``label f1 f2 ...`` lines."""
+def write_labeled_points(points: DataFrame, path: str) -> DataFrame:
+    """Save points as ``label f1 f2 ...`` lines; return the points with a null in them."""
+    fits = F.col("label").isNotNull() & F.coalesce(F.forall("features", lambda x: x.isNotNull()), F.lit(False))
     line = F.concat_ws(" ", F.col("label").cast("string"), F.array_join(F.transform("features", lambda x: x.cast("string")), " "))
-    points.select(line.alias("value")).write.mode("overwrite").text(path)
+    points.where(fits).select(line.alias("value")).write.mode("overwrite").text(path)
+    return points.where(~fits)
 
 
 # ---------------------------------------------------------------- ratings

@@ -1,5 +1,6 @@
 """Triangles, wedges and PageRank on small graphs with known answers."""
 
+import random
 import itertools
 
 import pytest
@@ -98,3 +99,13 @@ def test_connected_components(spark):
     links = spark.createDataFrame(path + star + [(3, 3), (None, 4), (2, 1)], "x long, y long")
     got = {r.node: r.component for r in G.connected_components(links).collect()}
     assert got == {i: 50 for i in range(50, 81)} | {i: 9 for i in range(9, 40)} | {1: 1, 2: 1}
+
+
+def test_triangle_estimate(spark):
+    rnd = random.Random(3)
+    ties = {(a, b) for a in range(60) for b in range(a + 1, 60) if rnd.random() < 0.5}
+    exact = sum((a, b) in ties and (a, c) in ties and (b, c) in ties for a, b, c in itertools.combinations(range(60), 3))
+    edges = spark.createDataFrame(sorted(ties), "a bigint, b bigint")
+    assert G.estimate_triangles(edges).first()[0] == exact
+    assert G.estimate_triangles(edges, 8000).first()[0] == pytest.approx(exact, rel=0.05)
+    assert G.estimate_triangles(edges.limit(0)).first()[0] == 0

@@ -148,3 +148,19 @@ def test_fractional_threshold_is_exact(spark):
     wanted = spark.createDataFrame([([1, 2],)], "items array<long>")
     row = I.itemset_support(baskets, wanted, min_support=0.07).first()
     assert (row["count"], row["frequent"]) == (7, True)
+
+
+def test_association_rules(spark):
+    rows = [(1, [1, 2, 3]), (2, [1, 2]), (3, [1, 3]), (4, [2]), (5, [1, 2, 3])]
+    baskets = spark.createDataFrame(rows, "basket_id bigint, items array<bigint>")
+    got = {(tuple(r.antecedent), r.consequent): r for r in I.association_rules(I.frequent_itemsets(baskets, 2), 5).collect()}
+
+    def holding(items):
+        return sum(set(items) <= set(held) for _, held in rows)
+
+    sets = [s for k in (2, 3) for s in itertools.combinations((1, 2, 3), k) if holding(s) >= 2]
+    assert set(got) == {(tuple(x for x in s if x != c), c) for s in sets for c in s}
+    for (antecedent, c), rule in got.items():
+        assert rule["count"] == holding((*antecedent, c))
+        assert rule.confidence == pytest.approx(rule["count"] / holding(antecedent))
+        assert rule.lift == pytest.approx(rule.confidence / (holding([c]) / 5))

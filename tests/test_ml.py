@@ -73,3 +73,38 @@ def test_cluster_extremes(spark):
     df = spark.createDataFrame(rows, "ticker string, cluster int")
     got = {(r.kind, r.ticker) for r in M.cluster_extremes(df).collect()}
     assert got == {("high", "a"), ("high", "b"), ("low", "c")}
+
+
+@pytest.fixture(scope="module")
+def rated(spark):
+    """Users with 60-bit ids who like even or odd films; user 0 rated all eight rated films."""
+    big = 2**60
+    rows = [(big + u, big + f, 5.0 if (u + f) % 2 else 1.0) for u in range(12) for f in range(8) if u == 0 or (u * 3 + f) % 4]
+    return spark.createDataFrame(rows, "user_id bigint, film_id bigint, rating double"), big
+
+
+def test_recommendations_are_complete(spark, rated):
+    ratings, big = rated
+    catalog = spark.createDataFrame([(big + f,) for f in range(11)], "film_id bigint")  # the last three are unrated
+    model = M.fit_als(ratings, rank=2)
+    got = M.recommend_unseen(model, ratings, ratings, catalog, 4).collect()
+    seen = {(r.user_id, r.film_id) for r in ratings.collect()}
+    assert not seen & {(r.user_id, r.film_id) for r in got}
+    for u in range(12):
+        own = sorted((r for r in got if r.user_id == big + u), key=lambda r: r["rank"])
+        left = 11 - sum(user == big + u for user, _ in seen)
+        assert [r["rank"] for r in own] == list(range(1, min(4, left) + 1))
+        assert len({r.film_id for r in own}) == len(own)
+        scores = [r.score for r in own]
+        assert scores == sorted(scores, reverse=True)
+
+
+def test_predictions_cover_unknown_users_and_films(spark, rated):
+    ratings, big = rated
+    model = M.fit_als(ratings, rank=2)
+    asked = [(big, big + 1), (big, big), (7, big), (big, 7), (7, 7)]
+    got = {(r.user_id, r.film_id): r.score for r in M.predict_ratings(model, spark.createDataFrame(asked, "user_id bigint, film_id bigint")).collect()}
+    assert set(got) == set(asked) and all(math.isfinite(s) for s in got.values())
+    assert got[big, big + 1] > got[big, big]
+    nothing = M.fit_als(ratings.limit(0))
+    assert [r.score for r in M.predict_ratings(nothing, ratings.limit(1)).collect()] == [0.0]

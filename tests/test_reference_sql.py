@@ -16,7 +16,7 @@ MODULES = [
     "quarry.streaming.jobs",
 ]
 TABLES = [
-    "baskets", "access_log", "corpus_lines", "page_links", "page_urls", "friend_lists", "training_points",
+    "baskets", "candidate_itemsets", "access_log", "corpus_lines", "page_links", "page_urls", "friend_lists", "training_points",
     "ticker_features", "films", "ratings", "profile_ratings", "signal_samples",
 ]
 

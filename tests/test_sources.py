@@ -146,3 +146,20 @@ def test_long_codes_and_line_ends(spark):
     valid, bad = T.parse_access_log(logs)
     assert [(r.server, r.bytes) for r in valid.collect()] == [("0", 5)]
     assert {r.server: r.reason for r in bad.collect()} == {"1": "unparsable", "2": "bytes_out_of_range"}
+
+
+def test_lines_that_text_cannot_hold_are_returned(spark, scratch):
+    # Made-up lines with odd characters.
+    fine = ["", "  padded\t", "quote\" back\\slash", "\x00\x1c é", "same", "same"]
+    rows = [(x,) for x in [*fine, None, "a\rb", "a\n"]]
+    unfit = X.write_plain_lines(spark.createDataFrame(rows, "line string"), f"{scratch}/lines")
+    assert sorted(r.line for r in X.read_lines(spark, f"{scratch}/lines").collect()) == sorted(fine)
+    assert sorted((r.reason, r.line) for r in unfit.collect() if r.line) == [("line_break", "a\n"), ("line_break", "a\rb")]
+    assert unfit.count() == 3
+
+
+def test_basket_lines_keep_order_and_repeats(spark, scratch):
+    X.write_plain_lines(spark.createDataFrame([("3 1\t 3 ",), ("",), ("1 x",)], "line string"), f"{scratch}/baskets")
+    parsed, rejected = X.read_basket_lines(spark, f"{scratch}/baskets")
+    assert [r["items"] for r in parsed.collect()] == [[3, 1, 3]]
+    assert [tuple(r) for r in rejected.collect()] == [("1 x", "bad_token")]
