@@ -1,7 +1,7 @@
 """Triangles, wedges and PageRank on small graphs with known answers."""
 
-import random
 import itertools
+import random
 
 import pytest
 
