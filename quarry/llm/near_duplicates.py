@@ -10,6 +10,9 @@ Texts that agree in a whole band of coordinates share a bucket. Each bucket firs
 compares its texts with one of them, chosen at random. Most buckets then belong to
 one component; only where several are left are texts of different components
 compared with each other, in blocks of bounded size.
+
+Signatures settle clear cases. Where they put two texts near the threshold, the
+shingles themselves are counted.
 """
 
 from __future__ import annotations
@@ -28,8 +31,10 @@ from quarry.session import run_folder
 SHINGLE = 5
 BANDS, BAND_ROWS = 32, 8
 COORDINATES = BANDS * BAND_ROWS
-#: Texts of one bucket that are compared with each other in one task.
-COMPARED = 1024
+#: Texts of one bucket that are compared with each other in one task, and their bytes.
+COMPARED, COMPARED_BYTES = 1024, 64 << 20
+#: How far an estimate may be from the truth: four standard deviations at 0.8.
+MARGIN = 0.1
 BLOCK_BYTES = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -108,7 +113,8 @@ def _counting(sizes: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures, cut to a byte for each coordinate, and their bands' buckets."""
+    """Signatures, cut to a byte for each coordinate, and their bands' buckets, for rows
+    of doc_id, text and text_key."""
     for batch in batches:
         for block in text_blocks(batch.column(1), BLOCK_BYTES):
             full = signatures(block)
@@ -124,11 +130,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(block.first, block.rows),
+                    batch.column(2).slice(block.first, block.rows),
                     pa.array(text.view(np.int64)),
                     pa.ListArray.from_arrays(sizes * BANDS, pa.array(bands.ravel().view(np.int64))),
                     pa.array([row.tobytes() for row in short], pa.binary()),
+                    pa.array(np.diff(block.offsets)),
                 ],
-                names=["doc_id", "node", "buckets", "signature"],
+                names=["doc_id", "text_key", "node", "buckets", "signature", "bytes"],
             )
 
 
@@ -137,10 +145,37 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
 
 
-def _similar(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def exact_similarity(a: bytes, b: bytes) -> float:
+    """The share of the shingles of two texts that both have, from `_list_shingles`."""
+    both = np.frombuffer(a + b, np.uint32).copy()
+    both.sort()
+    common = np.count_nonzero(both[1:] == both[:-1])
+    return common / max(len(both) - common, 1)
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of texts as 32-bit numbers, back to back, for rows of node and text."""
+    for batch in batches:
+        for block in text_blocks(batch.column(1), BLOCK_BYTES):
+            regions, rows = shingles(block)
+            regions = (regions >> np.uint64(32)).astype(np.uint32)
+            ends = np.searchsorted(rows, np.arange(block.rows + 1))
+            listed = [regions[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            nodes = batch.column(0).slice(block.first, block.rows)
+            yield pa.RecordBatch.from_arrays([nodes, pa.array(listed, pa.binary())], names=["node", "shingles"])
+
+
+def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, COORDINATES) for c in batch.columns[2:4])
-        near = pa.array(similarity(a, b) >= least)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similarity(a, b))], names=["node", "hub", "estimate"])
+
+
+def _verify(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = pa.array(
+            [exact_similarity(a.as_py(), b.as_py()) >= least for a, b in zip(*batch.columns[2:4], strict=True)], pa.bool_()
+        )
         yield pa.RecordBatch.from_arrays([c.filter(near) for c in batch.columns[:2]], names=["node", "hub"])
 
 
@@ -150,6 +185,7 @@ def _compare(rows: pa.Table, least: float) -> pa.Table:
     nodes = rows["component"].to_numpy()
     sides = rows["side"].to_numpy()
     marks = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+    listed = rows["shingles"].to_pylist()
     left = np.flatnonzero(sides == 0)
     right = np.flatnonzero(sides == 1) if (sides == 1).any() else left
     leader = {int(c): int(c) for c in np.unique(nodes)}
@@ -162,9 +198,11 @@ def _compare(rows: pa.Table, least: float) -> pa.Table:
     links = []
     for i in left:
         others = right[nodes[right] != nodes[i]]
-        for other in np.unique(nodes[others[similarity(marks[others], marks[i]) >= least]]).tolist():
-            a, b = find(int(nodes[i])), find(other)
-            if a != b:
+        estimates = similarity(marks[others], marks[i])
+        likely = np.flatnonzero(estimates >= least - MARGIN)
+        for k in likely[np.argsort(-estimates[likely])].tolist():
+            a, b = find(int(nodes[i])), find(int(nodes[others[k]]))
+            if a != b and (estimates[k] >= least + MARGIN or exact_similarity(listed[i], listed[others[k]]) >= least):
                 leader[max(a, b)] = min(a, b)
                 links.append((a, b))
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
@@ -175,17 +213,23 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     texts), group_id (the lowest doc_id of the group) and group_size.
 
     Two texts belong together if at least `least` of their shingles agree, or if a
-    chain of such texts joins them. Similarity is estimated from 256 darts, to about
-    0.025. All texts without words, null ones too, are equal. Rows with equal or
+    chain of such texts joins them. Candidates are texts that share a bucket: of those at
+    0.8, about one pair in 400 shares none. All texts without words, null ones too, are equal. Rows with equal or
     null ids count one by one; a group with only null ids has a null group_id. Other
     columns are ignored.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
-    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    read.mapInArrow(_sign, "doc_id long, node long, buckets array<long>, signature binary").write.parquet(folder)
-    signed = spark.read.parquet(folder)
-    members = signed.select("node", F.explode("buckets").alias("bucket")).distinct()
+    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_key"))
+    read.mapInArrow(
+        _sign, "doc_id long, text_key long, node long, buckets array<long>, signature binary, bytes long"
+    ).write.parquet(f"{folder}/signed")
+    signed = spark.read.parquet(f"{folder}/signed")
+    members = (
+        signed.select("node", "bytes", F.explode("buckets").alias("bucket"))
+        .groupBy("node", "bucket")
+        .agg(F.max("bytes").alias("bytes"))
+    )
     marks = signed.groupBy("node").agg(F.first("signature").alias("signature"))
 
     draw = F.struct(F.xxhash64("node", "bucket").alias("draw"), F.col("node").alias("hub"))
@@ -196,28 +240,49 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     compared = pairs.join(marks, "node").join(
         marks.select(F.col("node").alias("hub"), F.col("signature").alias("hub_signature")), "hub"
     )
-    near = compared.select("node", "hub", "signature", "hub_signature").mapInArrow(
-        lambda batches: _similar(batches, least), "node long, hub long"
+    compared.select("node", "hub", "signature", "hub_signature").mapInArrow(
+        _estimate, "node long, hub long, estimate double"
+    ).where(F.col("estimate") >= least - MARGIN).write.parquet(f"{folder}/likely")
+    likely = spark.read.parquet(f"{folder}/likely")
+    sure = F.col("estimate") >= least + MARGIN
+
+    def shingles_of(nodes: DataFrame, name: str) -> DataFrame:
+        """(node, shingles) of these nodes, each from its texts with the lowest key."""
+        keys = signed.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+        keys.write.parquet(f"{folder}/{name}")  # so that Spark knows its size when it plans the join
+        texts = read.join(spark.read.parquet(f"{folder}/{name}"), "text_key").select("node", "text")
+        return texts.mapInArrow(_list_shingles, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+
+    doubtful = likely.where(~sure).select("node", "hub")
+    listed = shingles_of(doubtful.select(F.explode(F.array("node", "hub")).alias("node")), "doubtful")
+    verified = (
+        doubtful.join(listed, "node")
+        .join(listed.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+        .select("node", "hub", "shingles", "hub_shingles")
+        .mapInArrow(lambda batches: _verify(batches, least), "node long, hub long")
     )
-    components = connected_components(near)
+    components = connected_components(likely.where(sure).select("node", "hub").unionByName(verified))
 
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum("bytes").alias("bytes")
     )
-    blocks = F.ceil(F.col("size") / COMPARED).cast("int")
+    blocks = F.ceil(F.greatest(F.col("size") / COMPARED, F.col("bytes") / COMPARED_BYTES)).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # A text meets each block of its bucket once: on the left of later ones and its own.
     meetings = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(F.least("own", other).alias("i"), F.greatest("own", other).alias("j"), (F.col("own") > other).cast("int").alias("side")),
     )
+    crowded = placed.drop("bytes").join(mixed.where("low < high").select("bucket", blocks.alias("blocks")), "bucket")
+    crowded.write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")
     unsettled = (
-        placed.join(mixed.where("low < high").select("bucket", blocks.alias("blocks")), "bucket")
-        .withColumn("own", own)
+        crowded.withColumn("own", own)
         .withColumn("meeting", F.explode(meetings))
         .select("node", "component", "bucket", "meeting.*")
         .join(marks, "node")
+        .join(shingles_of(crowded.select("node"), "unsettled"), "node")
     )
     more = unsettled.groupBy("bucket", "i", "j").applyInArrow(lambda rows: _compare(rows, least), "a long, b long")
     joined = connected_components(more.distinct())

@@ -148,6 +148,18 @@ def test_near_duplicates_are_grouped(spark, no_docs):
     assert near_duplicates.group_near_duplicates(no_docs).count() == 0
 
 
+def test_texts_near_the_threshold_are_compared_exactly(spark):
+    rows, expected = [], {}
+    for n in range(30):
+        base = prose(1000 + n, 404).split()  # 400 shingles, of which a new tail replaces some
+        swapped = 36 + n % 16
+        rows += [(2 * n, " ".join(base)), (2 * n + 1, " ".join(base[:-swapped] + [f"new{i}" for i in range(swapped)]))]
+        expected[2 * n + 1] = 2 * n if (400 - swapped) / (400 + swapped) >= 0.8 else 2 * n + 1
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(set(expected.values()) & set(expected)) > 5
+    assert {r.doc_id: r.group_id for r in found if r.doc_id % 2} == expected
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     base = prose(20, 400).split()
     texts = [" ".join(base), " ".join(base[:300] + prose(21, 100).split()), " ".join(base[:100])]
@@ -163,7 +175,7 @@ def test_blocks_of_a_bucket_link_all_similar_components():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 256, (3, near_duplicates.COORDINATES), dtype=np.uint8)
     marks = [base[i % 3].tobytes() for i in range(12)]
-    rows = pa.table({"component": range(12), "side": [i % 2 for i in range(12)], "signature": pa.array(marks, pa.binary())})
+    rows = pa.table({"component": range(12), "side": [i % 2 for i in range(12)], "signature": pa.array(marks, pa.binary()), "shingles": pa.array([b""] * 12, pa.binary())})
     links = near_duplicates._compare(rows, 0.8).to_pylist()
     assert len(links) == 9 and all(x["a"] % 3 == x["b"] % 3 for x in links)
 
