@@ -7,7 +7,8 @@ digit codes, repeated deliveries of a basket count once and a basket is a
 set of codes.  Thresholds are inclusive.
 
 Each job takes ``(spark, tables_dir)`` and returns a DataFrame; jobs that
-also save files take an optional ``out_dir``.  The ``*_SQL`` constants
+also save files take an optional ``out_dir``, which must be new; without it
+they write to a new folder below the session's checkpoint folder.  The ``*_SQL`` constants
 state the same results in DuckDB SQL over the raw tables and are used by
 the tests as independent references.
 """
@@ -22,7 +23,7 @@ from quarry.operators import graph as G
 from quarry.operators import itemsets as I
 from quarry.sources import tables as T
 from quarry.sources import text as X
-from quarry.session import cut_lineage, run_folder
+from quarry.session import cut_lineage, run_folder, save_table
 
 # Threshold of the pair jobs: a pair is frequent in at least 12 baskets.
 MIN_COUNT = 12
@@ -39,22 +40,20 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long-form ``(basket_id, item)`` of the valid baskets.
 
-    With ``out_dir`` the long-form table is written as parquet under
-    ``items/`` and the rejected baskets under ``quarantine/``.
+    The long-form table is written as parquet under ``items/`` and the
+    rejected baskets under ``quarantine/``.
     """
     valid, quarantine = T.parse_baskets(T.read_table(spark, tables_dir, "baskets"))
-    long = T.basket_items(valid)
-    if out_dir:
-        long.write.mode("overwrite").parquet(f"{out_dir}/items")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return long
+    folder = out_dir or run_folder(spark, "baskets")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return save_table(T.basket_items(valid), f"{folder}/items")
 
 
 def frequent_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pairs ``a < b`` in at least 12 baskets, counted over all pairs in one pass."""
-    result = I.frequent_pairs(_valid(spark, tables_dir), MIN_COUNT)
-    if out_dir:
-        X.write_key_values(result, out_dir, F.format_string("(%d %d)", "a", "b"), "count", order_by=["a", "b"])
+    result = cut_lineage(I.frequent_pairs(_valid(spark, tables_dir), MIN_COUNT))
+    folder = out_dir or run_folder(spark, "frequent-pairs")
+    X.write_key_values(result, folder, F.format_string("(%d %d)", "a", "b"), "count", order_by=["a", "b"])
     return result
 
 
@@ -76,13 +75,14 @@ def son_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def son_frequent_pairs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The two-pass SON job; equals :func:`frequent_pairs` for any chunking.
 
-    With ``out_dir`` pass 1 writes ``candidates/`` as ``a b`` lines and pass
-    2 writes ``frequent/`` as ``(a b)<TAB>count`` lines.
+    Pass 1 writes ``candidates/`` as ``a b`` lines and pass 2 writes
+    ``frequent/`` as ``(a b)<TAB>count`` lines.
     """
     candidates, result = I.son_frequent_pairs(_mod2(_valid(spark, tables_dir)), "chunk", MIN_COUNT)
-    if out_dir:
-        X.write_records(candidates.orderBy("a", "b"), f"{out_dir}/candidates", "%d %d", ["a", "b"])
-        X.write_key_values(result, f"{out_dir}/frequent", F.format_string("(%d %d)", "a", "b"), "count", order_by=["a", "b"])
+    result = cut_lineage(result)
+    folder = out_dir or run_folder(spark, "son-pairs")
+    X.write_records(candidates.orderBy("a", "b"), f"{folder}/candidates", "%d %d", ["a", "b"])
+    X.write_key_values(result, f"{folder}/frequent", F.format_string("(%d %d)", "a", "b"), "count", order_by=["a", "b"])
     return result
 
 
@@ -187,7 +187,7 @@ def basket_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     folder = out_dir or run_folder(spark, "basket-text")
     unfit = X.write_plain_lines(T.read_table(spark, tables_dir, "baskets"), f"{folder}/text", "items")
     parsed, rejected = X.read_basket_lines(spark, f"{folder}/text")
-    unfit.unionByName(rejected).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    unfit.unionByName(rejected).write.parquet(f"{folder}/quarantine")
     return parsed
 
 

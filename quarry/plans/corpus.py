@@ -2,7 +2,7 @@
 
 Four tokenizers are in use (see :mod:`quarry.functions.tokens`); each job
 names the one it counts with.  Every job takes ``(spark, tables_dir)``
-and returns a DataFrame; jobs that also save text take ``out_dir``.
+and returns a DataFrame; jobs that also save text write it to ``out_dir``, or to a new run folder.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tokens import lower_tokens
 from quarry.operators import text as TX
-from quarry.session import run_folder
 from quarry.sources import tables as T
 from quarry.sources import text as X
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, run_folder
 
 # The keyword of the shared-words job and the collections it compares.
 SHARED_KEYWORD = "Spark"
@@ -71,17 +70,17 @@ def top_words_20(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_counts_ranked(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every lower-cased word with its position in (count desc, word) order."""
     numbered = TX.number_rows(word_count_lower(spark, tables_dir), [F.desc("count"), F.asc("word")])
-    result = numbered.select("position", "word", "count")
-    if out_dir:
-        X.write_records(result.orderBy("position"), out_dir, "%d\t%s\t%d", ["position", "word", "count"])
+    result = cut_lineage(numbered.select("position", "word", "count"))
+    folder = out_dir or run_folder(spark, "ranked-words")
+    X.write_records(result.orderBy("position"), folder, "%d\t%s\t%d", ["position", "word", "count"])
     return result
 
 
 def bigram_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Counts of adjacent cleaned words within a line; saves ``w1,w2<TAB>count``."""
-    counts = TX.bigram_count(_lines(spark, tables_dir))
-    if out_dir:
-        X.write_key_values(counts, out_dir, F.concat_ws(",", "w1", "w2"), "count", order_by=["w1", "w2"])
+    counts = cut_lineage(TX.bigram_count(_lines(spark, tables_dir)))
+    folder = out_dir or run_folder(spark, "bigram-counts")
+    X.write_key_values(counts, folder, F.concat_ws(",", "w1", "w2"), "count", order_by=["w1", "w2"])
     return counts
 
 
@@ -108,9 +107,9 @@ def top_bigrams_20(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inverted_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word to files, one file name per occurrence; saves ``word<TAB>files``."""
-    index = TX.inverted_index(_lines(spark, tables_dir))
-    if out_dir:
-        X.write_key_values(index, out_dir, "word", F.array_join("postings", ","), order_by=["word"])
+    index = cut_lineage(TX.inverted_index(_lines(spark, tables_dir)))
+    folder = out_dir or run_folder(spark, "word-index")
+    X.write_key_values(index, folder, "word", F.array_join("postings", ","), order_by=["word"])
     return index
 
 
@@ -141,17 +140,17 @@ def shared_keyword_words(spark: SparkSession, tables_dir: str, out_dir: str | No
     lines = _lines(spark, tables_dir)
     left = lines.where(F.col("collection") == SHARED_LEFT)
     right = lines.where(F.col("collection") == SHARED_RIGHT)
-    joined = TX.shared_word_counts(left, right, SHARED_KEYWORD, "space")
-    if out_dir:
-        X.write_records(joined, out_dir, "(%s, (%d, %d))", ["word", "left_count", "right_count"])
+    joined = cut_lineage(TX.shared_word_counts(left, right, SHARED_KEYWORD, "space"))
+    folder = out_dir or run_folder(spark, "shared-words")
+    X.write_records(joined, folder, "(%s, (%d, %d))", ["word", "left_count", "right_count"])
     return joined
 
 
 def lines_with_all_keywords(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines containing both Spark and data, unchanged."""
     kept = TX.filter_contains(_lines(spark, tables_dir), DRILL_KEYWORDS).select("doc", "line_no", "line")
-    if out_dir:
-        X.write_lines(kept, out_dir)
+    kept = cut_lineage(kept)
+    X.write_lines(kept, out_dir or run_folder(spark, "keyword-lines"))
     return kept
 
 

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as I
 from quarry.operators import ml as M
-from quarry.session import run_folder
 from quarry.sources import tables as T
 from quarry.sources import text as X
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, run_folder, save_table
 
 # A film is "liked" at 4 stars or more, and a liked pair needs 12 users.
 LIKED_AT = 4.0
@@ -33,14 +32,13 @@ def _current(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 def ratings_current(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest valid rating per user and film.
 
-    With ``out_dir`` the table is written to ``current/`` and the invalid
+    The table is written to ``current/`` and the invalid
     events with their reason to ``quarantine/``.
     """
     current, quarantine = _current(spark, tables_dir)
-    if out_dir:
-        current.write.mode("overwrite").parquet(f"{out_dir}/current")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return current
+    folder = out_dir or run_folder(spark, "current-ratings")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return save_table(current, f"{folder}/current")
 
 
 def film_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,14 +66,12 @@ def liked_film_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Round trip of every rating row through ``user::film::rating::epoch`` text.
 
-    Lines without four valid fields would go to the quarantine, written to
-    ``quarantine/`` when ``out_dir`` is given.
+    Lines without four valid fields are written to ``quarantine/``.
     """
     folder = out_dir or run_folder(spark, "rating-text")
     X.write_ratings(T.read_table(spark, tables_dir, "ratings"), f"{folder}/text")
     parsed, quarantine = X.read_ratings(spark, f"{folder}/text")
-    if out_dir:
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.parquet(f"{folder}/quarantine")
     return parsed
 
 
@@ -87,7 +83,7 @@ def profile_recommendations(spark: SparkSession, tables_dir: str, out_dir: str |
     """Top-50 unseen films for each profile user from an ALS model.
 
     The model is trained on the current ratings plus the profile users' own
-    ratings.  With ``out_dir`` each user's list is saved as ``rank: title``
+    ratings.  Each user's list is saved as ``rank: title``
     lines under ``user=<id>/``.
     """
     current, _ = _current(spark, tables_dir)
@@ -95,12 +91,11 @@ def profile_recommendations(spark: SparkSession, tables_dir: str, out_dir: str |
     profile = T.read_table(spark, tables_dir, "profile_ratings").join(films.select("film_id"), "film_id", "left_semi")
     train = current.select("user_id", "film_id", "rating").unionByName(profile.select("user_id", "film_id", "rating"))
     recs = M.recommend_unseen(M.fit_als(train), profile, profile, films, PROFILE_TOP)
-    result = _titled(recs, films)
-    if out_dir:
-        lines = result.select("user_id", "rank", F.format_string("%d: %s", "rank", "title").alias("line"))
-        lines.repartition("user_id").sortWithinPartitions("user_id", "rank").select(
-            "user_id", "line"
-        ).write.mode("overwrite").partitionBy("user_id").text(out_dir)
+    result = cut_lineage(_titled(recs, films))
+    lines = result.select("user_id", "rank", F.format_string("%d: %s", "rank", "title").alias("line"))
+    lines.repartition("user_id").sortWithinPartitions("user_id", "rank").select("user_id", "line").write.partitionBy(
+        "user_id"
+    ).text(out_dir or run_folder(spark, "profile-lists"))
     return result
 
 
@@ -133,7 +128,7 @@ def rating_holdout_predictions(spark: SparkSession, tables_dir: str, out_dir: st
     measures = [F.count("*").alias("ratings"), error(F.col("score")).alias("rmse"), error(F.lit(model.mean)).alias("mean_rmse")]
     own = predicted.join(profile.select("user_id").distinct(), "user_id", "left_semi")
     report = [rows.agg(*measures).select(F.lit(users).alias("users"), "*") for users, rows in (("all", predicted), ("profile", own))]
-    report[0].union(report[1]).coalesce(1).write.mode("overwrite").json(f"{out_dir or run_folder(spark, 'rating-errors')}/report")
+    report[0].union(report[1]).coalesce(1).write.json(f"{out_dir or run_folder(spark, 'rating-errors')}/report")
     return predicted
 
 

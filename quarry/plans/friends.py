@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import graph as G
 from quarry.sources import tables as T
 from quarry.sources import text as X
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, run_folder, save_table
 
 # Number of suggestions kept per member.
 SUGGESTIONS = 10
@@ -25,18 +25,14 @@ def _ties(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_edges(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The undirected tie list, each tie once; ``out_dir`` gets it as parquet."""
-    ties = _ties(spark, tables_dir)
-    if out_dir:
-        ties.write.mode("overwrite").parquet(out_dir)
-    return ties
+    """The undirected tie list, each tie once, saved as parquet."""
+    return save_table(_ties(spark, tables_dir), out_dir or run_folder(spark, "friend-ties"))
 
 
 def friend_triangles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every triangle once as ``a < b < c``; ``out_dir`` gets ``(a, b, c)`` lines."""
-    tris = G.triangles(_ties(spark, tables_dir))
-    if out_dir:
-        X.write_records(tris, out_dir, "(%d, %d, %d)", ["a", "b", "c"])
+    """Every triangle once as ``a < b < c``, saved as ``(a, b, c)`` lines."""
+    tris = cut_lineage(G.triangles(_ties(spark, tables_dir)))
+    X.write_records(tris, out_dir or run_folder(spark, "friend-triangles"), "(%d, %d, %d)", ["a", "b", "c"])
     return tris
 
 

@@ -32,12 +32,12 @@ FOLDS = 5
 def training_points_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct point with ``valid`` and the first failed check as ``reason``.
 
-    With ``out_dir`` rejected points are written to ``quarantine/`` with
-    their reason.
+    Rejected points are written to ``quarantine/`` with their reason.
     """
     checked = T.validate_points(T.read_table(spark, tables_dir, "training_points"), N_FEATURES)
-    if out_dir:
-        checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    checked = cut_lineage(checked)
+    folder = out_dir or run_folder(spark, "training-points")
+    checked.where(~F.col("valid")).write.parquet(f"{folder}/quarantine")
     return checked.select("point_id", "valid", "reason")
 
 
@@ -92,7 +92,7 @@ def labelled_point_reader(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     folder = out_dir or run_folder(spark, "point-text")
     unfit = X.write_labeled_points(T.read_table(spark, tables_dir, "training_points"), f"{folder}/text")
-    unfit.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    unfit.write.parquet(f"{folder}/quarantine")
     return X.read_labeled_points(spark, f"{folder}/text")
 
 
@@ -109,7 +109,7 @@ def ticker_kmeans(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     MLlib's k-means|| gives the starting centres; Lloyd steps then run
     until the centres stop moving, so every ticker is nearest to the mean
-    of its own cluster.  With ``out_dir`` the members of the largest and
+    of its own cluster.  The members of the largest and
     smallest cluster are written as text.
     """
     tickers = cut_lineage(_tickers(spark, tables_dir))
@@ -119,8 +119,7 @@ def ticker_kmeans(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     start = M.kmeans_centres(tickers, min(CLUSTERS, n))
     centres = M.lloyd_until_stable(tickers, start)
     result = _assign(tickers, centres)
-    if out_dir:
-        _write_extremes(M.cluster_extremes(result), out_dir)
+    _write_extremes(cut_lineage(M.cluster_extremes(result)), out_dir or run_folder(spark, "ticker-clusters"))
     return result
 
 
@@ -148,9 +147,8 @@ def _write_extremes(extremes: DataFrame, out_dir: str) -> None:
 
 def ticker_cluster_extremes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Members of the largest and smallest fixed-start cluster."""
-    extremes = M.cluster_extremes(_fixed_start(spark, tables_dir))
-    if out_dir:
-        _write_extremes(extremes, out_dir)
+    extremes = cut_lineage(M.cluster_extremes(_fixed_start(spark, tables_dir)))
+    _write_extremes(extremes, out_dir or run_folder(spark, "ticker-extremes"))
     return extremes
 
 

@@ -71,7 +71,7 @@ def _ranked(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | No
     )
     if out_dir:
         X.write_records(ranks.orderBy("id"), f"{out_dir}/ranks", "(%s, %s)", ["id", "rank"], single_file=True)
-        _extremes_frame(spark, tables_dir, seen).write.mode("overwrite").json(f"{out_dir}/extremes")
+        _extremes_frame(spark, tables_dir, seen).write.json(f"{out_dir}/extremes")
     return ranks, seen
 
 
@@ -81,13 +81,13 @@ def _extremes_frame(spark: SparkSession, tables_dir: str, seen: list) -> DataFra
 
 
 def pagerank_2(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lossy PageRank after 2 rounds; ``out_dir`` gets ranks and per-round extremes."""
-    return _ranked(spark, tables_dir, SHORT_ROUNDS, out_dir, report=out_dir is not None)[0]
+    """Lossy PageRank after 2 rounds; saves ranks and per-round extremes."""
+    return _ranked(spark, tables_dir, SHORT_ROUNDS, out_dir or run_folder(spark, "ranks"), report=True)[0]
 
 
 def pagerank_20(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lossy PageRank after 20 rounds; ``out_dir`` gets ranks and per-round extremes."""
-    return _ranked(spark, tables_dir, LONG_ROUNDS, out_dir, report=out_dir is not None)[0]
+    """Lossy PageRank after 20 rounds; saves ranks and per-round extremes."""
+    return _ranked(spark, tables_dir, LONG_ROUNDS, out_dir or run_folder(spark, "ranks"), report=True)[0]
 
 
 def pagerank_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def link_pair_reader(spark: SparkSession, tables_dir: str, out_dir: str | None =
         name = F.lit(source).alias("source")
         unfit.append(X.write_pairs(pairs, f"{folder}/{source}").select(name, "first", "second"))
         read.append(X.read_pairs(spark, f"{folder}/{source}", ("first", "second")).select(name, "first", "second"))
-    unfit[0].union(unfit[1]).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    unfit[0].union(unfit[1]).write.parquet(f"{folder}/quarantine")
     return read[0].union(read[1])
 
 

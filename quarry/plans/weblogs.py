@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import logs as L
 from quarry.operators import text as TX
-from quarry.session import run_folder
+from quarry.session import cut_lineage, run_folder, save_table
 from quarry.sources import tables as T
 from quarry.sources import text as X
 
@@ -39,32 +39,31 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 def access_log_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed fields of every distinct valid log row.
 
-    With ``out_dir`` the parsed rows are written to ``parsed/`` and the
+    The parsed rows are written to ``parsed/`` and the
     quarantined null, empty and unparsable rows to ``quarantine/``.
     """
     parsed, quarantine = T.parse_access_log(_raw(spark, tables_dir))
-    result = parsed.select(*PARSED_COLUMNS)
-    if out_dir:
-        result.write.mode("overwrite").parquet(f"{out_dir}/parsed")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return result
+    folder = out_dir or run_folder(spark, "access-log")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return save_table(parsed.select(*PARSED_COLUMNS), f"{folder}/parsed")
 
 
 def log_error_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Error lines, and error lines also mentioning Mozilla, compatible, iPhone.
 
-    Malformed lines count when they match.  With ``out_dir`` the error
+    Malformed lines count when they match.  The error
     lines holding iPhone are saved unchanged under ``lines/`` and the
     four-line ``label : count`` report under ``report/``.
     """
     rows = _raw(spark, tables_dir).where(F.col("line").contains(L.BASE_KEYWORD)).distinct()
+    rows = cut_lineage(rows)
     counts = L.keyword_counts(rows)
-    if out_dir:
-        X.write_lines(TX.filter_contains(rows, [L.BASE_KEYWORD, "iPhone"]), f"{out_dir}/lines")
-        got = {r["keyword"]: r["count"] for r in counts.collect()}
-        keys = [L.BASE_KEYWORD, *L.SUB_KEYWORDS]
-        report = [(f"{label} : {got.get(k, 0)}",) for k, label in zip(keys, REPORT_LABELS)]
-        X.write_lines(spark.createDataFrame(report, "line string"), f"{out_dir}/report", single_file=True)
+    folder = out_dir or run_folder(spark, "log-errors")
+    X.write_lines(TX.filter_contains(rows, [L.BASE_KEYWORD, "iPhone"]), f"{folder}/lines")
+    got = {r["keyword"]: r["count"] for r in counts.collect()}
+    keys = [L.BASE_KEYWORD, *L.SUB_KEYWORDS]
+    report = [(f"{label} : {got.get(k, 0)}",) for k, label in zip(keys, REPORT_LABELS)]
+    X.write_lines(spark.createDataFrame(report, "line string"), f"{folder}/report", single_file=True)
     return counts
 
 
@@ -110,7 +109,7 @@ def log_line_reader(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``quarantine/``.  A new run folder is used without ``out_dir``.
     """
     folder = out_dir or run_folder(spark, "log-text")
-    X.write_plain_lines(_raw(spark, tables_dir), f"{folder}/text").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    X.write_plain_lines(_raw(spark, tables_dir), f"{folder}/text").write.parquet(f"{folder}/quarantine")
     return X.read_lines(spark, f"{folder}/text")
 
 

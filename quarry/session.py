@@ -96,6 +96,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/quarry-runs/{name}-{uuid.uuid4().hex}"
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new parquet folder and return the written table, so that it is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

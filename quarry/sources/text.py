@@ -36,7 +36,7 @@ def write_lines(df: DataFrame, path: str, column: str = "line", single_file: boo
     out = df.select(F.col(column).cast("string").alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
 
 
 def write_plain_lines(df: DataFrame, path: str, column: str = "line") -> DataFrame:
@@ -54,34 +54,57 @@ def write_plain_lines(df: DataFrame, path: str, column: str = "line") -> DataFra
 
 # ------------------------------------------------------------- key/values
 
+# How a tab, a line break or a backslash inside a field is written.
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def _escaped(field: Column) -> Column:
+    field = F.replace(field.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for char, written in ESCAPES.items():
+        field = F.replace(field, F.lit(char), F.lit(written))
+    return field
+
+
+def _unescaped(field: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        for char, written in ESCAPES.items():
+            piece = F.replace(piece, F.lit(written), F.lit(char))
+        return piece
+
+    # Between doubled backslashes, each single one starts an escape.
+    return F.array_join(F.transform(F.split(field, r"\\\\"), plain), "\\")
+
+
 def write_key_values(
     df: DataFrame, path: str, key: Column | str, value: Column | str,
     order_by: list | None = None, single_file: bool = False,
 ) -> None:
-    """Save ``key<TAB>value`` lines in key order (a range-partitioned sort)."""
+    """Save ``key<TAB>value`` lines in key order (a range-partitioned sort).
+
+    Tabs, line breaks and backslashes inside a field are escaped.
+    """
     key_c = F.col(key) if isinstance(key, str) else key
     value_c = F.col(value) if isinstance(value, str) else value
-    line = F.concat_ws("\t", key_c.cast("string"), value_c.cast("string")).alias("value")
+    line = F.concat_ws("\t", _escaped(key_c), _escaped(value_c)).alias("value")
     out = df.orderBy(*(order_by or [key_c])).select(line)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: str = "string") -> DataFrame:
     """Read ``key<TAB>value`` part files back as ``(key, value)``.
 
     Files whose names start with ``_`` or ``.`` are skipped by Spark's file
-    listing; a line without both fields fails the read (FAILFAST), as does
-    a value that does not cast to ``value_type``.
+    listing; a line without exactly two fields fails the read, as does a value that does not cast to ``value_type``.
     """
     raw = spark.read.text(path)
-    parts = F.split(F.col("value"), "\t", 2)
+    parts = F.split(F.col("value"), "\t")
     checked = raw.select(
-        F.when(F.size(parts) == 2, parts.getItem(0))
+        F.when(F.size(parts) == 2, _unescaped(parts.getItem(0)))
         .otherwise(F.raise_error(F.concat(F.lit("malformed key/value line: "), F.col("value"))))
         .alias("key"),
-        parts.getItem(1).alias("value"),
+        _unescaped(F.get(parts, F.lit(1))).alias("value"),
     )
     return checked.select("key", F.col("value").cast(value_type).alias("value"))
 
@@ -91,7 +114,7 @@ def write_records(df: DataFrame, path: str, template: str, columns: list[str], s
     out = df.select(F.format_string(template, *[F.col(c) for c in columns]).alias("value"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").text(path)
+    out.write.text(path)
 
 
 # -------------------------------------------------------------- structured
@@ -122,9 +145,7 @@ def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
 def write_adjacency(edges: DataFrame, path: str) -> None:
     """Save ``src n1,n2,...`` lines, neighbours ascending."""
     grouped = edges.groupBy("src").agg(F.array_join(F.array_sort(F.collect_set("dst")), ",").alias("n"))
-    grouped.select(F.concat_ws(" ", F.col("src").cast("string"), "n").alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    grouped.select(F.concat_ws(" ", F.col("src").cast("string"), "n").alias("value")).write.text(path)
 
 
 def write_pairs(pairs: DataFrame, path: str) -> DataFrame:
@@ -156,7 +177,7 @@ def write_labeled_points(points: DataFrame, path: str) -> DataFrame:
     """Save points as ``label f1 f2 ...`` lines; return the points with a null in them."""
     fits = F.col("label").isNotNull() & F.coalesce(F.forall("features", lambda x: x.isNotNull()), F.lit(False))
     line = F.concat_ws(" ", F.col("label").cast("string"), F.array_join(F.transform("features", lambda x: x.cast("string")), " "))
-    points.where(fits).select(line.alias("value")).write.mode("overwrite").text(path)
+    points.where(fits).select(line.alias("value")).write.text(path)
     return points.where(~fits)
 
 
@@ -176,7 +197,7 @@ def write_ratings(ratings: DataFrame, path: str) -> None:
         F.coalesce(F.col("rating").cast("string"), F.lit("")),
         F.unix_seconds("rated_at").cast("string"),
     )
-    ratings.select(line.alias("value")).write.mode("overwrite").text(path)
+    ratings.select(line.alias("value")).write.text(path)
 
 
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,9 @@
 """Streaming jobs: running counts and the ratings upsert.
 
 Each job reads its table folder as a file stream, keeps its progress in a
-checkpoint folder and writes every micro-batch into its own
-``batch_id=<n>`` folder with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it.  Passing the
+checkpoint folder and writes every micro-batch into a new folder
+below ``batch_id=<n>``.  A batch replayed after a failure writes the same
+totals for the same number, so readers see no difference.  Passing the
 same ``state_dir`` again resumes where the last run stopped; a new folder
 under the session's checkpoint root is used when none is given.
 
@@ -14,6 +14,7 @@ Each job runs until everything present has been consumed
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,20 @@ from quarry.plans import baskets as _baskets
 from quarry.plans import corpus as _corpus
 from quarry.plans import films as _films
 from quarry.plans import weblogs as _weblogs
-from quarry.session import run_folder, table_path
+from quarry.session import cut_lineage, run_folder, table_path
 from quarry.sources import tables as T
 from quarry.functions import parsing as P
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+# Input of one micro-batch, however many files hold it.
+BATCH_BYTES = 16 << 30
+
+# Parts of the current-ratings table; a batch rewrites those it touches.
+RATING_PARTS = 64
+PART_LOG = "version int, part int, folder string"
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over the table ``<tables_dir>/<name>.parquet``.
 
     The schema is declared from the table itself.  When the table is a
@@ -38,7 +47,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     """
     path = table_path(tables_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if "://" not in path and os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(path)
@@ -46,7 +55,7 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
 
 def _batch_writer(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.parquet(f"{out}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
     return write
 
 
@@ -140,37 +149,56 @@ def stream_ratings_upsert(spark: SparkSession, tables_dir: str, state_dir: str |
     """Merge a stream of rating events into the current-ratings table.
 
     Every batch validates its events against the film catalog, keeps the
-    latest event per (user, film) and merges it with the previous version
-    of the table: the later ``rated_at`` wins, so earlier or repeated
-    events change nothing.  Version ``n`` is written from version ``n-1``
-    and a marker names the newest version; a replayed batch rewrites the
-    same version from the same input.
+    latest event per (user, film) and merges it with the table: the later
+    ``rated_at`` wins, so earlier or repeated events change nothing.  The
+    table is dealt into parts by user, and a batch writes new versions of
+    only the parts that it touches.  A log under ``parts/`` names the folder
+    of each version; a replayed batch starts from the versions before it.
     """
     state = state_dir or run_folder(spark, "stream-ratings")
     films = T.read_table(spark, tables_dir, "films")
-    table = f"{state}/table"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         classified = T.classify_ratings(batch, films)
         fresh = T.latest_per_key(
             classified.where(F.col("reason").isNull()).select("user_id", "film_id", "rating", "rated_at")
         )
-        merged = fresh
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{table}/v={batch_id - 1}")
-            merged = T.latest_per_key(previous.unionByName(fresh))
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version int").write.mode("overwrite").json(f"{state}/latest")
+        fresh = cut_lineage(fresh.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(RATING_PARTS)).cast("int")))
+        touched = [row["part"] for row in fresh.select("part").distinct().collect()]
+        if not touched:
+            return
+        known = _rating_parts(spark, state, batch_id)
+        previous = _read_ratings(spark, [known[part] for part in touched if part in known])
+        merged = T.latest_per_key(previous.unionByName(fresh.drop("part")))
+        folder = f"{state}/table/v={batch_id}/attempt=a{uuid.uuid4().hex}"
+        merged.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(RATING_PARTS)).cast("int")).repartition(
+            "part"
+        ).write.partitionBy("part").parquet(folder)
+        log = [(batch_id, part, f"{folder}/part={part}") for part in touched]
+        spark.createDataFrame(log, PART_LOG).coalesce(1).write.mode("append").json(f"{state}/parts")
 
     events = table_stream(spark, tables_dir, "ratings")
     _run(events.writeStream.foreachBatch(merge), f"{state}/checkpoint")
+    return _read_ratings(spark, list(_rating_parts(spark, state).values()))
+
+
+def _rating_parts(spark: SparkSession, state: str, before: int | None = None) -> dict[int, str]:
+    """The folder of each part's newest version, of those older than batch ``before``."""
     try:
-        version = spark.read.json(f"{state}/latest").first()["version"]
+        log = spark.read.schema(PART_LOG).json(f"{state}/parts")
     except Exception as err:  # no batch has been merged yet
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "user_id bigint, film_id bigint, rating double, rated_at timestamp")
+            return {}
         raise
-    return spark.read.parquet(f"{table}/v={version}").select("user_id", "film_id", "rating", "rated_at")
+    if before is not None:
+        log = log.where(F.col("version") < before)
+    newest = log.groupBy("part").agg(F.max(F.struct("version", "folder"))["folder"].alias("folder"))
+    return {row["part"]: row["folder"] for row in newest.collect()}
+
+
+def _read_ratings(spark: SparkSession, folders: list[str]) -> DataFrame:
+    schema = "user_id bigint, film_id bigint, rating double, rated_at timestamp"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 # ------------------------------------------------------------ reference SQL
