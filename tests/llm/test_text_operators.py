@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import language_model, near_duplicates, toxicity
-from quarry.llm.fingerprints import add_fingerprints, likeness
+from quarry.llm.fingerprints import add_fingerprints, common_in_order, likeness
 from quarry.llm.main_text import extract_main_text, main_text
 from quarry.llm.mixing import mix, route, source_targets
 from quarry.llm.packing import pack
@@ -224,6 +224,27 @@ def test_fingerprints(docs, spark):
     assert 0.3 < likeness(marks.x, marks.y) < 0.7 and likeness(marks.x, marks.z) < 0.1
 
 
+def test_fingerprints_show_a_short_passage_that_long_texts_share(spark):
+    a, b, passage = prose(32, 20_000), prose(33, 20_000), prose(34, 70)
+    at = len(a) // 2
+    texts = spark.createDataFrame([(a + passage, passage + b, a[:at] + "!" + a[at:])], "a string, b string, edited string")
+    marks = add_fingerprints(texts, {"x": "a", "y": "b", "z": "edited"}).first()
+    assert 0 < likeness(marks.x, marks.y) < 0.01
+    assert 0.99 < likeness(marks.x, marks.z) < 1
+
+
+@pytest.mark.parametrize(("n", "m", "values"), [(60, 80, 1000), (60, 80, 9), (300, 5000, 2), (50, 50, 1), (0, 5, 2)])
+def test_common_order_matches_brute_force(n, m, values):
+    rng = np.random.default_rng(n + values)
+    x, y = rng.integers(0, values, n).astype(np.uint32), rng.integers(0, values, m).astype(np.uint32)
+    lengths = [0] * (m + 1)
+    for value in x:
+        before = lengths[:]
+        for j in range(m):
+            lengths[j + 1] = before[j] + 1 if value == y[j] else max(before[j + 1], lengths[j])
+    assert common_in_order(x, y) == lengths[m]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><a href="/">Home</a></header><div class="cookie-notice"><p>We and the others use cookies for all of the
 things that you do on this site, as it is the way of the web and of the world.</p></div><script>var x = "<p>no</p>";</script>
