@@ -3,7 +3,9 @@
 A page is cut into blocks at its block-level tags. The first pass decides blocks
 by where they stand (menus, footers, forms and the like are out) and then by link
 density, length and stop-word density. The second pass gives the short or unclear
-blocks the label of the nearest decided block, preferring their own section.
+blocks the label of the nearest decided block, preferring their own section. On a page with
+an article only the article's blocks count for that. Where no block is decided to be
+text, all unclear ones are.
 """
 
 from __future__ import annotations
@@ -130,11 +132,14 @@ def main_text(html: str) -> str:
             block.good = False
         elif len(words) >= LONG_WORDS and sum(w in _STOP for w in words) >= LEAST_STOP_WORDS * len(words):
             block.good = True
+    if not any(b.good for b in blocks):
+        return "\n".join(b.text for b in blocks if b.good is None)
     decided = [(i, b.section, b.good) for i, b in enumerate(blocks) if b.good is not None]
     by_section: dict[int, list[tuple[int, bool]]] = {}
     for i, section, good in decided:
         by_section.setdefault(section, []).append((i, good))
-    labels = _nearest(blocks, by_section, [(i, good) for i, _, good in decided if good or not blocks[i].outside])
+    telling = [not b.outside and (b.main or not has_article) for b in blocks]
+    labels = _nearest(blocks, by_section, [(i, good) for i, _, good in decided if telling[i]])
     return "\n".join(b.text for b, good in zip(blocks, labels, strict=True) if good)
 
 
