@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 
 from quarry.llm.quality import STOP_WORDS
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|textarea|select|svg|iframe|object|head"
+#: Elements whose content is never text of the page. What else a head holds is in no
+#: need of hiding: any text there ends the head and belongs to the body.
+HIDDEN = {
+    name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
+    for name in "noscript template textarea select svg iframe object title".split()
+}
 #: Elements inside a line; every other tag ends a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -41,7 +45,7 @@ SURROUNDINGS = frozenset(
 )
 
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -70,6 +74,7 @@ def blocks_of(html: str) -> list[TextBlock]:
     parts: list[str] = []
     open_sections: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     linked = in_link = count = at = 0
+    unclosed: set[str] = set()  # hidden elements that no tag closes any more
 
     def end_block() -> None:
         nonlocal linked
@@ -85,11 +90,17 @@ def blocks_of(html: str) -> list[TextBlock]:
             parts.append(text)
             linked += len(text) * in_link
 
-    for tag in TAG.finditer(html):
+    while tag := TAG.search(html, at):
         add(html[at : tag.start()])
         at = tag.end()
         closing, name, attributes = tag[2], (tag[3] or "").lower(), tag[4]
-        if name == "br":
+        if name in HIDDEN:
+            if not closing and not attributes.endswith("/") and name not in unclosed:
+                if end := HIDDEN[name].search(html, at):
+                    at = end.end()
+                else:
+                    unclosed.add(name)
+        elif name == "br":
             add(" ")
         elif name == "a":
             in_link = int(not closing)

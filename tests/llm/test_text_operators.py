@@ -274,6 +274,23 @@ def test_an_article_of_short_blocks_is_kept():
     assert main_text(page).endswith("enough.\nShort.")
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><meta charset=utf-8><style>p{}</style><body>",
+    "<head><title>T</title><link href=x>",
+    "<head><title>T</title></head><svg class='icon' />",
+    "<svg/><svg><text>drawn</text></svg>",
+    "<iframe src=x>",
+    "<select><!-- no end -->",
+])
+def test_hidden_elements_without_an_end_leave_the_page(start):
+    assert main_text(f"{start}<p>One.</p><svg><text>drawn</text></svg><p>Two.</p>") == "One.\nTwo."
+    assert main_text(f"{start}<p>One.</p><script>var x = '<p>no</p>'") == "One."
+
+
+def test_many_unclosed_elements_are_read_in_one_pass():
+    assert main_text("<svg>" * 100_000 + "<p>One.") == "One."
+
+
 def test_shards_have_dense_slots_and_grow_without_moves(docs, no_docs, spark):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("é").alias("text"))
     rows = shard_documents(many, {0: 1.0, 1: 1.0, 2: 2.0}, added={3: 1.0}).collect()
