@@ -3,13 +3,12 @@
 A window is `window` consecutive words. A word goes if a window over it has the
 same words as one in a document with a smaller id.
 
-Most windows are unique, so a count-min prefilter finds the few worth comparing.
-Each window is counted by its anchor: of the word runs half as long inside it,
-the one with the lowest hash. A repeated window has a repeated anchor, and some
-13 neighbouring windows share one anchor, so the sketch gets few entries and can
-only overestimate. Its cells are kept as rows: tasks sketch their own documents
-and Spark merges the sketches cell by cell, so the sketch may be as wide as the
-corpus needs. Windows whose anchor cell says "repeated" are then grouped exactly.
+Most windows are unique, so a prefilter finds the few worth comparing. Each window
+has an anchor: of the word runs half as long inside it, the one with the lowest
+hash. A repeated window has a repeated anchor, and some 13 neighbouring windows
+share one anchor, so there are few anchors to group. Spark groups them by 48 bits
+of their hash; two anchors with the same bits only let a unique window through.
+Windows whose anchor stands in two texts are then grouped exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.words import Block, hash_spans, run_hashes, sliding_maximum, sliding_minimum, text_blocks, word_spans
 
-#: The sketch has 2^(64 - CELL_SHIFT) cells.
+#: Anchors are grouped by 64 - CELL_SHIFT bits of their hash.
 CELL_SHIFT = 16
 NO_ID = 2**63 - 1
 
@@ -51,8 +50,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, carry: Sequence[
     firsts = firsts.select(F.col("first_id").alias("id"), "text_key", F.lit(True).alias("is_first"))
 
     anchors = texts.select("id", "text", "text_key").mapInArrow(lambda batches: _anchors(batches, window), "id long, text_key long, cell long")
-    sketch = anchors.groupBy("cell").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
-    repeated = sketch.where("low < high").select("cell")
+    grouped = anchors.groupBy("cell").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    repeated = grouped.where("low < high").select("cell")
     to_search = (
         anchors.join(repeated, "cell")
         .groupBy("id", "text_key")
@@ -98,7 +97,7 @@ def _cells(anchors: np.ndarray) -> np.ndarray:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The sketch cells of each document's anchors."""
+    """The hashes (cells) of each document's anchors."""
     for batch in batches:
         ids, keys = batch.column(0).to_numpy(), batch.column(2).to_numpy()
         for block in text_blocks(batch.column(1)):
