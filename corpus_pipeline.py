@@ -26,13 +26,20 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the lowest doc_id. Of rows
-    with equal ids one stays; rows without an id all stay."""
-    groups = group_near_duplicates(docs.where("doc_id is not null"))
-    leaders = groups.where("doc_id = group_id").select("doc_id").distinct()
-    kept = docs.join(leaders, "doc_id", "left_semi")
-    kept = kept.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))))
-    return kept.where("_copy = 1").drop("_copy").unionByName(docs.where("doc_id is null"))
+    """Of each group of near duplicates, the document with the lowest doc_id; one
+    without an id only if none has one. Rows with equal ids are compared like others."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = group_near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    leaders = (
+        keyed.select("_key", "doc_id").distinct()
+        .join(groups.select(F.col("doc_id").alias("_key"), "group_id").distinct(), "_key")
+        .groupBy("group_id").agg(first.alias("_key")).select("_key")
+    )
+    kept = keyed.join(leaders, "_key", "left_semi")
+    # Rows equal in id and text have one key.
+    kept = kept.withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    return kept.where("_copy = 1").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,3 +15,11 @@ def test_stages(spark):
         if number < len(corpus_pipeline.STAGES):
             assert result.columns == docs.columns
         assert result.count() > 0
+
+
+def test_near_duplicates_with_equal_or_no_ids(spark):
+    a, b, c, d = (" ".join(f"{name}{j}" for j in range(60)) for name in "abcd")
+    rows = [(1, a), (2, b), (2, a), (2, c), (2, c), (None, b), (None, d), (None, d), (None, d + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [(0, "d0"), (1, "a0"), (2, "b0"), (2, "c0")]
