@@ -8,13 +8,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.chat import format_conversations, formatted_text, learnt_text, read_turns
 from quarry.llm.language_model import score_texts
 from quarry.llm.main_text import extract_main_text
 from quarry.llm.mixing import mix, source_targets
 from quarry.llm.near_duplicates import group_near_duplicates
 from quarry.llm.packing import pack
+from quarry.llm.phrases import find_phrases
 from quarry.llm.quality import judge_quality
 from quarry.llm.repeated_passages import remove_repeated_passages
+from quarry.llm.search import rank_documents
 from quarry.llm.sharding import shard_documents
 from quarry.llm.toxicity import learn_toxicity, score_toxicity
 from quarry.session import cut_lineage, table_path
@@ -114,3 +117,30 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def benchmark_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item: what may have leaked from it,
+    or teach what it asks."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return rank_documents(documents(spark, tables_dir), items, 10)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Conversations as training text, summed up by what can be read back from it."""
+    formatted = format_conversations(turns).select(
+        "conv_id", formatted_text(F.col("segments")).alias("formatted"), learnt_text(F.col("segments")).alias("learnt")
+    )
+    said = formatted.select("*", read_turns(F.col("formatted")).alias("turns"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return said.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    found = find_phrases(documents(spark, tables_dir), best=2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -20,6 +20,9 @@ LONG_WORD = 256
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 _LANE_MASK = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
@@ -63,6 +66,11 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Bl
         row = end
 
 
+def lower_case(block: Block) -> Block:
+    """The block with A to Z in lower case."""
+    return Block(block.first, LOWER[block.data], block.offsets)
+
+
 def word_spans(block: Block, is_space: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, first): byte spans of all words in text order; row i owns
     words first[i]:first[i + 1]."""
