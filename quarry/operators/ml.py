@@ -1,17 +1,19 @@
 """Learning operators: logistic regression, k-means and collaborative filtering.
 
 Training loops keep only model-sized state on the driver (a weight
-vector, a handful of centres).  Every pass sums over the data with NumPy
-inside the tasks; Spark adds the partitions' sums, and the driver gets one
-row.  Finished models are applied with built-in expressions.
+vector, a handful of centres).  The data is packed once into numeric
+blocks, one wave of tasks adds up each pass with NumPy, and the driver gets
+one row per task.  Finished models are applied with built-in expressions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.text import number_rows
@@ -30,43 +32,59 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def _sum_partials(data: DataFrame, partial, names: list[str]) -> dict[str, float]:
-    """Run ``partial`` over every partition and add up the results.
+#: So many bytes of blocks are worth a task of their own.
+TASK_BYTES = 4 << 20
 
-    ``partial(pdf) -> list[float]`` sees one Arrow batch at a time as a
-    pandas frame.  Each partition adds its batches' results to a single row,
-    those rows are added by an aggregate, and the driver gets their sum.
-    Model values travel in the function's closure, so the plan never changes
-    between iterations and nothing is recompiled.
-    """
-    import numpy as np
-    import pandas as pd
 
-    schema = ", ".join(f"{n} double" for n in names)
+def pack_blocks(rows: DataFrame, values: Column) -> tuple[DataFrame, int]:
+    """``values``, an array of doubles of one length, as persisted numeric blocks, and
+    the number of rows.
 
-    def run(batches):
-        total = None
-        for pdf in batches:
-            if len(pdf):
-                part = np.asarray(partial(pdf), dtype=float)
-                total = part if total is None else total + part
-        if total is not None:
-            yield pd.DataFrame([list(total)], columns=names)
+    A block is the bytes of a matrix with one line per row.  A pass over the
+    blocks is one wave of tasks at most, however large the table is, and
+    a single task where it is small.
+    """
+
+    def pack(batches):
+        import pyarrow as pa
 
-    sums = data.mapInPandas(run, schema).agg(*[F.sum(n) for n in names]).first()
-    return {n: float(v or 0) for n, v in zip(names, sums, strict=True)}
+        for batch in batches:
+            if len(batch):
+                data = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([data.tobytes()], pa.binary())], names=["n", "block"])
 
+    blocks = cut_lineage(rows.select(values.cast("array<double>").alias("row")).mapInArrow(pack, "n long, block binary"))
+    n, size = blocks.agg(F.sum("n"), F.sum(F.octet_length("block"))).first()
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES + 1)
+    return blocks.coalesce(tasks).persist(), n or 0
 
-def cache_for_loops(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist a table that every iteration scans; return it with its row count."""
-    df = df.persist()
-    return df, df.count()
 
+def sum_over_blocks(blocks: DataFrame, part: Callable):
+    """The sum of ``part(matrix)``, an array of numbers, over all blocks.
 
-def _matrix(pdf, column: str):
+    Each task adds up its blocks and the driver adds one array per task.
+    Model values travel in the function's closure, so nothing is compiled
+    anew between the passes of a loop.
+    """
     import numpy as np
 
-    return np.array(pdf[column].tolist(), dtype=float)
+    def run(batches):
+        import pyarrow as pa
+
+        total = None
+        for batch in batches:
+            for n, block in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                got = part(np.frombuffer(block.as_buffer()).reshape(n, -1))
+                total = got if total is None else total + got
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([np.ravel(total).tolist()], pa.list_(pa.float64()))], names=["sums"])
+
+    return np.sum([row["sums"] for row in blocks.mapInArrow(run, "sums array<double>").collect()], axis=0)
+
+
+def _labelled_blocks(points: DataFrame, label: str, features: str) -> tuple[DataFrame, int]:
+    """Blocks whose first column is the label, and the number of points."""
+    return pack_blocks(points, F.concat(F.array(F.col(label).cast("double")), F.col(features)))
 
 
 def logistic_gradient_descent(
@@ -77,31 +95,21 @@ def logistic_gradient_descent(
 
     ``w`` starts at zero, no intercept.  Step ``t`` uses ``s = 1/sqrt(t)``:
     ``w <- w * (1 - reg * s) - s * mean((sigmoid(w.x) - y) x)``.  Each step
-    is one pass over the cached points: every partition returns its
-    gradient sum and the sums are added by one aggregate.
+    is one pass over the packed points.
     """
     import numpy as np
 
-    data, n = cache_for_loops(points.select(F.col(label).alias("y"), F.col(features).alias("x")))
+    blocks, n = _labelled_blocks(points, label, features)
     w = np.zeros(n_features)
-    if n == 0:
-        data.unpersist()
-        return list(w)
-    names = [f"g{j}" for j in range(n_features)]
-    for t in range(1, steps + 1):
-        current = w.copy()
-
-        def partial(pdf, current=current):
-            x = _matrix(pdf, "x")
-            err = 1.0 / (1.0 + np.exp(-(x @ current))) - pdf["y"].to_numpy(dtype=float)
-            return list(err @ x)
-
-        g = _sum_partials(data, partial, names)
+    for t in range(1, steps + 1 if n else 1):
+        def gradient(block, w=w):
+            y, x = block[:, 0], block[:, 1:]
+            return (1.0 / (1.0 + np.exp(-(x @ w))) - y) @ x
+
         s = 1.0 / np.sqrt(t)
-        grad = np.array([g[nm] for nm in names]) / n
-        w = w * (1.0 - reg * s) - s * grad
-    data.unpersist()
-    return [float(v) for v in w]
+        w = w * (1.0 - reg * s) - s * sum_over_blocks(blocks, gradient) / n
+    blocks.unpersist()
+    return w.tolist()
 
 
 def logistic_l2(
@@ -110,43 +118,32 @@ def logistic_l2(
 ) -> list[float]:
     """Weights minimising ``mean(log-loss(sigmoid(w.x), y)) + l2 * |w|^2``, no intercept.
 
-    Newton's method: each round is one pass in which every partition
-    returns its gradient and Hessian sums (``d + d*d`` numbers), and the
-    small ``d x d`` system is solved on the driver.  The objective is
-    strictly convex, so the iteration converges quadratically to its
-    unique minimiser.
+    Newton's method: each round is one pass that adds up the gradient and
+    the Hessian (``d + d*d`` numbers), and the small ``d x d`` system is
+    solved on the driver.  The objective is strictly convex, so the
+    iteration converges quadratically to its unique minimiser.
     """
     import numpy as np
 
-    data, n = cache_for_loops(points.select(F.col(label).alias("y"), F.col(features).alias("x")))
+    blocks, n = _labelled_blocks(points, label, features)
     w = np.zeros(n_features)
-    if n == 0:
-        data.unpersist()
-        return list(w)
-    names = [f"g{j}" for j in range(n_features)] + [f"h{i}_{j}" for i in range(n_features) for j in range(n_features)]
-    for _ in range(max_rounds):
-        current = w.copy()
-
-        def partial(pdf, current=current):
-            x = _matrix(pdf, "x")
-            p = 1.0 / (1.0 + np.exp(-(x @ current)))
-            g = (p - pdf["y"].to_numpy(dtype=float)) @ x
-            h = (x * (p * (1.0 - p))[:, None]).T @ x
-            return list(g) + list(h.ravel())
-
-        sums = _sum_partials(data, partial, names)
-        grad = np.array([sums[f"g{j}"] for j in range(n_features)]) / n + 2 * l2 * w
-        hess = np.array([[sums[f"h{i}_{j}"] for j in range(n_features)] for i in range(n_features)]) / n
-        hess += 2 * l2 * np.eye(n_features)
-        step = np.linalg.solve(hess, grad)
+    for _ in range(max_rounds if n else 0):
+        def slopes(block, w=w):
+            y, x = block[:, 0], block[:, 1:]
+            p = 1.0 / (1.0 + np.exp(-(x @ w)))
+            return np.vstack([(p - y) @ x, (x * (p * (1.0 - p))[:, None]).T @ x])
+
+        gradient, *hessian = sum_over_blocks(blocks, slopes).reshape(-1, n_features) / n
+        step = np.linalg.solve(hessian + 2 * l2 * np.eye(n_features), gradient + 2 * l2 * w)
         w = w - step
         if np.max(np.abs(step)) <= tol * max(1.0, np.max(np.abs(w))):
             break
     else:
-        data.unpersist()
-        raise RuntimeError(f"the weights still move after {max_rounds} rounds")
-    data.unpersist()
-    return [float(v) for v in w]
+        if n:
+            blocks.unpersist()
+            raise RuntimeError(f"the weights still move after {max_rounds} rounds")
+    blocks.unpersist()
+    return w.tolist()
 
 
 def score(points: DataFrame, weights: Sequence[float], features: str = "features") -> DataFrame:
@@ -180,43 +177,57 @@ def nearest(features: Column, centres: Sequence[Sequence[float]]) -> Column:
     return F.array_min(cands)["i"]
 
 
-def lloyd_step(points: DataFrame, centres: list[list[float]], features: str = "features") -> list[list[float]]:
+def _summable(points: DataFrame, features: str) -> DataFrame:
+    """Blocks of the points with each value split in two, a coarse and a fine part.
+
+    Coarse parts are multiples of one power of two, large enough that the sum
+    of all of them is exact in doubles, and so are the fine parts.  Sums over
+    any points are then the same in whatever order tasks add them.
+    """
+    n, most = points.agg(F.count("*"), F.max(F.array_max(F.transform(features, F.abs)))).first()
+
+    def unit(largest: float) -> float:
+        return 2.0 ** (math.ceil(math.log2(max(n * largest, 1e-280))) - 52)
+
+    coarse = unit(most or 0.0)
+    fine = unit(coarse)
+
+    def multiple(x: Column, of: float) -> Column:
+        return F.rint(x / F.lit(of)) * F.lit(of)
+
+    parts = [F.transform(features, lambda x: multiple(x, coarse)), F.transform(features, lambda x: multiple(x - multiple(x, coarse), fine))]
+    return pack_blocks(points, F.concat(*parts))[0]
+
+
+def _lloyd_step(blocks: DataFrame, centres: list[list[float]]) -> list[list[float]]:
     """Assign to the nearest centre and move each centre to its members' mean.
 
-    Every partition returns each centre's member count and coordinate sums
-    (``k * (d + 1)`` numbers) and one aggregate adds them up, so a step is
-    one pass without a shuffle of points.  Ties go to the lower centre
+    A step is one pass without a shuffle of points: every task returns each
+    centre's member count and coordinate sums.  Ties go to the lower centre
     index; a centre without members stays where it is.
     """
     import numpy as np
 
-    k, dim = len(centres), len(centres[0])
-    cent = np.array(centres, dtype=float)
-    names = [f"n{c}" for c in range(k)] + [f"s{c}_{j}" for c in range(k) for j in range(dim)]
+    at = np.array(centres, dtype=float)
+    k, dim = at.shape
 
-    def partial(pdf):
-        x = _matrix(pdf, features)
-        dist = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
-        nearest_c = np.argmin(dist, axis=1)
-        counts = np.bincount(nearest_c, minlength=k).astype(float)
-        sums = np.zeros((k, dim))
-        np.add.at(sums, nearest_c, x)
-        return list(counts) + list(sums.ravel())
+    def sums(block):
+        x = block[:, :dim] + block[:, dim:]
+        distance = np.column_stack([((x - centre) ** 2).sum(axis=1) for centre in at])
+        member = np.argmin(distance, axis=1)[:, None] == np.arange(k)
+        return np.column_stack([member.sum(axis=0), member.T.astype(float) @ block])
 
-    got = _sum_partials(points.select(features), partial, names)
-    new = [list(c) for c in centres]
-    for c in range(k):
-        if got[f"n{c}"]:
-            new[c] = [got[f"s{c}_{j}"] / got[f"n{c}"] for j in range(dim)]
-    return new
+    got = sum_over_blocks(blocks, sums).reshape(k, -1)
+    means = (got[:, 1 : dim + 1] + got[:, dim + 1 :]) / np.maximum(got[:, :1], 1)
+    return np.where(got[:, :1] > 0, means, at).tolist()
 
 
 def lloyd(points: DataFrame, centres: list[list[float]], rounds: int, features: str = "features") -> list[list[float]]:
     """``rounds`` assignment-and-update steps from the given centres."""
-    data, _ = cache_for_loops(points.select(features))
+    blocks = _summable(points, features)
     for _ in range(rounds):
-        centres = lloyd_step(data, centres, features)
-    data.unpersist()
+        centres = _lloyd_step(blocks, centres)
+    blocks.unpersist()
     return centres
 
 
@@ -224,19 +235,20 @@ def lloyd_until_stable(points: DataFrame, centres: list[list[float]], max_rounds
     """Lloyd steps until the centres stop moving (a fixed point).
 
     At the fixed point every centre is the mean of its members and every
-    point is assigned to its nearest centre.  An error if ``max_rounds`` steps
-    don't get there.
+    point is assigned to its nearest centre.  The centres depend only on the
+    points and the start, not on how the points are dealt to tasks.  An error if
+    ``max_rounds`` steps don't get there.
     """
-    data, _ = cache_for_loops(points.select(features))
+    blocks = _summable(points, features)
     for _ in range(max_rounds):
-        new = lloyd_step(data, centres, features)
+        new = _lloyd_step(blocks, centres)
         if new == centres:
             break
         centres = new
     else:
-        data.unpersist()
+        blocks.unpersist()
         raise RuntimeError(f"the centres still move after {max_rounds} steps")
-    data.unpersist()
+    blocks.unpersist()
     return centres
 
 
@@ -271,8 +283,10 @@ def cluster_extremes(assignments: DataFrame, key: str = "ticker") -> DataFrame:
 
 # --------------------------------------------------- collaborative filtering
 
-#: Most users and most films that one task scores against each other.
-USERS_AT_ONCE, FILMS_AT_ONCE = 20_000, 50_000
+#: Most users and most films that a task searches at once.
+USERS_AT_ONCE, FILMS_AT_ONCE = 2_000, 50_000
+#: Films scored before a search looks whether it can end.
+FILMS_A_LOOK = 64
 
 
 @dataclass
@@ -336,46 +350,96 @@ def predict_ratings(model: RatingModel, pairs: DataFrame) -> DataFrame:
 def recommend_unseen(model: RatingModel, users: DataFrame, seen: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
     """Top ``n`` films of ``catalog(film_id)`` that each user has not seen: ``(user_id, rank, film_id, score)``.
 
-    Users and films are dealt into blocks.  Each pair of blocks is scored once,
-    seen films left out, and gives the best ``n`` of each user; those of all film
-    blocks are then ranked by score, then film id.  A user gets fewer than ``n``
-    only when fewer films are left.
+    Films are searched from the longest factors to the shortest, a bounded
+    number at a time, and a user drops out as soon as no film left can enter
+    the list.  Lists are those of scoring every film: ordered by score, then
+    film id.  A user gets fewer than ``n`` only when fewer films are left.
     """
+    import numpy as np
+
     rated = seen.groupBy("user_id").agg(F.collect_set("film_id").alias("seen"))
     asked = model.with_factors(users.select("user_id").distinct().join(rated, "user_id", "left"), "user_id")
-    offered = model.with_factors(catalog.select("film_id").distinct(), "film_id")
-    asked, offered = cut_lineage(asked), cut_lineage(offered)
-    user_blocks = asked.count() // USERS_AT_ONCE + asked.sparkSession.sparkContext.defaultParallelism
-    film_blocks = offered.count() // FILMS_AT_ONCE + 1
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    def own(key: str, blocks: int) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-    left = asked.select("*", own("user_id", user_blocks).alias("u"), every(film_blocks).alias("f"))
-    right = offered.select("*", every(user_blocks).alias("u"), own("film_id", film_blocks).alias("f"))
-    mean = model.mean
-
-    def best(people, films):
-        import numpy as np
-        import pandas as pd
-
-        films = films.sort_values("film_id")
-        ids, found = films["film_id"].to_numpy(), []
-        factors = np.array(films["factors"].tolist(), dtype=float)
-        for user, known, own_factors in zip(people["user_id"], people["seen"], people["factors"], strict=True):
-            fresh = np.ones(len(ids), bool) if known is None else ~np.isin(ids, known)
-            scores = factors[fresh] @ np.asarray(own_factors, dtype=float) + mean
-            top = np.argsort(-scores, kind="stable")[:n]
-            found.append(pd.DataFrame({"user_id": user, "film_id": ids[fresh][top], "score": scores[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "film_id": [], "score": []})
-
-    scored = left.groupBy("u", "f").cogroup(right.groupBy("u", "f")).applyInPandas(
-        lambda people, films: best(people, films) if len(films) else best(people[:0], films),
-        "user_id bigint, film_id bigint, score double",
+    none = F.array().cast("array<bigint>"), F.array().cast("array<double>")
+    searched = asked.select("user_id", F.coalesce("seen", none[0]).alias("seen"), "factors", none[0].alias("films"), none[1].alias("scores"))
+    length = F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + x * x))
+    offered = model.with_factors(catalog.select("film_id").distinct(), "film_id").withColumn("length", length)
+    offered = cut_lineage(number_rows(offered, [F.desc("length"), F.asc("film_id")], "place"))
+
+    schema = "user_id bigint, seen array<bigint>, factors array<double>, films array<bigint>, scores array<double>, open boolean"
+    finished = []
+    first, count = offered.agg(F.min("place"), F.count("*")).first()
+    for start in range(first or 0, (first or 0) + count, FILMS_AT_ONCE):
+        part = offered.where(F.col("place").between(start, start + FILMS_AT_ONCE)).orderBy("place").collect()
+        ids, factors = np.array([r["film_id"] for r in part]), np.array([r["factors"] for r in part], dtype=float)
+        # The last row is the first of the next part: the longest film after this one.
+        later = part[FILMS_AT_ONCE]["length"] if len(part) > FILMS_AT_ONCE else None
+
+        def search(batches, ids=ids[:FILMS_AT_ONCE], factors=factors[:FILMS_AT_ONCE], later=later):
+            import pyarrow as pa
+
+            for batch in batches:
+                rows = batch.to_pylist()
+                for at in range(0, len(rows), USERS_AT_ONCE):
+                    some = rows[at : at + USERS_AT_ONCE]
+                    lists, is_open, _ = best_films([[r[c] for r in some] for c in ("factors", "seen", "films", "scores")], ids, factors, n, later)
+                    out = [r | {"films": f, "scores": s, "open": o} for r, (f, s), o in zip(some, lists, is_open, strict=True)]
+                    yield pa.RecordBatch.from_pylist(out, pa.schema([*batch.schema, pa.field("open", pa.bool_())]))
+
+        searched = searched.mapInArrow(search, schema)
+        if later is not None:
+            searched = cut_lineage(searched)
+            finished.append(searched.where("not open"))
+            searched = searched.where("open")
+        searched = searched.drop("open")
+    every = reduce(DataFrame.union, [*(part.drop("open") for part in finished), searched])
+    lists = every.select("user_id", F.posexplode(F.arrays_zip("films", "scores")).alias("place", "film"))
+    return lists.select(
+        "user_id", (F.col("place") + 1).alias("rank"), F.col("film.films").alias("film_id"), (F.col("film.scores") + F.lit(model.mean)).alias("score")
     )
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("film_id"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    return ranked.select("user_id", "rank", "film_id", "score")
+
+
+def best_films(users: Sequence[list], ids, factors, n: int, later: float | None = None) -> tuple[list, list[bool], int]:
+    """``(lists, open, scored)``: each user's best ``n`` films and their scores, whether
+    films with factors of length ``later`` could still enter, and how many scores
+    were computed.
+
+    ``users`` has each user's factors, seen films, and films and scores found before.
+    Films are ordered by the length of their factors, longest first.  A score is
+    at most the product of both lengths, which ends the search for a user.
+    """
+    import numpy as np
+
+    own = np.array(users[0], dtype=float)
+    reach = np.sqrt((own**2).sum(axis=1)) * (1 + 1e-9)
+    lengths = np.append(np.sqrt((factors**2).sum(axis=1)), later or 0.0)
+    by_id = np.argsort(ids)
+    user = np.repeat(np.arange(len(own)), [len(s) for s in users[1]])
+    films = np.array([f for s in users[1] for f in s], dtype=np.int64)
+    at = by_id[np.minimum(np.searchsorted(ids, films, sorter=by_id), len(ids) - 1)]
+    user, at = user[ids[at] == films], at[ids[at] == films]
+
+    top_scores = np.full((len(own), n), -np.inf)
+    top_films = np.full((len(own), n), np.iinfo(np.int64).max)
+    for i, (films, scores) in enumerate(zip(users[2], users[3], strict=True)):
+        top_scores[i, : len(films)], top_films[i, : len(films)] = scores, films
+    active, scored = np.arange(len(own)), 0
+    for start in range(0, len(ids), FILMS_A_LOOK):
+        active = active[reach[active] * lengths[start] >= top_scores[active, -1]]
+        if not len(active):
+            break
+        some = slice(start, start + FILMS_A_LOOK)
+        # Added up factor by factor, equal films get equal scores.
+        scores = sum(own[active, j, None] * factors[None, some, j] for j in range(own.shape[1]))
+        scored += scores.size
+        inside = (at >= start) & (at < start + FILMS_A_LOOK)
+        row = np.full(len(own), -1)
+        row[active] = np.arange(len(active))
+        known = row[user[inside]]
+        scores[known[known >= 0], at[inside][known >= 0] - start] = -np.inf
+        scores = np.column_stack([top_scores[active], scores])
+        films = np.column_stack([top_films[active], np.broadcast_to(ids[some], (len(active), len(ids[some])))])
+        order = np.lexsort((films, -scores), axis=1)[:, :n]
+        top_scores[active], top_films[active] = np.take_along_axis(scores, order, 1), np.take_along_axis(films, order, 1)
+    full = np.isfinite(top_scores)
+    lists = [(f[k].tolist(), s[k].tolist()) for f, s, k in zip(top_films, top_scores, full, strict=True)]
+    return lists, (reach * lengths[-1] >= top_scores[:, -1]).tolist(), scored

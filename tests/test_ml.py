@@ -63,6 +63,20 @@ def test_lloyd_fixed_point_law(spark):
         assert all(own <= np.sum((p - m) ** 2) * (1 + 1e-9) for m in means.values())
 
 
+def test_centres_do_not_depend_on_how_points_are_dealt(spark):
+    rnd = random.Random(3)
+    rows = [(i, [rnd.gauss(0, 1) * 10 ** rnd.randint(-3, 5), rnd.random() / 3]) for i in range(3000)]
+    df = spark.createDataFrame(rows, "place int, features array<double>")
+    start = [rows[i][1] for i in range(7)]
+    found = [M.lloyd_until_stable(df.repartition(n).sortWithinPartitions(F.rand(n)), start) for n in (1, 3, 8)]
+    assert found[0] == found[1] == found[2]
+    x = np.array([r[1] for r in rows])
+    nearest = np.argmin(((x[:, None] - np.array(found[0])) ** 2).sum(axis=2), axis=1)
+    for c in set(nearest.tolist()):
+        exact = [math.fsum(x[nearest == c, j]) / (nearest == c).sum() for j in range(2)]
+        assert found[0][c] == pytest.approx(exact, rel=1e-14)
+
+
 def test_nearest_ties_go_to_lower_index(spark):
     df = spark.createDataFrame([([0.0, 0.0],)], "features array<double>")
     assert df.select(M.nearest(F.col("features"), [[1.0, 0.0], [-1.0, 0.0]]).alias("c")).first()["c"] == 0
@@ -99,6 +113,37 @@ def test_recommendations_are_complete(spark, rated):
         assert scores == sorted(scores, reverse=True)
 
 
+@pytest.mark.parametrize("at_once", [50_000, 150])
+def test_pruned_search_gives_the_lists_of_full_scoring(spark, monkeypatch, at_once):
+    rng = np.random.default_rng(2)
+    factors = rng.normal(size=(400, 5)) * rng.zipf(1.7, 400).clip(max=50)[:, None]
+    factors[300:320] = factors[299]  # equal films are ranked by id
+    people = rng.normal(size=(60, 5))
+    monkeypatch.setattr(M, "FILMS_AT_ONCE", at_once)
+    tables = [
+        spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], f"{key} bigint, factors array<double>")
+        for key, rows in (("user_id", people), ("film_id", factors))
+    ]
+    seen = [(u, int(f)) for u in range(59) for f in rng.choice(400, u * 6, replace=False)]
+    model = M.RatingModel(3.0, *tables, [0.0] * 5, [0.0] * 5)
+    found = M.recommend_unseen(model, tables[0], spark.createDataFrame(seen, "user_id bigint, film_id bigint"), tables[1], 50)
+    scores = sum(people[:, None, j] * factors[None, :, j] for j in range(5))
+    expected = []
+    for u in range(60):
+        own = sorted((-scores[u, f], f) for f in set(range(400)) - {f for user, f in seen if user == u})
+        expected += [(u, r, f, 3.0 - s) for r, (s, f) in enumerate(own[:50], 1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_pruned_search_leaves_most_films_unscored():
+    rng = np.random.default_rng(4)
+    factors = rng.normal(size=(20_000, 5)) * rng.zipf(1.7, 20_000).clip(max=1000)[:, None]
+    factors = factors[np.argsort(-(factors**2).sum(axis=1))]
+    people = [rng.normal(size=(100, 5)).tolist(), [[]] * 100, [[]] * 100, [[]] * 100]
+    _, is_open, scored = M.best_films(people, np.arange(20_000), factors, 10)
+    assert scored < 100 * 20_000 / 20 and not any(is_open)
+
+
 def test_predictions_cover_unknown_users_and_films(spark, rated):
     ratings, big = rated
     model = M.fit_als(ratings, rank=2)
