@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -111,26 +111,37 @@ def triangle_count(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return triangles(edges, block).agg(F.count("*").cast("bigint").alias("triangles"))
 
 
-#: Neighbour pairs that a triangle estimate checks.
-SAMPLED_PAIRS = 200_000
+#: Neighbour pairs that a triangle estimate checks at first, and how many of them have
+#: to be tied: the standard error is then about 1.6 percent at most.
+SAMPLED_PAIRS, TIED_PAIRS = 200_000, 4_000
 
 
-def estimate_triangles(edges: DataFrame, samples: int = SAMPLED_PAIRS) -> DataFrame:
-    """One row ``(triangles)``: an estimate from about ``samples`` neighbour pairs.
+def estimate_triangles(edges: DataFrame, samples: int = SAMPLED_PAIRS, tied: int = TIED_PAIRS) -> DataFrame:
+    """One row ``(triangles)``: an estimate from a sample of neighbour pairs.
 
     In the degree-oriented graph every triangle is one pair of out-neighbours
     that are tied.  Each vertex has its pairs numbered and cut into equal
     stretches, in proportion to its share of all pairs; one pair of each
-    stretch is checked and stands for the whole.  If a share ``p`` of the
-    pairs is tied, the standard error is below ``sqrt((1 - p) / (p * samples))``.
-    With no more pairs than samples every pair is checked, and the count is exact.
+    stretch is checked and stands for the whole.  With fewer than ``tied``
+    tied pairs the sample says too little, and a larger one is drawn.  Once it
+    would hold all pairs, every pair is checked and the count is exact.
     """
     e = cut_lineage(canonical_edges(edges))
     near = oriented_edges(e).groupBy("center").agg(F.array_sort(F.collect_list("nbr")).alias("near"))
     d = F.size("near").cast("bigint")
     near = cut_lineage(near.where(d > 1).withColumn("pairs", F.expr("size(near) * (size(near) - 1L) div 2")))
     total = near.agg(F.sum("pairs")).first()[0] or 0
-    share = min(1.0, samples / total) if total else 1.0
+    while True:
+        share = min(1.0, samples / total) if total else 1.0
+        found, estimate = _tied_pairs(near, e, share).agg(F.count("*"), F.sum("weight")).first()
+        if share == 1.0 or found >= tied:
+            return e.sparkSession.createDataFrame([(round(estimate or 0),)], "triangles bigint")
+        # As many as the tied pairs so far call for, and some more.
+        samples *= min(100, max(2, 1.2 * tied / max(found, 1)))
+
+
+def _tied_pairs(near: DataFrame, edges: DataFrame, share: float) -> DataFrame:
+    """The tied ones of a share of all pairs of neighbours, with how many pairs each stands for."""
     checked = near.withColumn("n", F.ceil(F.col("pairs") * F.lit(share)))
     checked = checked.select("*", (F.col("pairs") / F.col("n")).alias("weight"), F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i"))
     inside = F.pmod(F.xxhash64("center", "i"), F.lit(1 << 20)) / F.lit(1 << 20)
@@ -139,9 +150,7 @@ def estimate_triangles(edges: DataFrame, samples: int = SAMPLED_PAIRS) -> DataFr
     checked = checked.withColumn("high", F.floor((1 + F.sqrt(1 + 8 * F.col("number"))) / 2))
     low = F.col("number") - F.expr("high * (high - 1) div 2")
     pairs = checked.select(F.get("near", low.cast("int")).alias("a"), F.get("near", F.col("high").cast("int")).alias("b"), "weight")
-    return pairs.join(e, ["a", "b"], "left_semi").agg(
-        F.round(F.coalesce(F.sum("weight"), F.lit(0.0))).cast("bigint").alias("triangles")
-    )
+    return pairs.join(edges, ["a", "b"], "left_semi")
 
 
 def triangles_per_vertex(tris: DataFrame) -> DataFrame:
@@ -178,6 +187,15 @@ def weighted_links(links: DataFrame) -> DataFrame:
     return links.join(out, "src").select("src", "dst", "out_degree")
 
 
+def persisted_links(links: DataFrame) -> DataFrame:
+    """:func:`weighted_links` for a loop: kept dealt by source, as its join needs them."""
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = weighted_links(links.repartition(partitions, "src")).persist()
+    # Plans know how a kept table is dealt only once it is there.
+    kept.count()
+    return kept
+
+
 def contributions(weighted: DataFrame, ranks: DataFrame) -> DataFrame:
     """``(id, received)``: rank spread evenly over out-links, summed by target."""
     sent = weighted.join(ranks, weighted["src"] == ranks["id"]).select(
@@ -211,7 +229,7 @@ def pagerank(
     rounds: int,
     damping: float = 0.85,
     keep_all_vertices: bool = False,
-    on_round: Callable[[int, DataFrame], None] | None = None,
+    on_round: Callable[[int, tuple, tuple], None] | None = None,
     checkpoint_every: int = 1,
 ) -> DataFrame:
     """Unnormalised PageRank for a fixed number of rounds.
@@ -219,12 +237,14 @@ def pagerank(
     The default is the lossy rule: only pages with out-links start (at 1.0)
     and a page receiving nothing in a round loses its rank.  With
     ``keep_all_vertices`` every page starts at 1.0 and keeps at least
-    ``1 - damping``.  The weighted link table is persisted once; the rank
-    vector is checkpointed every ``checkpoint_every`` rounds so the plan
-    does not grow with the number of rounds.  ``on_round(i, ranks)`` sees
-    the checkpointed ranks after round ``i``.
+    ``1 - damping``.  The link table is dealt by source and persisted once, so
+    a round shuffles ranks and contributions only; the rank vector is
+    checkpointed every ``checkpoint_every`` rounds so the plan does not grow
+    with the number of rounds.  ``on_round(i, lowest, highest)`` gets the
+    extremes after round ``i`` as :func:`extremes` gives them, gathered
+    while the ranks are written; it isn't called when no page has a rank.
     """
-    weighted = weighted_links(links).persist()
+    weighted = persisted_links(links)
     if keep_all_vertices:
         vertices = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
         vertices = vertices.persist()
@@ -234,10 +254,13 @@ def pagerank(
         ranks = links.select(F.col("src").alias("id")).distinct().select("id", F.lit(1.0).alias("rank"))
     for i in range(1, rounds + 1):
         ranks = pagerank_step(weighted, ranks, damping, vertices)
-        if on_round is not None or i % checkpoint_every == 0 or i == rounds:
-            ranks = _cut(ranks)
         if on_round is not None:
-            on_round(i, ranks)
+            seen = Observation()
+            ranks = _cut(ranks.observe(seen, *_extreme_keys()))
+            if seen.get.get("lo") is not None:
+                on_round(i, *_ends(seen.get))
+        elif i % checkpoint_every == 0 or i == rounds:
+            ranks = _cut(ranks)
     weighted.unpersist()
     if vertices is not None:
         vertices.unpersist()
@@ -256,7 +279,7 @@ def pagerank_fixed_point(
     graphs rounding keeps the measured change above that; there the number of
     rounds that is always enough for the number of pages ends the iteration.
     """
-    weighted = weighted_links(links).persist()
+    weighted = persisted_links(links)
     vertices = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct().persist()
     ranks = _cut(vertices.select("id", F.lit(1.0).alias("rank")))
     # All ranks start at 1 and sum to at most one a page: the first error is at most 2 a page.
@@ -286,11 +309,17 @@ def extremes(ranks: DataFrame, digits: int = 6) -> tuple[tuple[str, float] | Non
     A tie goes to the smallest id for the lowest page and to the largest id
     for the highest page.  Returns two small driver-side tuples.
     """
+    row = ranks.agg(*_extreme_keys(digits)).first()
+    return (None, None) if row["lo"] is None else _ends(row)
+
+
+def _extreme_keys(digits: int = 6) -> list[Column]:
     key = F.struct(F.round("rank", digits).alias("r"), F.col("id").alias("id"), F.col("rank").alias("rank"))
-    row = ranks.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None, None
-    return (row["lo"]["id"], row["lo"]["rank"]), (row["hi"]["id"], row["hi"]["rank"])
+    return [F.min(key).alias("lo"), F.max(key).alias("hi")]
+
+
+def _ends(found: Row | dict) -> tuple[tuple, tuple]:
+    return tuple((found[end]["id"], found[end]["rank"]) for end in ("lo", "hi"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

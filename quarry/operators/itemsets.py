@@ -11,13 +11,15 @@ Thresholds are inclusive and compared in exact integer arithmetic.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import neighbour_pairs
+from quarry.operators.prefix_tree import count_sets, distinct_sets, holding, sets_held
 from quarry.session import cut_lineage
 
 
@@ -38,17 +40,6 @@ def basket_pairs(baskets: DataFrame, items: str = "items", keep: Sequence[str] =
     )
 
 
-def basket_triples(baskets: DataFrame, items: str = "items", keep: Sequence[str] = ("basket_id",)) -> DataFrame:
-    """Every 3-combination ``a < b < c`` of each basket."""
-    pairs = basket_pairs(baskets, items, keep=(*keep, items))
-    return pairs.select(
-        *keep,
-        "a",
-        "b",
-        F.explode(F.filter(F.col(items), lambda x: x > F.col("b"))).alias("c"),
-    )
-
-
 def item_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
     """``(item, count)``: the number of baskets holding each item."""
     return baskets.select(F.explode(items).alias("item")).groupBy("item").count()
@@ -151,10 +142,11 @@ def son_candidates(baskets: DataFrame, chunk: str, min_count: int) -> DataFrame:
 def candidate_containment(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(basket_id, a, b)`` for each basket holding a candidate pair.
 
-    The basket's pairs are equi-joined to the candidates on ``(a, b)``,
-    which is the containment test without a nested loop.
+    Baskets are walked down a tree of the candidates where they are read,
+    so a pair that most baskets hold is no hot join key.
     """
-    return basket_pairs(baskets).join(candidates.select("a", "b"), ["a", "b"]).select("basket_id", "a", "b")
+    held = sets_held(baskets, candidates.select(F.array("a", "b").alias("items")))
+    return held.select("basket_id", F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
 
 
 def son_frequent_pairs(baskets: DataFrame, chunk: str, min_count: int = 12) -> tuple[DataFrame, DataFrame]:
@@ -188,33 +180,24 @@ def pairs_frequent_in_all_chunks(
 
 
 def next_candidates(pairs: DataFrame) -> DataFrame:
-    """Triples ``a < b < c`` merging frequent pairs ``(a, b)`` and ``(a, c)``.
+    """Triples ``a < b < c`` merging frequent pairs ``(a, b)`` and ``(a, c)``; no subset pruning.
 
-    A self-join on the shared first item; no subset pruning.
+    An item that starts very many pairs is split over several join keys.
     """
-    left = pairs.select("a", F.col("b"))
-    right = pairs.select("a", F.col("b").alias("c"))
-    return left.join(right, "a").where(F.col("b") < F.col("c")).select("a", "b", "c").distinct()
+    found = neighbour_pairs(pairs.select(F.col("a").alias("center"), F.col("b").alias("nbr")).distinct())
+    return found.select(F.col("center").alias("a"), F.col("a").alias("b"), F.col("b").alias("c"))
 
 
 def frequent_triples(baskets: DataFrame, pairs: DataFrame, min_count: int = 12) -> DataFrame:
     """``(a, b, c, count)`` for triples in at least ``min_count`` baskets.
 
-    Baskets are first cut down to the items of frequent pairs, their
-    frequent pairs are listed, and triples come from joining a basket's
-    frequent pairs on the shared first item, keeping those whose third
-    pair is also frequent.  Every pair of a frequent triple is frequent, so
-    nothing is lost, and no basket's full triple set is ever generated.
+    Candidates are the triples whose three pairs are all frequent; they are
+    looked for inside each basket, whose pairs are never listed.
     """
-    hot_items = pairs.select(F.col("a").alias("item")).union(pairs.select(F.col("b").alias("item"))).distinct()
-    pruned = restrict_items(baskets, hot_items)
-    basket_freq = basket_pairs(pruned).join(pairs.select("a", "b"), ["a", "b"], "left_semi")
-    ab = basket_freq.select("basket_id", "a", "b")
-    ac = basket_freq.select("basket_id", "a", F.col("b").alias("c"))
-    triples = ab.join(ac, ["basket_id", "a"]).where(F.col("b") < F.col("c"))
-    bc = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    closed = triples.join(bc, ["b", "c"], "left_semi")
-    return closed.groupBy("a", "b", "c").count().where(F.col("count") >= min_count)
+    closing = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    candidates = next_candidates(pairs).join(closing, ["b", "c"], "left_semi")
+    counted = count_sets(baskets, candidates.select(F.array("a", "b", "c").alias("items"))).where(F.col("count") >= min_count)
+    return counted.select(*(F.col("items")[i].alias(c) for i, c in enumerate("abc")), "count")
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, num_partitions: int | None = None) -> DataFrame:
@@ -286,22 +269,9 @@ def union_candidates(*itemsets: DataFrame) -> DataFrame:
 def containment_join(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``(basket_id, items)`` for every basket containing a candidate itemset.
 
-    Each candidate looks only into the baskets that hold its rarest item,
-    and is then tested as a whole.  Popular items are therefore join keys
-    only for candidates made of nothing but popular items.  Candidates of
-    any size work; an empty one is in no basket.
+    Candidates of any size work; an empty one is in no basket.
     """
-    cands = candidates.select(F.array_sort(F.array_distinct("items")).alias("candidate")).distinct()
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "item")
-    rarest = (
-        cands.select("candidate", F.explode("candidate").alias("item"))
-        .join(item_counts(baskets), "item", "left")
-        .groupBy("candidate")
-        .agg(F.min_by("item", rarity).alias("item"))
-    )
-    held = baskets.select("basket_id", F.col("items").alias("held"), F.explode("items").alias("item"))
-    inside = F.size(F.array_except("candidate", "held")) == 0
-    return held.join(rarest, "item").where(inside).select("basket_id", F.col("candidate").alias("items"))
+    return sets_held(baskets, distinct_sets(candidates))
 
 
 def itemset_support(
@@ -316,7 +286,7 @@ def itemset_support(
     if (min_count is None) == (min_support is None):
         raise ValueError("give exactly one of min_count and min_support")
     total = baskets.count()
-    counted = containment_join(baskets, candidates).groupBy("items").agg(F.count("*").alias("count"))
+    counted = count_sets(baskets, distinct_sets(candidates))
     support = F.col("count") / F.lit(total) if total else F.lit(None).cast("double")
     if min_count is not None:
         frequent = F.col("count") >= F.lit(min_count)
@@ -337,72 +307,30 @@ def next_candidates_k(itemsets: DataFrame, k: int) -> DataFrame:
     """
     if k < 3:
         raise ValueError("candidates of size 2 come from basket pairs, not from a prefix join")
-    sets = itemsets.select(F.array_sort("items").alias("items"))
-    left = sets.select(F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", k - 1).alias("x"))
-    right = sets.select(F.slice("items", 1, k - 2).alias("prefix"), F.element_at("items", k - 1).alias("y"))
-    merged = left.join(right, "prefix").where(F.col("x") < F.col("y"))
-    return merged.select(F.concat("prefix", F.array("x", "y")).alias("items")).distinct()
+    sets = itemsets.select(F.array_sort("items").alias("items")).distinct()
+    found = neighbour_pairs(sets.select(F.slice("items", 1, k - 2).alias("center"), F.element_at("items", k - 1).alias("nbr")))
+    return found.select(F.concat("center", F.array("a", "b")).alias("items"))
 
 
 def _prune_candidates(current: DataFrame, size: int) -> DataFrame:
     """Candidate ``size``-sets from the prefix join, kept only when every
     ``(size-1)``-subset is in ``current`` (the A-Priori subset test)."""
-    cands = next_candidates_k(current, size)
-    subsets = cands.select("items", F.posexplode("items").alias("drop", "_x")).select(
-        "items", F.filter("items", lambda v, i: i != F.col("drop")).alias("sub")
-    )
-    known = current.select(F.col("items").alias("sub"))
-    ok = subsets.join(known, "sub", "left_semi").groupBy("items").agg(F.count("*").alias("n"))
-    return ok.where(F.col("n") == size).select("items")
+    return holding(next_candidates_k(current, size), current, size)
 
 
 def apriori_levels(baskets: DataFrame, min_count: int, max_size: int | None = None) -> DataFrame:
     """Level-wise A-Priori: ``(items, size, count)`` of every frequent itemset.
 
-    Levels 1 and 2 are :func:`apriori`.  From level 3 on, each basket keeps
-    the frequent sets of the previous level it contains; two of them that
-    share all but their last item are joined on ``(basket_id, prefix)`` to
-    form the basket's larger sets, which are semi-joined to the pruned
-    candidates and counted.  The work per level is bounded by what each
-    basket contains, never by candidates times baskets.  Every level is
-    checkpointed.  Stops at ``max_size`` or when a level is empty.
+    Levels 1 and 2 are :func:`apriori`.  From level 3 on, the frequent sets
+    of one level are merged into candidates for the next, which are counted
+    inside the baskets.  Every level is checkpointed.  Stops at ``max_size``
+    or when a level is empty.
     """
-    first = cut_lineage(apriori(baskets, min_count))
-    levels = [first]
-    singles = first.where(F.col("size") == 1).select(F.col("items")[0].alias("item"))
-    pairs = first.where(F.col("size") == 2).select(F.col("items")[0].alias("a"), F.col("items")[1].alias("b"))
-    pruned = restrict_items(baskets, singles)
-    contained = cut_lineage(
-        basket_pairs(pruned).join(pairs, ["a", "b"], "left_semi").select("basket_id", F.array("a", "b").alias("items"))
-    )
-    current = first.where(F.col("size") == 2).select("items")
-    size = 2
-    while (max_size is None or size < max_size) and contained.limit(1).count() > 0:
+    levels = [cut_lineage(apriori(baskets, min_count))]
+    current, size = levels[0].where(F.col("size") == 2).select("items"), 2
+    while (max_size is None or size < max_size) and not current.isEmpty():
         size += 1
-        cands = cut_lineage(_prune_candidates(current, size))
-        if cands.limit(1).count() == 0:
-            break
-        prefix = F.slice("items", 1, size - 2)
-        left = contained.select("basket_id", prefix.alias("prefix"), F.element_at("items", size - 1).alias("x"))
-        right = contained.select("basket_id", prefix.alias("prefix"), F.element_at("items", size - 1).alias("y"))
-        grown = (
-            left.join(right, ["basket_id", "prefix"])
-            .where(F.col("x") < F.col("y"))
-            .select("basket_id", F.concat("prefix", F.array("x", "y")).alias("items"))
-            .join(cands, "items", "left_semi")
-        )
-        grown = cut_lineage(grown)
-        level = cut_lineage(
-            grown.groupBy("items").agg(F.count("*").alias("count"))
-            .where(F.col("count") >= min_count)
-            .select("items", F.lit(size).alias("size"), "count")
-        )
-        if level.limit(1).count() == 0:
-            break
-        levels.append(level)
-        current = level.select("items")
-        contained = cut_lineage(grown.join(current, "items", "left_semi"))
-    out = levels[0]
-    for more in levels[1:]:
-        out = out.unionByName(more)
-    return out
+        counted = count_sets(baskets, _prune_candidates(current, size)).where(F.col("count") >= min_count)
+        levels.append(cut_lineage(counted.select("items", F.lit(size).alias("size"), "count")))
+        current = levels[-1].select("items")
+    return reduce(DataFrame.unionByName, levels)

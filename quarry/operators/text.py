@@ -106,6 +106,30 @@ def key_terms(lines: DataFrame, k: int = 10, doc: str = "doc", line: str = "line
     return ranked.select(doc, "rank", "word", "count", "score")
 
 
+#: Words are dealt to so many sketches, each of which keeps so many counters.
+SKETCHES, SKETCH_COUNTERS = 64, 1 << 15
+
+
+def heavy_words(words: DataFrame, share: float) -> DataFrame:
+    """``(word, count)`` of the words that make up at least ``share`` of ``words(word)``, nearly.
+
+    Counts come from heavy-hitter sketches, which tasks fill with what they
+    read and Spark merges, so memory does not grow with the vocabulary.  A
+    count may be too high, by a ten-thousandth of its sketch's words at most,
+    but never too low.
+    """
+    most = F.call_function("approx_top_k", "word", F.lit(int(2 / share) + 1), F.lit(SKETCH_COUNTERS))
+    sketches = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SKETCHES)).alias("sketch")).agg(
+        most.alias("heavy"), F.count("*").alias("words")
+    )
+    # The total first: a sum over the rows that explode makes would count words many times.
+    totals = sketches.withColumn("total", F.sum("words").over(Window.partitionBy()))
+    found = totals.select("total", F.explode("heavy").alias("heavy"))
+    return found.where(F.col("heavy.count") >= F.col("total") * F.lit(share)).select(
+        F.col("heavy.item").alias("word"), F.col("heavy.count").alias("count")
+    )
+
+
 def sort_by_key(df: DataFrame, keys: Sequence[str], ascending: bool | Sequence[bool] = True) -> DataFrame:
     """Total order on a composite key (a range-partitioned sort)."""
     return df.orderBy(*keys, ascending=ascending)

@@ -22,7 +22,7 @@ SHARED_LEFT, SHARED_RIGHT = "handbook", "forum"
 # Keywords of the drill-down job: a line must contain all of them.
 DRILL_KEYWORDS = ("Spark", "data")
 # Share of all word occurrences above which a word is a heavy hitter.
-HEAVY_SHARE_NUM, HEAVY_SHARE_DEN = 1, 1000
+HEAVY_SHARE = 0.001
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,13 +164,9 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words above 0.1% of all word occurrences, with their counts.
 
-    Counts are combined per partition before the shuffle, so each task
-    sends at most one row per word it saw; the threshold is then applied
-    against the total, which is itself the sum of those counts.
+    Counts come from heavy-hitter sketches of one size, whatever the vocabulary.
     """
-    counts = cut_lineage(word_count_lower(spark, tables_dir))
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("count") * HEAVY_SHARE_DEN >= F.lit(total) * HEAVY_SHARE_NUM)
+    return TX.heavy_words(TX.words(_lines(spark, tables_dir), "lower"), HEAVY_SHARE)
 
 
 # ------------------------------------------------------------ reference SQL

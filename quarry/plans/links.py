@@ -60,11 +60,9 @@ def _ranked(spark: SparkSession, tables_dir: str, rounds: int, out_dir: str | No
     """PageRank by the lossy or the keep-all rule; with ``report`` the extremes of every round are kept."""
     seen: list[tuple[int, str, str, float]] = []
 
-    def keep(i: int, ranks: DataFrame) -> None:
-        lo, hi = G.extremes(ranks)
-        if lo is not None:
-            seen.append((i, "lowest", lo[0], lo[1]))
-            seen.append((i, "highest", hi[0], hi[1]))
+    def keep(i: int, lowest: tuple, highest: tuple) -> None:
+        seen.append((i, "lowest", *lowest))
+        seen.append((i, "highest", *highest))
 
     ranks = G.pagerank(
         _links(spark, tables_dir), rounds, DAMPING, keep_all, on_round=keep if report else None, checkpoint_every=5

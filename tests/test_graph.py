@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
 
@@ -56,16 +57,33 @@ def test_lossy_pagerank_rounds(spark):
     links = spark.createDataFrame(LINKS, "src string, dst string")
     seen = {}
 
-    def keep(i, ranks):
-        seen[i] = {r.id: r.rank for r in ranks.collect()}
-        seen[(i, "x")] = G.extremes(ranks)
+    def keep(i, lowest, highest):
+        seen[i] = lowest, highest
 
     G.pagerank(links, 3, on_round=keep)
     for i, expect in ROUNDS.items():
-        assert seen[i] == pytest.approx(expect)
-        assert set(seen[i]) == set(expect)
-    lo, hi = seen[(3, "x")]
+        ranks = G.pagerank(links, i)
+        found = {r.id: r.rank for r in ranks.collect()}
+        assert found == pytest.approx(expect) and set(found) == set(expect)
+        assert seen[i] == G.extremes(ranks)
+    lo, hi = seen[3]
     assert lo[0] == "c" and hi[0] == "d"
+    seen.clear()
+    G.pagerank(links.limit(0), 2, on_round=keep)
+    assert not seen
+
+
+def test_links_are_not_shuffled_each_round(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    links = spark.createDataFrame(LINKS, "src string, dst string")
+    weighted = G.persisted_links(links)
+    ranks = links.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")).distinct()
+    plan = G.pagerank_step(weighted, ranks, 0.85, None)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    weighted.unpersist()
+    lines = plan[: plan.index("InMemoryRelation")].splitlines()
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
+    assert not any("Exchange" in line for line in lines[join:])
 
 
 def test_keep_all_and_fixed_point(spark):
@@ -107,5 +125,7 @@ def test_triangle_estimate(spark):
     exact = sum((a, b) in ties and (a, c) in ties and (b, c) in ties for a, b, c in itertools.combinations(range(60), 3))
     edges = spark.createDataFrame(sorted(ties), "a bigint, b bigint")
     assert G.estimate_triangles(edges).first()[0] == exact
-    assert G.estimate_triangles(edges, 8000).first()[0] == pytest.approx(exact, rel=0.05)
+    assert G.estimate_triangles(edges, 8000, tied=100).first()[0] == pytest.approx(exact, rel=0.05)
+    # Too few pairs to tell: the sample grows until it says enough.
+    assert G.estimate_triangles(edges, 50).first()[0] == pytest.approx(exact, rel=0.05)
     assert G.estimate_triangles(edges.limit(0)).first()[0] == 0

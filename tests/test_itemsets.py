@@ -4,10 +4,13 @@ import itertools
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import itemsets as I
+from quarry.operators import prefix_tree
+from quarry.operators.graph import neighbour_pairs
 
 # Thirty baskets in which items 1, 2 and 3 are popular.
 _draw = random.Random(7)
@@ -143,6 +146,44 @@ def test_levelwise_agrees_with_fp_growth_on_tables(spark, tables_small):
     assert a == b
 
 
+@pytest.mark.parametrize("at_once, steps", [(500_000, 1 << 21), (7, 5)])
+def test_sets_are_found_inside_baskets(spark, monkeypatch, at_once, steps):
+    monkeypatch.setattr(prefix_tree, "SETS_AT_ONCE", at_once)
+    monkeypatch.setattr(prefix_tree, "STEPS_AT_ONCE", steps)
+    rnd = random.Random(6)
+    held = [sorted(rnd.sample(range(20), rnd.randint(0, 12))) for _ in range(80)] + [None, list(range(20))]
+    wanted = [rnd.sample(range(22), rnd.randint(0, 5)) for _ in range(60)] + [[3, 3, 1], [1, 3], [40]]
+    baskets = spark.createDataFrame([(f"b{i}", b) for i, b in enumerate(held)], "basket_id string, items array<long>")
+    sets = spark.createDataFrame([(w,) for w in wanted], "items array<long>")
+    sets = prefix_tree.distinct_sets(sets)
+    expected = {(f"b{i}", tuple(sorted(set(w)))) for i, b in enumerate(held) for w in wanted if b and w and set(w) <= set(b)}
+    found = [(r.basket_id, tuple(r["items"])) for r in prefix_tree.sets_held(baskets.repartition(3), sets).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    counts = {tuple(r["items"]): r["count"] for r in prefix_tree.count_sets(baskets.repartition(3), sets).collect()}
+    assert counts == Counter(w for _, w in expected)
+    assert prefix_tree.count_sets(baskets, sets.limit(0)).count() == prefix_tree.sets_held(baskets.limit(0), sets).count() == 0
+
+
+def test_tree_walked_in_small_steps_finds_the_same():
+    rnd = random.Random(9)
+    sets = pa.array(sorted({tuple(sorted(rnd.sample(range(15), rnd.randint(1, 5)))) for _ in range(200)}), pa.list_(pa.int64()))
+    baskets = pa.array([sorted(rnd.sample(range(18), rnd.randint(0, 15))) for _ in range(50)], pa.list_(pa.int64()))
+    tree, found = prefix_tree.PrefixTree(sets), []
+    for steps in (1, 10, 10**6):
+        prefix_tree.STEPS_AT_ONCE, before = steps, prefix_tree.STEPS_AT_ONCE
+        found.append(sorted((b, s) for basket, held in tree.walk(baskets) for b, s in zip(basket.tolist(), held.tolist(), strict=True)))
+        prefix_tree.STEPS_AT_ONCE = before
+    assert found[0] == found[1] == found[2]
+    assert found[0] == [(b, s) for b in range(50) for s in range(len(sets)) if set(sets[s].as_py()) <= set(baskets[b].as_py())]
+
+
+def test_popular_first_item_is_split_over_join_keys(spark):
+    pairs = [(1, b) for b in range(2, 60)] + [(2, 3), (2, 9)]
+    df = spark.createDataFrame(pairs, "center long, nbr long")
+    whole, split = (sorted(map(tuple, neighbour_pairs(df, block).collect())) for block in (4096, 8))
+    assert whole == split == sorted((a, b, c) for (a, b), (x, c) in itertools.product(pairs, pairs) if a == x and b < c)
+
+
 def test_fractional_threshold_is_exact(spark):
     baskets = spark.createDataFrame([(i, [1, 2] if i < 7 else [3]) for i in range(100)], "basket_id long, items array<long>")
     wanted = spark.createDataFrame([([1, 2],)], "items array<long>")

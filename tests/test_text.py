@@ -66,3 +66,15 @@ def test_shared_words_inner_join(spark):
     right = spark.createDataFrame([("use Spark",), ("spark lower",)], "line string")
     got = {r.word: (r.left_count, r.right_count) for r in TX.shared_word_counts(left, right, "Spark").collect()}
     assert got == {"Spark": (3, 1)}
+
+
+def test_heavy_words_with_more_words_than_counters(spark, monkeypatch):
+    from quarry.operators import text as TX
+
+    monkeypatch.setattr(TX, "SKETCHES", 2)
+    monkeypatch.setattr(TX, "SKETCH_COUNTERS", 2048)
+    # 50 words with 400 occurrences each among 60,000 words that occur once.
+    words = spark.range(80_000).selectExpr("if(id % 4 = 0, concat('w', id div 4 % 50), concat('once', id)) AS word")
+    found = {r.word: r["count"] for r in TX.heavy_words(words.repartition(6), 0.004).collect()}
+    assert set(found) == {f"w{i}" for i in range(50)}
+    assert all(400 <= n <= 400 + 80_000 * 0.001 for n in found.values())
