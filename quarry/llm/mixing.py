@@ -5,53 +5,68 @@ Documents are summed by membership pattern (the set of sources they belong to).
 minimum-cost flow sends each pattern's words to the sources' targets; every
 further copy of a document costs more than the one before, so repetition is
 spread and kept low. Documents are then picked in a seeded order until each flow
-is met. Only the sums by pattern reach the driver.
+is met.
+
+Sources that share no documents, not even by way of others, don't affect each other's
+flows. Each such cluster is a flow problem of its own, and tasks solve them side by
+side, so there can be any number of sources.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import cycle
+from collections.abc import Hashable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import connected_components
+from quarry.operators.text import number_rows
 from quarry.session import cut_lineage
 
-#: The seeded order is a number of ORDER_BITS bits, narrowed down STEP_BITS at a time.
-ORDER_BITS, STEP_BITS = 40, 8
-#: More patterns than this don't fit one flow problem; join rare sources first.
-MOST_PATTERNS = 20_000
+#: The seeded order is a number of ORDER_BITS bits. Sums along it are made for stretches
+#: with equal first STRETCH_BITS bits, and then inside each stretch.
+ORDER_BITS, STRETCH_BITS = 40, 12
+#: Patterns whose flows one task works out.
+PATTERNS_A_TASK = 500
+#: A table of one row per source or pattern is sent to all tasks up to this size.
+SMALL_BYTES = 32 << 20
+
 
-Source = str | None
+def small(table: DataFrame, name: str) -> DataFrame:
+    """`table`, marked to be sent to all tasks if it is small; `name` is its column of any length."""
+    size = table.agg(F.sum(F.coalesce(F.octet_length(name), F.lit(0)) + 64)).first()[0] or 0
+    return F.broadcast(table) if size <= SMALL_BYTES else table
 
 
 def source_targets(
-    sizes: Mapping[Source, int], weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_copies: float = 2
-) -> dict[Source, float]:
-    """Split `share` times the total size among the sources by weight. Sources in
-    code-point order, null last, take the weights in turn. None gets more than
-    `most_copies` times its size; what it can't take goes to the others."""
-    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = dict(zip(ordered, cycle(weights), strict=False))
-    targets: dict[Source, float] = {}
-    left, open_sources = share * sum(sizes.values()), ordered
-    while open_sources:
-        per_weight = left / sum(weight[s] for s in open_sources)
-        full = [s for s in open_sources if weight[s] * per_weight > most_copies * sizes[s]]
-        if not full:
-            targets |= {s: weight[s] * per_weight for s in open_sources}
+    sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_copies: float = 2
+) -> DataFrame:
+    """`sizes` (source, size) with number and target: `share` times the total size is
+    split among the sources by weight. Sources in code-point order, null last, are
+    numbered from 1 and take the weights in turn. None gets more than `most_copies` times
+    its size; what it can't take goes to the others."""
+    numbered = number_rows(sizes.select("source", "size"), [F.asc_nulls_last("source")], "number")
+    turn = (F.pmod(F.col("number") - 1, F.lit(len(weights))) + 1).cast("int")
+    rows = cut_lineage(numbered.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn)))
+    most = F.col("size") * F.lit(float(most_copies))
+    per_weight, full = 0.0, None
+    while True:  # sources fill up, and leave more to the others
+        is_full = F.col("weight") * F.lit(per_weight) > most
+        total, taken, open_weight, now_full = rows.agg(
+            F.sum("size"), F.sum(F.when(is_full, most)), F.sum(F.when(~is_full, F.col("weight"))), F.count_if(is_full)
+        ).first()
+        if now_full == full or not open_weight:
             break
-        targets |= {s: float(most_copies * sizes[s]) for s in full}
-        left -= sum(targets[s] for s in full)
-        open_sources = [s for s in open_sources if s not in targets]
-    return targets
+        per_weight, full = (share * total - (taken or 0.0)) / open_weight, now_full
+    target = most if not open_weight else F.least(F.col("weight") * F.lit(per_weight), most)
+    return rows.select("source", "size", "number", target.alias("target"))
 
 
 def route(
-    supply: Mapping[tuple[Source, ...], int], targets: Mapping[Source, float], most_copies: int
-) -> dict[tuple[Source, ...], dict[Source, int]]:
+    supply: Mapping[tuple, int], targets: Mapping[Hashable, float], most_copies: int
+) -> dict[tuple, dict[Hashable, int]]:
     """Words that each pattern gives each of its sources: as near to all targets as
     the supply allows, at the least cost, where copy number r of a word costs r."""
     arcs: list[list] = []  # from, to, room, cost; arc i ^ 1 is the way back
@@ -118,78 +133,82 @@ def mix(
     (or null) ids are taken alike. A row with no source is never taken. All columns
     of `docs` stay; one named taken_for is replaced.
     """
-    pattern = F.to_json(F.array_sort(F.array_distinct(sources)))
+    members = F.array_sort(F.array_distinct(sources))
     order = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 64 - ORDER_BITS)
+    own = [F.to_json(members).alias("pattern"), order.alias("place")]
     sized = cut_lineage(
-        docs.select(pattern.alias("pattern"), sources.alias("sources"), size.cast("long").alias("size"), order.alias("place"))
+        docs.select(*own, members.alias("sources"), size.cast("long").alias("size"))
         .groupBy("pattern", "place")
         .agg(F.sum("size").alias("size"), F.first("sources").alias("sources"))
     )
-    sums = sized.groupBy("pattern").agg(F.sum("size").alias("size"), F.first("sources").alias("sources"))
-    rows = sums.limit(MOST_PATTERNS + 1).collect()
-    if len(rows) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} sets of sources")
-    key = {tuple(dict.fromkeys(r["sources"])): r["pattern"] for r in rows if r["sources"]}
-    supply = {tuple(dict.fromkeys(r["sources"])): r["size"] for r in rows if r["sources"]}
-    totals: dict[Source, int] = defaultdict(int)
-    for members, words in supply.items():
-        for source in members:
-            totals[source] += words
-    flows = route(supply, source_targets(totals, weights, share, most_copies), most_copies)
-
-    # Laid end to end, a pattern's flows run through its documents once or more.
-    pieces: list[tuple[str, int, int, Source]] = []
-    for members, by_source in flows.items():
-        at, whole = 0, supply[members]
-        for source, amount in by_source.items():
-            while amount:
-                step = min(amount, whole - at)
-                pieces.append((key[members], at, at + step, source))
-                at, amount = (at + step) % whole, amount - step
-    wholes = {key[members]: words for members, words in supply.items()}
-    places = _places_of(sized, {(p, x) for p, a, b, _ in pieces for x in (a, b)}, wholes)
-    picks = defaultdict(list)
-    for p, a, b, source in pieces:
-        picks[p].append((places[p, a], places[p, b], source))
-
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(
-        list(picks.items()), "_pattern string, _picks array<struct<low: long, high: long, source: string>>"
+    pieces = cut_lineage(_flows(sized, weights, share, most_copies))
+    order_by_piece = (
+        _summed_in_order(sized).join(small(pieces, "pattern"), "pattern")
+        .where((F.col("low") <= F.col("middle")) & (F.col("middle") < F.col("high")))
+        .groupBy("pattern", "piece", "source").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     )
-    taken = F.filter("_picks", lambda pick: (pick["low"] <= F.col("_place")) & (F.col("_place") < pick["high"]))
-    marked = docs.drop("taken_for").withColumns({"_own": pattern, "_place": order})
-    joined = marked.join(F.broadcast(plan), F.col("_own") == F.col("_pattern"), "left")
-    chosen = F.coalesce(F.transform(taken, lambda pick: pick["source"]), F.array().cast("array<string>"))
-    return joined.withColumn("taken_for", chosen).drop("_own", "_place", "_pattern", "_picks")
-
+    pick = F.struct("first", "last", "source")
+    plan = cut_lineage(order_by_piece.groupBy("pattern").agg(F.sort_array(F.collect_list(pick)).alias("picks")))
 
-def _places_of(sized: DataFrame, wanted: set[tuple[str, int]], wholes: Mapping[str, int]) -> dict[tuple[str, int], int]:
-    """For each (pattern, amount), the place in the seeded order before which the
-    pattern's documents add up to the amount, to the nearest document."""
-    found = {(p, x): 0 if x == 0 else 1 << ORDER_BITS for p, x in wanted if x in (0, wholes[p])}
-    open_cuts = {(p, x): (0, x) for p, x in wanted if (p, x) not in found}
-    for shift in range(ORDER_BITS - STEP_BITS, -1, -STEP_BITS):
-        if not open_cuts:
-            break
-        active = sorted({(p, prefix) for (p, _), (prefix, _) in open_cuts.items()})
-        searched = sized.sparkSession.createDataFrame(active, "pattern string, prefix long")
-        step = F.shiftright("place", shift)
-        sums = (
-            sized.withColumn("prefix", F.shiftright("place", shift + STEP_BITS))
-            .join(F.broadcast(searched), ["pattern", "prefix"])
-            .groupBy("pattern", "prefix", step.alias("step"))
-            .agg(F.sum("size").alias("size"))
-            .collect()
+    kept = [c for c in docs.columns if c != "taken_for"]
+    marked = docs.select(F.struct(*kept).alias("doc"), *own).join(small(plan, "pattern"), "pattern", "left")
+    taken = F.filter("picks", lambda pick: F.col("place").between(pick["first"], pick["last"]))
+    chosen = F.coalesce(F.transform(taken, lambda pick: pick["source"]), F.array().cast("array<string>"))
+    return marked.select("doc.*", chosen.alias("taken_for"))
+
+
+def _flows(sized: DataFrame, weights: Sequence[float], share: float, most_copies: int) -> DataFrame:
+    """(pattern, piece, low, high, source): laid end to end, a pattern's flows run through its
+    documents once or more. Each piece of a flow lies between two sums of words, counted
+    in halves."""
+    supply = sized.where(F.size("sources") > 0).groupBy("pattern").agg(F.sum("size").alias("supply"), F.first("sources").alias("sources"))
+    members = cut_lineage(supply.select("pattern", "supply", F.explode("sources").alias("source")))
+    targets = source_targets(members.groupBy("source").agg(F.sum("supply").alias("size")), weights, share, most_copies)
+    targets = targets.select(F.col("source").alias("name"), "number", "target")
+    members = cut_lineage(
+        members.join(small(targets, "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+        .withColumn("cluster", F.min("number").over(Window.partitionBy("pattern")))
+    )
+    shared = members.where("number != cluster").select("number", "cluster")
+    if not shared.isEmpty():
+        clusters = connected_components(shared).withColumnRenamed("component", "joined")
+        members = members.join(clusters, members["number"] == clusters["node"], "left").withColumn(
+            "cluster", F.coalesce("joined", "cluster")
         )
-        by_prefix = defaultdict(list)
-        for row in sums:
-            by_prefix[row["pattern"], row["prefix"]].append((row["step"], row["size"]))
-        for cut, (prefix, left) in open_cuts.items():
-            for place, words in sorted(by_prefix[cut[0], prefix]):
-                if left <= words:
-                    break
-                left -= words
-            open_cuts[cut] = (place, left)
-            if not shift:
-                found[cut] = place + (2 * left > words)
-    return found
+    parts = members.count() // PATTERNS_A_TASK + 1
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        pieces: list[tuple[str, int, int, int, str | None]] = []
+        for _, cluster in rows.groupby("cluster"):
+            names = dict(zip(cluster["number"], cluster["source"], strict=True))
+            patterns = {tuple(sorted(of["number"])): name for name, of in cluster.groupby("pattern")}
+            wholes = dict(zip(cluster["pattern"], cluster["supply"].astype(int), strict=True))
+            flows = route(
+                {numbers: wholes[name] for numbers, name in patterns.items()},
+                dict(zip(cluster["number"], cluster["target"], strict=True)), most_copies,
+            )
+            for numbers, by_source in flows.items():
+                at, whole = 0, wholes[patterns[numbers]]
+                for number, amount in by_source.items():
+                    while amount:
+                        step = min(amount, whole - at)
+                        # Documents without words at the very end belong to the last piece.
+                        pieces.append((patterns[numbers], len(pieces), 2 * at, 2 * (at + step) + (at + step == whole), names[number]))
+                        at, amount = (at + step) % whole, amount - step
+        return pd.DataFrame(pieces, columns=["pattern", "piece", "low", "high", "source"])
+
+    dealt = members.select("pattern", "supply", "source", "number", "target", "cluster").groupBy(F.pmod(F.xxhash64("cluster"), F.lit(parts)))
+    return dealt.applyInPandas(solve, "pattern string, piece long, low long, high long, source string")
+
+
+def _summed_in_order(sized: DataFrame) -> DataFrame:
+    """(pattern, place, middle): the words of a pattern's documents up to the middle of
+    each place in the seeded order, counted in halves."""
+    rows = sized.select("pattern", "place", "size", F.shiftright("place", ORDER_BITS - STRETCH_BITS).alias("stretch"))
+    earlier = Window.partitionBy("pattern").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = rows.groupBy("pattern", "stretch").agg(F.sum("size").alias("words")).select(
+        "pattern", "stretch", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before")
+    )
+    inside = Window.partitionBy("pattern", "stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    summed = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(stretches, ["pattern", "stretch"])
+    return summed.select("pattern", "place", (2 * (F.col("before") + F.col("inside")) + F.col("size")).alias("middle"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.llm.chat import format_conversations, formatted_text, learnt_text, read_turns
 from quarry.llm.language_model import score_texts
 from quarry.llm.main_text import extract_main_text
-from quarry.llm.mixing import mix, source_targets
+from quarry.llm.mixing import mix, small, source_targets
 from quarry.llm.near_duplicates import group_near_duplicates
 from quarry.llm.packing import pack
 from quarry.llm.phrases import find_phrases
@@ -78,13 +78,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     )
     docs = cut_lineage(docs)
-    sizes = {row["source"]: row["size"] for row in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
-    targets = source_targets(sizes)
-    goals = spark.createDataFrame(
-        [(s, sizes[s], targets[s]) for s in sizes], "of string, source_size long, target double"
-    )
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("size"))
+    targets = source_targets(sizes).select(F.col("source").alias("of"), F.col("size").alias("source_size"), "target")
     taken = mix(docs, F.array("source"), F.col("size"))
-    return taken.join(F.broadcast(goals), F.col("source").eqNullSafe(F.col("of"))).select(
+    return taken.join(small(targets, "of"), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", "size", "source_size", "target", (F.size("taken_for") * F.col("size")).alias("taken"), "source"
     )
 

@@ -63,14 +63,13 @@ def fit(
     toxic: list[np.ndarray],
     unlabelled: list[np.ndarray],
     prior: float,
-    most_words: int = 4096,
     rounds: int = 400,
     rate: float = 0.05,
     penalty: float = 1e-4,
 ) -> ToxicityModel:
     """Train on the word sets of both groups. `prior` is the share of toxic texts
-    among the unlabelled ones. Only the `most_words` words that differ most between
-    the groups get a weight."""
+    among the unlabelled ones. Every word that sets the groups apart by more than
+    chance gets a weight."""
     words, counts = np.unique(np.concatenate([*toxic, *unlabelled]), return_counts=True)
     in_toxic = np.zeros(len(words))
     for texts in toxic:
@@ -78,9 +77,7 @@ def fit(
     n, m = len(toxic), len(unlabelled)
     overall = (counts + 1) / (n + m + 2)
     apart = (in_toxic / n - (counts - in_toxic) / m) / np.sqrt(overall * (1 - overall) * (1 / n + 1 / m))
-    chosen = np.sort(np.argsort(-np.abs(apart), kind="stable")[:most_words])
-    chosen = chosen[np.abs(apart[chosen]) > 4]
-    words = words[chosen]
+    words = words[np.abs(apart) > 4]
 
     def matrix(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
         flat = np.concatenate(texts)

@@ -341,8 +341,35 @@ def test_toxicity_generalizes(spark):
     assert {r.score < 0.5 for r in toxicity.score_toxicity(docs, empty).collect()} == {True}
 
 
+def targets_by_hand(sizes, weights=(5, 2, 1), share=1.5, most=2):
+    ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight, targets = {s: weights[i % 3] for i, s in enumerate(ordered)}, {}
+    while len(targets) < len(sizes):
+        rest = [s for s in ordered if s not in targets]
+        each = (share * sum(sizes.values()) - sum(targets.values())) / sum(weight[s] for s in rest)
+        full = [s for s in rest if weight[s] * each > most * sizes[s]]
+        targets |= {s: most * sizes[s] for s in full} or {s: weight[s] * each for s in rest}
+    return targets
+
+
+def test_targets_are_shared_by_weight(spark):
+    rng = np.random.default_rng(8)
+    for sizes in ({"a": 100, "b": 100, None: 100}, {f"s{i}": int(rng.zipf(1.5) % 10**6) for i in range(40)}, {"a": 0, "b": 7}):
+        found = source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long"))
+        assert {r.source: r.target for r in found.collect()} == pytest.approx(targets_by_hand(sizes))
+
+
+def test_very_many_sources_are_mixed(spark):
+    docs = spark.range(100_000).selectExpr("id AS doc_id", "array(concat('site', id div 2)) AS _place", "id AS _key", "'x' AS pattern")
+    taken = mix(docs, F.col("_place"), F.col("doc_id") % 5 + 1)
+    assert taken.columns == [*docs.columns, "taken_for"]
+    size = F.col("doc_id") % 5 + 1
+    total, took = taken.agg(F.sum(size), F.sum(size * F.size("taken_for"))).first()
+    assert took == pytest.approx(1.5 * total, rel=0.05)
+    assert taken.where("_key != doc_id or pattern != 'x' or size(array_except(taken_for, _place)) > 0").count() == 0
+
+
 def test_mixing_meets_targets(spark, no_docs):
-    assert source_targets({"a": 100, "b": 100, None: 100}) == {"a": 200, "b": pytest.approx(500 / 3), None: pytest.approx(250 / 3)}
     flows = route({("a",): 50, ("a", "b"): 100}, {"a": 60, "b": 90}, 2)
     assert flows[("a",)] == {"a": 50} and sum(flows["a", "b"].values()) == 100
     rng = np.random.default_rng(3)
@@ -361,7 +388,7 @@ def test_mixing_meets_targets(spark, no_docs):
             got[s] += r["size"]
     del supply[()]
     routed = Counter()
-    for by_source in route(supply, source_targets(sizes), 2).values():
+    for by_source in route(supply, targets_by_hand(sizes), 2).values():
         routed.update(by_source)
     assert all(abs(got[s] - routed[s]) < 200 for s in sizes)
     assert mix(no_docs, F.array("n_words"), F.lit(1)).count() == 0
