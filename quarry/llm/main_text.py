@@ -2,7 +2,7 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides blocks
 by where they stand (menus, footers, forms and the like are out) and then by link
-density, length and stop-word density. The second pass gives the short or unclear
+density, length and stop-word density. In an article, links only make a block unclear. The second pass gives the short or unclear
 blocks the label of the nearest decided block, preferring their own section. On a page with
 an article only the article's blocks count for that. Where no block is decided to be
 text, all unclear ones are.
@@ -25,7 +25,7 @@ from quarry.llm.quality import STOP_WORDS
 #: need of hiding: any text there ends the head and belongs to the body.
 HIDDEN = {
     name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
-    for name in "noscript template textarea select svg iframe object title".split()
+    for name in "noscript template textarea select button svg iframe object video audio canvas title".split()
 }
 #: Elements inside a line; every other tag ends a block.
 INLINE = frozenset(
@@ -50,6 +50,9 @@ TAG = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
+HIDES = re.compile(r"(?:^|\s)hidden(?![^\s=/])", re.IGNORECASE)
+QUOTED = re.compile("\"[^\"]*\"|'[^']*'")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 LONG_WORDS = 15
@@ -72,17 +75,20 @@ def blocks_of(html: str) -> list[TextBlock]:
     """The non-empty text blocks of a page, in order."""
     blocks: list[TextBlock] = []
     parts: list[str] = []
-    open_sections: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Name, number, whether it is outside the text, in an article, an article's own header.
+    open_sections: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
     linked = in_link = count = at = 0
+    hidden = False  # the block that has begun isn't shown
     unclosed: set[str] = set()  # hidden elements that no tag closes any more
 
-    def end_block() -> None:
-        nonlocal linked
+    def end_block(heading: bool = False) -> None:
+        nonlocal linked, hidden
         if text := " ".join(unescape("".join(parts)).split()):
-            _, section, outside, main = open_sections[-1]
-            blocks.append(TextBlock(text, linked, section, outside, main))
+            _, section, outside, main, header = open_sections[-1]
+            outside = outside or hidden or (header and not heading)
+            blocks.append(TextBlock(text, linked, section, outside, main, good=True if header and not outside else None))
         parts.clear()
-        linked = 0
+        linked, hidden = 0, False
 
     def add(text: str) -> None:
         nonlocal linked
@@ -105,29 +111,45 @@ def blocks_of(html: str) -> list[TextBlock]:
         elif name == "a":
             in_link = int(not closing)
         elif name and name not in INLINE:
-            end_block()
+            end_block(bool(closing) and name in HEADINGS)
             if name not in SECTIONS:
+                hidden = not closing and _is_hidden(attributes)
                 continue
             in_link = 0
             if not closing:
                 count += 1
-                _, _, outside, main = open_sections[-1]
-                outside = outside or name in OUTSIDE or bool(attributes and _surrounds(name, attributes))
-                open_sections.append((name, count, outside, main or name in MAIN))
+                _, _, outside, main, header = open_sections[-1]
+                around = _surroundings(name, attributes)
+                # An article's own header has its headline.
+                header = header or (main and around == {"header"})
+                outside = outside or bool(around and not (main and around == {"header"})) or _is_hidden(attributes)
+                open_sections.append((name, count, outside, main or name in MAIN, header))
             elif any(name == x[0] for x in open_sections):
                 while open_sections.pop()[0] != name:
                     pass
+        elif name and not closing and _is_hidden(attributes):
+            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+            at = end.end() if end else at
     add(html[at:])
     end_block()
     return blocks
 
 
-def _surrounds(name: str, attributes: str) -> bool:
-    """Do an element's class, id and role say that it surrounds the text? For an
-    article or the body a whole name must say so: "comment", not "has-comments"."""
-    names = " ".join(NAMES.findall(attributes)).replace('"', " ").replace("'", " ")
-    words = names.lower().split() if name in MAIN or name == "body" else [w.lower() for w in WORDS.findall(names)]
-    return not SURROUNDINGS.isdisjoint(words)
+def _is_hidden(attributes: str | None) -> bool:
+    """Does an element have the attribute `hidden`?"""
+    return bool(attributes) and "hidden" in attributes.lower() and bool(HIDES.search(QUOTED.sub("", attributes)))
+
+
+def _surroundings(name: str, attributes: str | None) -> set[str]:
+    """What an element's name, class, id and role say that it is, if it surrounds the
+    text. For an article or the body a whole name must say so: "comment", not
+    "has-comments"."""
+    around = {name} & OUTSIDE
+    if attributes:
+        names = " ".join(NAMES.findall(attributes)).replace('"', " ").replace("'", " ")
+        words = names.lower().split() if name in MAIN or name == "body" else [w.lower() for w in WORDS.findall(names)]
+        around |= SURROUNDINGS.intersection(words)
+    return around
 
 
 def main_text(html: str) -> str:
@@ -139,8 +161,13 @@ def main_text(html: str) -> str:
     has_article = 2 * in_main >= sum(len(b.text) for b in inside)
     for block in blocks:
         words = block.text.split()
-        if block.outside or (has_article and not block.main) or block.linked > MOST_LINKED * len(block.text):
+        if block.outside or (has_article and not block.main):
             block.good = False
+        elif block.good:  # a headline
+            continue
+        elif block.linked > MOST_LINKED * len(block.text):
+            # An article may list links of its own.
+            block.good = None if has_article else False
         elif len(words) >= LONG_WORDS and sum(w in _STOP for w in words) >= LEAST_STOP_WORDS * len(words):
             block.good = True
     if not any(b.good for b in blocks):

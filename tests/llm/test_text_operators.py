@@ -327,6 +327,25 @@ def test_quality_rules_keep_prose_and_drop_junk(spark):
     assert [r.text for r in kept] == texts[:1]
 
 
+LONG = "This is the story of the town and of all that was said in it by the people who were there."
+
+
+@pytest.mark.parametrize("html, expected", [
+    (f"<header><h1>Site</h1></header><article><header><h1>News</h1><p>By Ann, 3 May</p></header><p>{LONG}</p></article>", f"News\n{LONG}"),
+    (f"<article><div class='article-header'><h2>News</h2></div><p>{LONG}</p></article>", f"News\n{LONG}"),
+    (f"<article><div class='ad header'><h2>Buy</h2></div><p>{LONG}</p></article>", LONG),
+    (f"<article><p>{LONG}</p><button type=button>Play</button><p>{LONG}</p></article>", f"{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}</p><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul></article>", f"{LONG}\nOne\nTwo"),
+    (f"<article><p><a href=a>{LONG}</a></p><p>{LONG}</p></article>", f"{LONG}\n{LONG}"),
+    (f"<article><p hidden>{LONG}</p><p>{LONG}</p><div class=x hidden=''><p>{LONG}</p></div></article>", LONG),
+    (f"<article><p class='hidden gem' aria-hidden=false>{LONG} <span hidden>no</span>Yes.</p></article>", f"{LONG} Yes."),
+    (f"<article><video src=x><p>Your browser is old.</p></video><p>{LONG}</p></article>", LONG),
+    (f"<p>{LONG}</p><ul><li><a href=a>One</a></li></ul>", LONG),
+])
+def test_main_text_of_ordinary_pages(html, expected):
+    assert main_text(html) == expected
+
+
 def test_toxicity_generalizes(spark):
     # Made-up insults among made-up words.
     insults = ["blorp", "grunk", "zzat"]
