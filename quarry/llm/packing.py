@@ -25,7 +25,8 @@ from quarry.llm.words import Block, hash_spans, text_blocks
 PIECES = "doc_id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
 #: How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TOKENIZE_BYTES = 16 << 20
+#: Tokenizing takes some twenty times a block's size in memory.
+TOKENIZE_BYTES = 4 << 20
 _PRINTABLE = np.zeros(256, bool)
 _PRINTABLE[33:127] = True
 
