@@ -74,15 +74,28 @@ COMBINED_LOG = (
 )
 # Timestamp layout inside the brackets, with the numeric zone offset.
 LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-LOG_FIELDS = (
-    "client", "stamp", "method", "target", "protocol", "status", "bytes",
-    "referrer", "agent",
-)
 
 
 def log_field(line: Column, name: str) -> Column:
-    """One raw field of a combined-format line; empty string if no match."""
-    return F.regexp_extract(line, COMBINED_LOG, LOG_FIELDS.index(name) + 1)
+    """One raw field of a line that matches ``COMBINED_LOG``; of no use for other lines.
+
+    Spaces separate the fields before the referrer, and quotes the last two, so
+    the pattern needn't be matched again.
+    """
+    parts = F.split(line, " ", 11)
+    quoted = F.split(F.get(parts, 10), '"')
+    fields = {
+        "client": F.get(parts, 0),
+        "stamp": F.substring(F.concat_ws(" ", F.get(parts, 3), F.get(parts, 4)), 2, 26),
+        "method": F.substring(F.get(parts, 5), 2, 2**31 - 1),
+        "target": F.get(parts, 6),
+        "protocol": F.left(F.get(parts, 7), F.length(F.get(parts, 7)) - 1),
+        "status": F.get(parts, 8),
+        "bytes": F.get(parts, 9),
+        "referrer": F.get(quoted, 1),
+        "agent": F.get(quoted, 3),
+    }
+    return fields[name]
 
 
 def log_bytes(line: Column) -> Column:

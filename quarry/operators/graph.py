@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
@@ -153,6 +153,29 @@ def _tied_pairs(near: DataFrame, edges: DataFrame, share: float) -> DataFrame:
     return pairs.join(edges, ["a", "b"], "left_semi")
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``(member, degree, core)``: the largest k such that a vertex belongs to a set in
+    which everyone has k neighbours or more.
+
+    Every vertex starts with its degree as an upper bound.  In each round it takes
+    the largest k that k of its neighbours' bounds reach, until nothing changes.
+    Neighbours are counted by bound first, so a celebrity brings few rows.
+    """
+    near = cut_lineage(symmetric(canonical_edges(edges)))
+    bounds = cut_lineage(near.groupBy("center").agg(F.count("*").alias("degree")).withColumn("core", F.col("degree")))
+    downwards = Window.partitionBy("center").orderBy(F.desc("reach"))
+    while True:
+        others = bounds.select(F.col("center").alias("nbr"), F.col("core").alias("reach"))
+        reached = near.join(others, "nbr").groupBy("center", "reach").agg(F.count("*").alias("n"))
+        reached = reached.withColumn("n", F.sum("n").over(downwards))
+        lower = reached.groupBy("center").agg(F.max(F.least("n", "reach")).alias("lower"))
+        changes = Observation()
+        after = bounds.join(lower, "center").select("center", "degree", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("fell"))
+        bounds = cut_lineage(after.observe(changes, F.count_if("fell").alias("fell")).drop("fell"))
+        if not changes.get["fell"]:
+            return bounds.withColumnRenamed("center", "member")
+
+
 def triangles_per_vertex(tris: DataFrame) -> DataFrame:
     """``(member, triangles)``: how many triangles contain each vertex."""
     return (
@@ -348,3 +371,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").select(F.explode(F.array(F.struct("u", "low"), F.struct(F.col("v").alias("u"), "low"))))
         links = cut_lineage(small.select("col.u", F.col("col.low").alias("v")).where("u != v").distinct())
+
+
+def hubs_and_authorities(links: DataFrame, rounds: int = 20) -> DataFrame:
+    """``(id, hub, authority)`` of every page after ``rounds`` rounds, the largest of each being 1.
+
+    In a round a page's authority becomes the sum of the hub scores of the pages
+    that link to it, and its hub score the sum of the authorities it links to.
+    ``links(src, dst)`` has each link once.  Scores only count relative to each
+    other, so they are scaled every few rounds, long before they can overflow.
+    """
+    links = cut_lineage(links.select("src", "dst"))
+    hubs = links.select(F.col("src").alias("id"), F.lit(1.0).alias("hub")).distinct()
+    for number in range(1, rounds + 1):
+        into = links.join(hubs, F.col("src") == F.col("id")).groupBy("dst").agg(F.sum("hub").alias("authority"))
+        last = number == rounds
+        if last:
+            into = _scaled(into, "authority")
+        hubs = links.join(into, "dst").groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("hub"))
+        hubs = _scaled(hubs, "hub") if last or number % 4 == 0 else cut_lineage(hubs)
+    both = hubs.join(into.withColumnRenamed("dst", "id"), "id", "full")
+    return both.select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
+
+
+def _scaled(scores: DataFrame, column: str) -> DataFrame:
+    """The scores divided by the largest one."""
+    largest = Observation()
+    kept = cut_lineage(scores.observe(largest, F.max(column).alias("largest")))
+    return kept.withColumn(column, F.col(column) / F.lit(largest.get["largest"] or 1.0))

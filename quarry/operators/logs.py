@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 # The base keyword and the three keywords counted inside the base lines.
 BASE_KEYWORD = "error"
 SUB_KEYWORDS = ("Mozilla", "compatible", "iPhone")
@@ -56,3 +58,26 @@ def sessions(events: DataFrame, silence: int = 30 * 60) -> DataFrame:
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
         F.sum("requests").alias("requests"), F.sum("error_requests").alias("error_requests"),
     )
+
+
+def transitions(events: DataFrame, order: Sequence[str], silence: int = 30 * 60) -> DataFrame:
+    """How often each path follows another within a visit: ``(from_path, to_path, steps, share)``.
+
+    ``events`` has ``(client, event_time, path)`` and the columns of ``order``,
+    which put requests of the same time in order.  Visits are cut as in
+    :func:`sessions`.  Requests are put in order within time slots; from slot to
+    slot only the last and the first one meet, so no task sorts all requests of
+    a busy client.
+    """
+    slot = F.floor(F.unix_micros("event_time") / F.lit(silence * 1_000_000))
+    slotted = cut_lineage(events.select("client", slot.alias("slot"), F.struct("event_time", *order, "path").alias("request")))
+    in_slot = Window.partitionBy("client", "slot").orderBy("request")
+    within = slotted.select(F.lag("request").over(in_slot).alias("before"), F.col("request").alias("after"))
+    ends = slotted.groupBy("client", "slot").agg(F.min("request").alias("first"), F.max("request").alias("last"))
+    by_slot = Window.partitionBy("client").orderBy("slot")
+    between = ends.select(F.lag("last").over(by_slot).alias("before"), F.col("first").alias("after"))
+    gap = F.unix_micros("after.event_time") - F.unix_micros("before.event_time")
+    steps = within.where(F.col("before").isNotNull()).union(between.where(gap <= silence * 1_000_000))
+    counts = steps.groupBy(F.col("before.path").alias("from_path"), F.col("after.path").alias("to_path")).agg(F.count("*").alias("steps"))
+    share = F.col("steps") / F.sum("steps").over(Window.partitionBy("from_path"))
+    return counts.select("from_path", "to_path", "steps", share.alias("share"))

@@ -106,13 +106,33 @@ def top_bigrams_20(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Word to files, one file name per occurrence; saves ``word<TAB>files``."""
-    index = cut_lineage(TX.inverted_index(_lines(spark, tables_dir)))
+    """Word to files, one file name per occurrence; saves ``word<TAB>files``.
+
+    The index is built from text files, one for each doc, whose lines are tagged
+    with their file's name; rows that no file can hold are indexed as they are.
+    """
+    files = run_folder(spark, "corpus-files")
+    lines = _lines(spark, tables_dir)
+    # A carriage return at the end of a line is part of a token, but not of a file's line.
+    whole = F.coalesce(~F.endswith("line", F.lit("\r")), F.lit(True))
+    unwritten = X.write_named_files(lines.where(whole), files).select("doc", "line")
+    tagged = X.read_lines_with_file(spark, files).union(unwritten).union(lines.where(~whole).select("doc", "line"))
+    index = cut_lineage(TX.inverted_index(tagged))
     folder = out_dir or run_folder(spark, "word-index")
     X.write_key_values(index, folder, "word", F.array_join("postings", ","), order_by=["word"])
     return index
 
 
+def file_line_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every doc written as a text file of its name, and read back line by line.
+
+    Files go to ``text/``, rows that no file can hold to ``quarantine/``.
+    """
+    folder = out_dir or run_folder(spark, "corpus-files")
+    X.write_named_files(_lines(spark, tables_dir), f"{folder}/text").write.parquet(f"{folder}/quarantine")
+    return X.read_lines_with_file(spark, f"{folder}/text")
+
+
 def inverted_index_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word to the set of files it occurs in."""
     return TX.inverted_index(_lines(spark, tables_dir), distinct=True)
@@ -261,6 +281,12 @@ FROM bigram_counts ORDER BY count DESC, w1, w2 LIMIT 20
 
 INVERTED_INDEX_SQL = BOUNDARY_TOKENS_CTE + "SELECT word, list(doc ORDER BY doc) AS postings FROM toks GROUP BY word"
 
+FILE_LINE_READER_SQL = r"""
+SELECT doc, regexp_replace(line, '\r$', '') AS line FROM corpus_lines
+WHERE regexp_full_match(doc, '[A-Za-z0-9-][A-Za-z0-9_.-]{0,199}')
+  AND NOT contains(line, chr(10)) AND NOT contains(left(line, -1), chr(13))
+"""
+
 INVERTED_INDEX_DISTINCT_SQL = BOUNDARY_TOKENS_CTE + """
 SELECT word, list(DISTINCT doc ORDER BY doc) AS files, count(DISTINCT doc) AS n_files FROM toks GROUP BY word
 """

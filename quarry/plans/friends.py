@@ -30,12 +30,35 @@ def friend_edges(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def friend_triangles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every triangle once as ``a < b < c``, saved as ``(a, b, c)`` lines."""
-    tris = cut_lineage(G.triangles(_ties(spark, tables_dir)))
+    """Every triangle once as ``a < b < c``, saved as ``(a, b, c)`` lines.
+
+    The ties come from adjacency lines ``v n1,n2,...``, which the friend lists
+    are written to first; lists that no line can hold add their ties as they are.
+    """
+    lines = run_folder(spark, "friend-lines")
+    unwritten = X.write_adjacency_lists(T.read_table(spark, tables_dir, "friend_lists"), lines)
+    ties = T.list_ties(X.read_adjacency_lists(spark, lines)).union(T.friend_ties(unwritten))
+    tris = cut_lineage(G.triangles(ties))
     X.write_records(tris, out_dir or run_folder(spark, "friend-triangles"), "(%d, %d, %d)", ["a", "b", "c"])
     return tris
 
 
+def adjacency_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Friend lists read back from adjacency lines ``v n1,n2,...``.
+
+    Lines go to ``text/``, lists that no line can hold to ``quarantine/``.
+    """
+    folder = out_dir or run_folder(spark, "friend-lines")
+    lists = T.read_table(spark, tables_dir, "friend_lists")
+    X.write_adjacency_lists(lists, f"{folder}/text").write.parquet(f"{folder}/quarantine")
+    return X.read_adjacency_lists(spark, f"{folder}/text")
+
+
+def friend_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each member sits in the firmly knit centre of the graph."""
+    return G.core_numbers(_ties(spark, tables_dir))
+
+
 def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of triangles."""
     return G.triangle_count(_ties(spark, tables_dir))
@@ -124,6 +147,13 @@ FRIEND_EDGES_SQL = TIES_CTE + "SELECT a, b FROM ties"
 
 FRIEND_TRIANGLES_SQL = TIES_CTE + "SELECT a, b, c FROM tris"
 
+ADJACENCY_READER_SQL = r"""
+SELECT member, list_transform(
+  list_filter(list_transform(string_split(friends, ','), lambda t: trim(t, ' ')), lambda t: regexp_full_match(t, '-?[0-9]{1,18}')),
+  lambda t: CAST(t AS BIGINT)) AS friends
+FROM friend_lists WHERE member IS NOT NULL AND NOT regexp_matches(friends, '[\r\n]')
+"""
+
 TRIANGLE_COUNT_SQL = TIES_CTE + "SELECT count(*) AS triangles FROM tris"
 
 FRIEND_GROUPS_SQL = TIES_CTE.replace("WITH tok", "WITH RECURSIVE tok", 1) + """,

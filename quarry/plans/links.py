@@ -46,6 +46,11 @@ def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.contributions(G.weighted_links(links), ones).select("id", F.col("received").alias("contribution"))
 
 
+def link_hubs_authorities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that good lists link to, and pages that are good lists, by score."""
+    return G.hubs_and_authorities(T.page_links(T.read_table(spark, tables_dir, "page_links")))
+
+
 def page_url_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every linked page with its URLs, an empty list when none are known."""
     raw = T.read_table(spark, tables_dir, "page_links")

@@ -102,6 +102,13 @@ def visitor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.sessions(_records(spark, tables_dir, ["client", "event_time", "has_error"]))
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors go from each requested path to another, or to the same again."""
+    requests = T.parse_access_log(_raw(spark, tables_dir))[0]
+    path = F.substring_index("target", "?", 1)
+    return L.transitions(requests.withColumn("path", path), ["received_at", "server", "line"])
+
+
 def log_line_reader(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Round trip of every raw log line through plain text files.
 
@@ -199,6 +206,16 @@ SELECT client, session, min(event_time) AS started_at, max(event_time) AS ended_
 FROM numbered GROUP BY client, session
 """
 
+PAGE_TRANSITIONS_SQL = PARSED_LOG_CTE + """,
+steps AS (
+  SELECT lag(split_part(target, '?', 1)) OVER visit AS from_path, split_part(target, '?', 1) AS to_path,
+    event_time <= lag(event_time) OVER visit + INTERVAL 30 MINUTE AS goes_on
+  FROM v WINDOW visit AS (PARTITION BY client ORDER BY event_time, received_at, server, line)
+)
+SELECT from_path, to_path, count(*) AS steps, count(*) / sum(count(*)) OVER (PARTITION BY from_path) AS share
+FROM steps WHERE goes_on GROUP BY from_path, to_path
+"""
+
 LOG_LINE_READER_SQL = r"SELECT line FROM access_log WHERE NOT regexp_matches(line, '[\r\n]')"
 
 CLIENT_ERROR_COUNTS_SQL = PARSED_LOG_CTE + """

@@ -81,7 +81,7 @@ def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         P.log_field(line, "method").alias("method"),
         P.log_field(line, "target").alias("target"),
         P.log_field(line, "protocol").alias("protocol"),
-        P.log_field(line, "status").cast("int").alias("status"),
+        P.log_field(line, "status").try_cast("int").alias("status"),
         P.log_bytes(line).alias("bytes"),
         F.when(P.log_field(line, "referrer") == "-", F.lit(None))
         .otherwise(P.log_field(line, "referrer"))
@@ -95,15 +95,10 @@ def parse_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
-def valid_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid access-log rows, parsed, with the raw line kept."""
-    return parse_access_log(read_table(spark, tables_dir, "access_log"))[0]
-
-
 def _log_columns(line: Column) -> dict[str, Column]:
     """Columns derivable from one raw log line, by name."""
     event_time = P.log_event_time(line)
-    status = P.log_field(line, "status").cast("int")
+    status = P.log_field(line, "status").try_cast("int")
     target = P.log_field(line, "target")
     cols = {
         "client": P.log_field(line, "client"),
@@ -152,9 +147,12 @@ def friend_ties(friend_lists: DataFrame) -> DataFrame:
     A tie exists when either member lists the other; self references,
     repeated ids, repeated rows and null lists add nothing.
     """
-    pairs = friend_lists.select(
-        F.col("member").alias("u"), F.explode(P.friend_ids(F.col("friends"))).alias("v")
-    ).where(F.col("u") != F.col("v"))
+    return list_ties(friend_lists.select("member", P.friend_ids(F.col("friends")).alias("friends")))
+
+
+def list_ties(lists: DataFrame) -> DataFrame:
+    """The ties of ``lists(member, friends)`` whose friends are ids already."""
+    pairs = lists.select(F.col("member").alias("u"), F.explode("friends").alias("v")).where(F.col("u") != F.col("v"))
     return pairs.select(
         F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")
     ).distinct()
@@ -167,11 +165,6 @@ def page_links(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
 
 
-def url_lists(page_urls: DataFrame) -> DataFrame:
-    """``(id, urls)`` with every url of an id sorted ascending, repeats kept."""
-    return page_urls.groupBy("id").agg(F.sort_array(F.collect_list("url")).alias("urls"))
-
-
 # ------------------------------------------------------- training points
 
 def point_problem(label: Column, features: Column, n_features: int) -> Column:

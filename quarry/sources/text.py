@@ -10,15 +10,31 @@ single file is asked for.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import parsing as P
 
 # ------------------------------------------------------------------ lines
 
+# Readers drop this character at the start of a file, where it marks the encoding.
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def _marked(value: Column, first: Column) -> Column:
+    """A file's lines, such that a byte-order mark that begins the first one is text."""
+    return F.when(first & value.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), value)).otherwise(value)
+
+
+def _save_text(lines: DataFrame, path: str, single_file: bool = False) -> None:
+    """Save the one column of ``lines`` as text, one file per partition or a single one."""
+    if single_file:
+        lines = lines.coalesce(1)
+    # The lower 33 bits of these numbers count the rows of a partition.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines.select(_marked(F.col(lines.columns[0]), first).alias("value")).write.text(path)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(line)`` per line of a file or of every file in a folder."""
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -33,10 +49,7 @@ def read_lines_with_file(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(df: DataFrame, path: str, column: str = "line", single_file: bool = False) -> None:
     """Save one string column unchanged, one text file per partition."""
-    out = df.select(F.col(column).cast("string").alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.text(path)
+    _save_text(df.select(F.col(column).cast("string")), path, single_file)
 
 
 def write_plain_lines(df: DataFrame, path: str, column: str = "line") -> DataFrame:
@@ -52,6 +65,47 @@ def write_plain_lines(df: DataFrame, path: str, column: str = "line") -> DataFra
     return tagged.where(F.col("reason").isNotNull())
 
 
+# Names that a file can have as they are, and endings that would make Spark unpack it.
+FILE_NAME = r"^[A-Za-z0-9-][A-Za-z0-9_.-]{0,199}\z"
+PACKED_NAME = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
+
+
+def write_named_files(lines: DataFrame, path: str) -> DataFrame:
+    """Save ``lines(doc, line_no, line)`` as one text file for each doc, named like it.
+
+    Lines are in ``line_no`` order.  Returns the rows that don't fit: ``(doc,
+    line, reason)`` of null lines, lines with a line break inside and docs whose
+    names can't be a file's.  A carriage return that ends a line becomes part of
+    the line break.
+    """
+    doc, line = F.coalesce("doc", F.lit("")), F.col("line")
+    reason = (
+        F.when(~doc.rlike(FILE_NAME) | doc.rlike(PACKED_NAME), F.lit("file_name"))
+        .when(line.isNull(), F.lit("null"))
+        .when(line.rlike(r"\n|\r(?!\z)"), F.lit("line_break"))
+    )
+    tagged = lines.select("doc", "line_no", "line", reason.alias("reason"))
+    in_file = Window.partitionBy("name").orderBy("line_no")
+    # The window leaves each doc's lines in one task and in order.
+    kept = tagged.where(F.col("reason").isNull()).select(doc.alias("name"), "line_no", "line")
+    numbered = kept.withColumn("first", F.row_number().over(in_file) == 1)
+    out = numbered.select("name", _marked(line, F.col("first")).alias("value"))
+    out.write.option("maxRecordsPerFile", 0).partitionBy("name").text(f"{path}/_written")
+    _name_files(lines.sparkSession, f"{path}/_written", path)
+    return tagged.where(F.col("reason").isNotNull()).select("doc", "line", "reason")
+
+
+def _name_files(spark: SparkSession, written: str, path: str) -> None:
+    """Give the one file in each folder ``name=<name>`` of ``written`` its name, in ``path``."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    found = hadoop.Path(f"{written}/name=*/part-*")
+    files = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in files.globStatus(found) or []:
+        name = status.getPath().getParent().getName().removeprefix("name=")
+        if not files.rename(status.getPath(), hadoop.Path(f"{path}/{name}")):
+            raise OSError(f"cannot name the file {path}/{name}")
+
+
 # ------------------------------------------------------------- key/values
 
 # How a tab, a line break or a backslash inside a field is written.
@@ -86,10 +140,7 @@ def write_key_values(
     key_c = F.col(key) if isinstance(key, str) else key
     value_c = F.col(value) if isinstance(value, str) else value
     line = F.concat_ws("\t", _escaped(key_c), _escaped(value_c)).alias("value")
-    out = df.orderBy(*(order_by or [key_c])).select(line)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.text(path)
+    _save_text(df.orderBy(*(order_by or [key_c])).select(line), path, single_file)
 
 
 def read_key_values(spark: SparkSession, path: str, value_type: str = "string") -> DataFrame:
@@ -111,10 +162,7 @@ def read_key_values(spark: SparkSession, path: str, value_type: str = "string")
 
 def write_records(df: DataFrame, path: str, template: str, columns: list[str], single_file: bool = False) -> None:
     """Save rows formatted by a ``format_string`` template, one per line."""
-    out = df.select(F.format_string(template, *[F.col(c) for c in columns]).alias("value"))
-    if single_file:
-        out = out.coalesce(1)
-    out.write.text(path)
+    _save_text(df.select(F.format_string(template, *[F.col(c) for c in columns])), path, single_file)
 
 
 # -------------------------------------------------------------- structured
@@ -132,14 +180,28 @@ def read_basket_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """Edges ``(src, dst)`` from adjacency lines ``v n1,n2,...``."""
-    raw = spark.read.text(path).where(F.trim("value") != "")
-    head = F.split(F.trim("value"), r"\s+", 2)
-    src = head.getItem(0).cast("bigint")
-    tail = F.when(F.size(head) > 1, head.getItem(1)).otherwise(F.lit(""))
-    nbrs = F.filter(F.transform(F.split(tail, ",", -1), lambda t: F.trim(t)), lambda t: t != "")
-    return raw.select(src.alias("src"), F.explode(nbrs).alias("dst")).select(
-        "src", F.col("dst").cast("bigint").alias("dst")
-    )
+    return read_adjacency_lists(spark, path).select(F.col("member").alias("src"), F.explode("friends").alias("dst"))
+
+
+def read_adjacency_lists(spark: SparkSession, path: str) -> DataFrame:
+    """``(member, friends)`` of each adjacency line ``v n1,n2,...``.
+
+    Ids keep their order and repeats; tokens that aren't integers are ignored.
+    """
+    line = F.col("line")
+    member = F.substring_index(line, " ", 1)
+    friends = F.substr(line, F.length(member) + 2)
+    return read_lines(spark, path).select(member.try_cast("bigint").alias("member"), P.friend_ids(friends).alias("friends"))
+
+
+def write_adjacency_lists(lists: DataFrame, path: str) -> DataFrame:
+    """Save ``lists(member, friends)``, friends being text, as lines ``v n1,n2,...``.
+
+    Returns the rows that no line can hold: those with a null or a line break.
+    """
+    fits = F.coalesce(F.col("member").isNotNull() & ~F.col("friends").rlike(r"[\r\n]"), F.lit(False))
+    write_lines(lists.where(fits).select(F.concat_ws(" ", "member", "friends").alias("line")), path)
+    return lists.where(~fits).select("member", "friends")
 
 
 def write_adjacency(edges: DataFrame, path: str) -> None:
@@ -197,7 +259,7 @@ def write_ratings(ratings: DataFrame, path: str) -> None:
         F.coalesce(F.col("rating").cast("string"), F.lit("")),
         F.unix_seconds("rated_at").cast("string"),
     )
-    ratings.select(line.alias("value")).write.text(path)
+    _save_text(ratings.select(line), path)
 
 
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -220,8 +282,3 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_ratings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read ``user::film::rating::epoch`` text: ``(ratings, quarantine)``."""
     return parse_rating_lines(spark.read.text(path))
-
-
-def part_files(path: str) -> list[str]:
-    """Names of the data files of a written folder (local file systems)."""
-    return sorted(n for n in os.listdir(path) if not n.startswith(("_", ".")))

@@ -25,7 +25,7 @@ from quarry.plans import baskets as _baskets
 from quarry.plans import corpus as _corpus
 from quarry.plans import films as _films
 from quarry.plans import weblogs as _weblogs
-from quarry.session import cut_lineage, run_folder, table_path
+from quarry.session import run_folder, table_path
 from quarry.sources import tables as T
 from quarry.functions import parsing as P
 
@@ -33,10 +33,6 @@ from quarry.functions import parsing as P
 # Input of one micro-batch, however many files hold it.
 BATCH_BYTES = 16 << 30
 
-# Parts of the current-ratings table; a batch rewrites those it touches.
-RATING_PARTS = 64
-PART_LOG = "version int, part int, folder string"
-
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over the table ``<tables_dir>/<name>.parquet``.
@@ -148,57 +144,23 @@ def stream_item_supports(spark: SparkSession, tables_dir: str, state_dir: str |
 def stream_ratings_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge a stream of rating events into the current-ratings table.
 
-    Every batch validates its events against the film catalog, keeps the
-    latest event per (user, film) and merges it with the table: the later
-    ``rated_at`` wins, so earlier or repeated events change nothing.  The
-    table is dealt into parts by user, and a batch writes new versions of
-    only the parts that it touches.  A log under ``parts/`` names the folder
-    of each version; a replayed batch starts from the versions before it.
+    Every batch validates its events against the film catalog and adds the
+    latest one per (user, film) to the table's files.  Reading the table takes
+    the latest of all batches, so earlier, repeated or replayed events change
+    nothing.
     """
     state = state_dir or run_folder(spark, "stream-ratings")
     films = T.read_table(spark, tables_dir, "films")
+    save = _batch_writer(f"{state}/table")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        classified = T.classify_ratings(batch, films)
-        fresh = T.latest_per_key(
-            classified.where(F.col("reason").isNull()).select("user_id", "film_id", "rating", "rated_at")
-        )
-        fresh = cut_lineage(fresh.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(RATING_PARTS)).cast("int")))
-        touched = [row["part"] for row in fresh.select("part").distinct().collect()]
-        if not touched:
-            return
-        known = _rating_parts(spark, state, batch_id)
-        previous = _read_ratings(spark, [known[part] for part in touched if part in known])
-        merged = T.latest_per_key(previous.unionByName(fresh.drop("part")))
-        folder = f"{state}/table/v={batch_id}/attempt=a{uuid.uuid4().hex}"
-        merged.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(RATING_PARTS)).cast("int")).repartition(
-            "part"
-        ).write.partitionBy("part").parquet(folder)
-        log = [(batch_id, part, f"{folder}/part={part}") for part in touched]
-        spark.createDataFrame(log, PART_LOG).coalesce(1).write.mode("append").json(f"{state}/parts")
+        valid = T.classify_ratings(batch, films).where(F.col("reason").isNull())
+        save(T.latest_per_key(valid), batch_id)
 
     events = table_stream(spark, tables_dir, "ratings")
     _run(events.writeStream.foreachBatch(merge), f"{state}/checkpoint")
-    return _read_ratings(spark, list(_rating_parts(spark, state).values()))
-
-
-def _rating_parts(spark: SparkSession, state: str, before: int | None = None) -> dict[int, str]:
-    """The folder of each part's newest version, of those older than batch ``before``."""
-    try:
-        log = spark.read.schema(PART_LOG).json(f"{state}/parts")
-    except Exception as err:  # no batch has been merged yet
-        if "PATH_NOT_FOUND" in str(err):
-            return {}
-        raise
-    if before is not None:
-        log = log.where(F.col("version") < before)
-    newest = log.groupBy("part").agg(F.max(F.struct("version", "folder"))["folder"].alias("folder"))
-    return {row["part"]: row["folder"] for row in newest.collect()}
-
-
-def _read_ratings(spark: SparkSession, folders: list[str]) -> DataFrame:
     schema = "user_id bigint, film_id bigint, rating double, rated_at timestamp"
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return T.latest_per_key(_read_batches(spark, f"{state}/table", schema))
 
 
 # ------------------------------------------------------------ reference SQL

@@ -129,3 +129,42 @@ def test_triangle_estimate(spark):
     # Too few pairs to tell: the sample grows until it says enough.
     assert G.estimate_triangles(edges, 50).first()[0] == pytest.approx(exact, rel=0.05)
     assert G.estimate_triangles(edges.limit(0)).first()[0] == 0
+
+
+def _cores(edges):
+    """Core numbers by taking away the vertex with the fewest neighbours, again and again."""
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    degree, core, k = {v: len(n) for v, n in near.items()}, {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for other in near.pop(v):
+            near[other].discard(v)
+    return {(v, degree[v], core[v]) for v in core}
+
+
+def test_core_numbers(spark):
+    draw = random.Random(3)
+    edges = {tuple(sorted(draw.sample(range(40), 2))) for _ in range(120)}
+    edges |= {(100, i) for i in range(101, 140)} | {(i, i + 1) for i in range(200, 212)}
+    got = G.core_numbers(spark.createDataFrame(sorted(edges), "a long, b long"))
+    assert {tuple(r) for r in got.collect()} == _cores(edges)
+    assert G.core_numbers(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_hubs_and_authorities(spark):
+    draw = random.Random(4)
+    links = {(str(draw.randrange(12)), str(draw.randrange(15))) for _ in range(40)}
+    pages = {p for link in links for p in link}
+    hub = dict.fromkeys(pages, 1.0)
+    for _ in range(20):
+        authority = {p: sum(hub[a] for a, b in links if b == p) for p in pages}
+        authority = {p: x / max(authority.values()) for p, x in authority.items()}
+        hub = {p: sum(authority[b] for a, b in links if a == p) for p in pages}
+        hub = {p: x / max(hub.values()) for p, x in hub.items()}
+    got = {r.id: (r.hub, r.authority) for r in G.hubs_and_authorities(spark.createDataFrame(sorted(links), "src string, dst string")).collect()}
+    assert got == {p: (pytest.approx(hub[p]), pytest.approx(authority[p])) for p in pages}

@@ -163,3 +163,33 @@ def test_basket_lines_keep_order_and_repeats(spark, scratch):
     parsed, rejected = X.read_basket_lines(spark, f"{scratch}/baskets")
     assert [r["items"] for r in parsed.collect()] == [[3, 1, 3]]
     assert [tuple(r) for r in rejected.collect()] == [("1 x", "bad_token")]
+
+
+def test_text_that_begins_with_a_byte_order_mark_comes_back(spark, scratch):
+    rows = spark.createDataFrame([("\ufeffa b",), ("\ufeff\ufeffc",), ("d",)], "line string").repartition(3)
+    X.write_lines(rows, f"{scratch}/lines")
+    assert sorted(r.line for r in X.read_lines(spark, f"{scratch}/lines").collect()) == ["d", "\ufeffa b", "\ufeff\ufeffc"]
+    X.write_pairs(spark.createDataFrame([("\ufeffa", "b")], "x string, y string"), f"{scratch}/pairs")
+    assert [tuple(r) for r in X.read_pairs(spark, f"{scratch}/pairs").collect()] == [("\ufeffa", "b")]
+
+
+def test_named_files_hold_lines_in_order(spark, scratch):
+    rows = [
+        ("a.txt", 2, "second"), ("a.txt", 1, "\ufefffirst"), ("a.txt", 3, ""), ("a.txt", 3, ""), ("a.txt", 4, " ends in CR\r"),
+        ("a.txt", 5, None), ("a.txt", 6, "two\nlines"), ("a.txt", 7, "in\rside"), ("007", 1, "x"),
+        ("_hidden", 1, "x"), ("a/b", 1, "x"), (None, 1, "x"), ("notes.gz", 1, "x"),
+    ]
+    unwritten = X.write_named_files(spark.createDataFrame(rows, "doc string, line_no int, line string"), f"{scratch}/files")
+    assert sorted(r.reason for r in unwritten.collect()) == ["file_name"] * 4 + ["line_break"] * 2 + ["null"]
+    with open(f"{scratch}/files/a.txt", "rb") as file:
+        assert file.read().decode() == "\ufeff\ufefffirst\nsecond\n\n\n ends in CR\r\n"
+    back = sorted(tuple(r) for r in X.read_lines_with_file(spark, f"{scratch}/files").collect())
+    assert back == [("007", "x"), ("a.txt", ""), ("a.txt", ""), ("a.txt", " ends in CR"), ("a.txt", "second"), ("a.txt", "\ufefffirst")]
+
+
+def test_adjacency_lists_keep_order_and_repeats(spark, scratch):
+    rows = [(1, "2, 3,,x,2,1"), (2, ""), (3, None), (None, "4"), (4, "5\n6")]
+    unwritten = X.write_adjacency_lists(spark.createDataFrame(rows, "member long, friends string"), f"{scratch}/lists")
+    assert unwritten.count() == 3
+    back = {r.member: r.friends for r in X.read_adjacency_lists(spark, f"{scratch}/lists").collect()}
+    assert back == {1: [2, 3, 2, 1], 2: []}
