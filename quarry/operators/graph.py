@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.text import number_rows
 from quarry.session import cut_lineage
 
 # Largest number of neighbours of one vertex that one join block handles.
@@ -75,6 +76,63 @@ def wedges(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return neighbour_pairs(symmetric(edges), block)
 
 
+def suggest_neighbours(edges: DataFrame, k: int = 10, hub: int = DEFAULT_BLOCK) -> DataFrame:
+    """Up to ``k`` vertices for each that it isn't tied to, by common neighbours.
+
+    ``(member, rank, suggestion, common)``; ties go to the smaller suggestion.
+    Neighbour pairs are only formed around vertices of at most ``hub``
+    neighbours.  Those with more, the hubs, are counted by comparing the sets of
+    hubs that two vertices are tied to.  Vertices with equal sets count alike, so
+    each vertex meets just the first of them and not a hub's whole neighbourhood.
+    """
+    ties = cut_lineage(canonical_edges(edges))
+    near = symmetric(ties)
+    hubs = cut_lineage(near.groupBy("center").agg(F.count("*").alias("degree")).where(F.col("degree") > hub).select("center"))
+    pairs = neighbour_pairs(near.join(hubs, "center", "left_anti"))
+    both = pairs.select(F.col("a").alias("member"), F.col("b").alias("suggestion")).union(
+        pairs.select(F.col("b").alias("member"), F.col("a").alias("suggestion"))
+    )
+    common = both.groupBy("member", "suggestion").agg(F.count("*").alias("common"))
+    if not hubs.isEmpty():
+        common = _with_hubs(common, near, near.join(hubs, "center", "left_semi"), k)
+    tied = near.select(F.col("center").alias("member"), F.col("nbr").alias("suggestion"))
+    fresh = common.join(tied, ["member", "suggestion"], "left_anti")
+    best = Window.partitionBy("member").orderBy(F.desc("common"), F.asc("suggestion"))
+    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("member", "rank", "suggestion", "common")
+
+
+def _with_hubs(common: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> DataFrame:
+    """Common neighbours with the hubs among them, for all pairs that can be among the first ``k``.
+
+    ``common`` counts the other neighbours, ``fans(center, nbr)`` has the hubs' ties.
+    """
+    sets = fans.groupBy(F.col("nbr").alias("member")).agg(F.array_sort(F.collect_list("center")).alias("hubs"))
+    # A set is named by its smallest member; members are numbered set by set.
+    names = sets.groupBy("hubs").agg(F.min("member").alias("set"), F.count("*").alias("size"))
+    members = cut_lineage(number_rows(sets.join(names, "hubs"), [F.asc("set"), F.asc("member")]))
+    firsts = members.groupBy("set", "size").agg(F.min("position").alias("start"))
+    by_hub = names.select("set", F.explode("hubs").alias("hub"))
+    alike = by_hub.join(by_hub.select(F.col("set").alias("other"), "hub"), "hub").select("set", "other").distinct()
+
+    # Ties are no suggestions, so a vertex looks as much further into a set as it has ties there.
+    known = near.join(members.select(F.col("member").alias("nbr"), F.col("set").alias("other")), "nbr")
+    known = known.groupBy(F.col("center").alias("member"), "other").agg(F.count("*").alias("known"))
+    meets = members.select("member", "set").join(alike, "set").join(known, ["member", "other"], "left")
+    meets = meets.join(firsts.withColumnRenamed("set", "other"), "other")
+    last = F.col("start") + F.least(F.col("size") - 1, F.lit(k) + F.coalesce("known", F.lit(0)))
+    meets = meets.select("member", F.explode(F.sequence("start", last)).alias("position"))
+    found = meets.join(members.select("position", F.col("member").alias("suggestion")), "position")
+    found = found.where(F.col("member") != F.col("suggestion")).select("member", "suggestion", F.lit(0).alias("common"))
+
+    counts = common.union(found).groupBy("member", "suggestion").agg(F.sum("common").alias("common"))
+    counts = counts.join(members.select("member", "hubs"), "member", "left")
+    counts = counts.join(members.select(F.col("member").alias("suggestion"), F.col("hubs").alias("theirs")), "suggestion", "left")
+    shared = F.coalesce(F.size(F.array_intersect("hubs", "theirs")), F.lit(0))
+    shared = F.when(F.col("hubs").isNotNull() & F.col("theirs").isNotNull(), shared).otherwise(0)
+    return counts.select("member", "suggestion", (F.col("common") + shared).alias("common"))
+
+
 def oriented_edges(edges: DataFrame) -> DataFrame:
     """Edges ``(center, nbr)`` pointing from the lower to the higher ``(degree, id)``.
 

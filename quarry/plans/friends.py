@@ -8,7 +8,7 @@ non-numeric tokens, all of which add nothing.  Ties are the edge table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph as G
@@ -107,24 +107,9 @@ def clustering_coefficient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to ten non-friends per member, most common friends first.
-
-    Common friends are counted from the neighbour pairs of every member
-    (salted for high-degree members), both directions of each pair, minus
-    existing ties; the per-member top ten is a ranked window whose limit
-    Spark applies before the window's shuffle.
-    """
-    ties = cut_lineage(_ties(spark, tables_dir))
-    pairs = G.wedges(ties)
-    both = pairs.select(F.col("a").alias("member"), F.col("b").alias("suggestion")).union(
-        pairs.select(F.col("b").alias("member"), F.col("a").alias("suggestion"))
-    )
-    common = both.groupBy("member", "suggestion").agg(F.count("*").alias("common"))
-    tied = G.symmetric(ties).select(F.col("center").alias("member"), F.col("nbr").alias("suggestion"))
-    fresh = common.join(tied, ["member", "suggestion"], "left_anti")
-    w = Window.partitionBy("member").orderBy(F.desc("common"), F.asc("suggestion"))
-    ranked = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= SUGGESTIONS)
-    return ranked.select("member", F.col("rank").cast("int").alias("rank"), "suggestion", "common")
+    """Up to ten non-friends per member, most common friends first."""
+    found = G.suggest_neighbours(_ties(spark, tables_dir), SUGGESTIONS)
+    return found.select("member", F.col("rank").cast("int").alias("rank"), "suggestion", "common")
 
 
 # ------------------------------------------------------------ reference SQL

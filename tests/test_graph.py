@@ -168,3 +168,33 @@ def test_hubs_and_authorities(spark):
         hub = {p: x / max(hub.values()) for p, x in hub.items()}
     got = {r.id: (r.hub, r.authority) for r in G.hubs_and_authorities(spark.createDataFrame(sorted(links), "src string, dst string")).collect()}
     assert got == {p: (pytest.approx(hub[p]), pytest.approx(authority[p])) for p in pages}
+
+
+def _suggestions(edges, k):
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    out = set()
+    for m in near:
+        common = [(-len(near[m] & near[x]), x) for x in near if x != m and x not in near[m] and near[m] & near[x]]
+        out |= {(m, i + 1, x, -n) for i, (n, x) in enumerate(sorted(common)[:k])}
+    return out
+
+
+def test_suggestions_with_hubs_equal_all_pairs(spark):
+    draw = random.Random(5)
+    edges = {tuple(sorted(draw.sample(range(60), 2))) for _ in range(150)}
+    edges |= {(h, i) for h in (0, 1, 2) for i in range(3, 60) if draw.random() < 0.6}
+    frame = spark.createDataFrame(sorted(edges), "a long, b long")
+    for hub in (8, 20, 1000):
+        assert {tuple(r) for r in G.suggest_neighbours(frame, 4, hub).collect()} == _suggestions(edges, 4)
+
+
+def test_a_star_forms_few_pairs(spark):
+    fans = spark.range(1, 3001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    near = G.symmetric(fans)
+    none = spark.createDataFrame([], "member long, suggestion long, common long")
+    assert G._with_hubs(none, near, near.where("center = 0"), 10).count() <= 3000 * 12
+    got = G.suggest_neighbours(fans, 10, 100).where("member = 5").orderBy("rank")
+    assert [r.suggestion for r in got.collect()] == [1, 2, 3, 4, 6, 7, 8, 9, 10, 11]
