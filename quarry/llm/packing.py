@@ -55,8 +55,13 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int
             ids = batch.column(0).to_pylist()
             for block in text_blocks(batch.column(1), TOKENIZE_BYTES):
                 tokens, first = tokenize(block, codes, end_id)
+                controls = control_rows(block, codes.encoding)
                 for i in range(block.rows):
-                    bins.add(ids[block.first + i], tokens[first[i] : first[i + 1]])
+                    own = tokens[first[i] : first[i + 1]]
+                    if i in controls:
+                        spelled = codes.encoding.encode(block.text(i).decode(), allowed_special="all")
+                        own = np.array([*spelled, end_id], np.uint32)
+                    bins.add(ids[block.first + i], own)
                 yield bins.take()
         bins.finish()
         yield bins.take()
@@ -119,9 +124,9 @@ class Sequences:
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a `tokenizers` JSON file, as a tiktoken encoding: the
-    same ids, several times faster on short pieces. Control tokens that a text
-    spells out are ordinary text."""
-    model = json.loads(Path(path).read_text())["model"]
+    same ids, several times faster on short pieces."""
+    whole = json.loads(Path(path).read_text())
+    model, controls = whole["model"], {token["content"]: token["id"] for token in whole.get("added_tokens") or []}
     # These files write byte b as a printable character: itself or one above 255.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -131,7 +136,19 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     if ids != sorted(ids):
         raise ValueError(f"{path}: merges must be in the order of their ids")
     ranks = {bytes(map(to_byte.__getitem__, token)): model["vocab"][token] for token in [*to_byte, *merged]}
-    return tiktoken.Encoding("bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=controls)
+
+
+def control_rows(block: Block, encoding: tiktoken.Encoding) -> set[int]:
+    """The rows whose texts spell out a control token, which has an id of its own."""
+    data, rows = block.data.tobytes(), set()
+    for token in encoding.special_tokens_set:
+        at = data.find(token.encode())
+        while at >= 0:
+            row = int(np.searchsorted(block.offsets, at, "right")) - 1
+            rows.add(row)
+            at = data.find(token.encode(), max(at + 1, int(block.offsets[row + 1])))
+    return rows
 
 
 class WordCodes:

@@ -81,7 +81,6 @@ def test_packing_keeps_every_token_once_and_fills_sequences(docs, no_docs, tmp_p
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = pack(docs.repartition(2), path, capacity=64).collect()
     texts = Counter(tuple([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for _, t in TEXTS)
     rebuilt, sequences = defaultdict(list), defaultdict(list)
@@ -109,6 +108,21 @@ def test_packing_keeps_every_token_once_and_fills_sequences(docs, no_docs, tmp_p
         pack(docs, str(other)).collect()
 
 
+def test_packing_gives_control_tokens_in_texts_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up: texts that spell out the tokenizer's control token, or nearly.
+    texts = ["a  <|endoftext|> b", "<|endoftext|>", "ends in <|endof", "text|> begins", "", "é<|endoftext|><|endoftext|>\n\n x", "plain"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = defaultdict(list)
+    for p in sorted(pack(rows, path).collect(), key=lambda p: p.start):
+        found[p.doc_id] += np.frombuffer(p.token_ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(path)
+    assert found == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert found[1] == [tokenizer.token_to_id("<|endoftext|>"), 1]
+
+
 def test_repeated_passages_match_brute_force(docs, no_docs):
     def key(i):
         return 2**63 - 1 if i is None else i
