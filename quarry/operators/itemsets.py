@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -188,16 +190,78 @@ def next_candidates(pairs: DataFrame) -> DataFrame:
     return found.select(F.col("center").alias("a"), F.col("a").alias("b"), F.col("b").alias("c"))
 
 
+#: Baskets that one task looks through for the triples of one item.
+BASKETS_AT_ONCE = 1 << 20
+#: Pairs that a task lists at once.
+PAIRS_AT_ONCE = 1 << 22
+
+
 def frequent_triples(baskets: DataFrame, pairs: DataFrame, min_count: int = 12) -> DataFrame:
     """``(a, b, c, count)`` for triples in at least ``min_count`` baskets.
 
-    Candidates are the triples whose three pairs are all frequent; they are
-    looked for inside each basket, whose pairs are never listed.
+    Candidates are the triples whose three pairs are all in ``pairs``.  They
+    are far more than the frequent ones, so they are never listed: each triple
+    is counted where the baskets with its rarest item meet, as a pair of the
+    more common items in them.  Only frequent triples are matched to ``pairs``.
     """
-    closing = pairs.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    candidates = next_candidates(pairs).join(closing, ["b", "c"], "left_semi")
-    counted = count_sets(baskets, candidates.select(F.array("a", "b", "c").alias("items"))).where(F.col("count") >= min_count)
-    return counted.select(*(F.col("items")[i].alias(c) for i, c in enumerate("abc")), "count")
+    kind = dict(baskets.dtypes)["items"].removeprefix("array<").removesuffix(">")
+    counts = cut_lineage(item_counts(baskets).where(F.col("count") >= min_count))
+    long = baskets.select("basket_id", F.explode("items").alias("item")).join(counts, "item")
+    common_first = F.sort_array(F.collect_list(F.struct("count", "item")), asc=False)
+    ordered = long.groupBy("basket_id").agg(common_first.alias("sorted")).where(F.size("sorted") >= 3)
+    # A very common item has its baskets dealt to several groups.
+    parts = F.ceil(F.col("rarest.count") / F.lit(BASKETS_AT_ONCE)).cast("int")
+    by_rarest = ordered.select("basket_id", "sorted", F.posexplode("sorted").alias("place", "rarest")).where(F.col("place") >= 2).select(
+        F.col("rarest.item").alias("item"),
+        parts.alias("parts"),
+        F.pmod(F.xxhash64("basket_id"), parts).cast("int").alias("part"),
+        F.array_sort(F.slice("sorted.item", 1, F.col("place"))).alias("others"),
+    )
+
+    def count(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        item, parts, _ = key
+        least = min_count if parts.as_py() == 1 else 1
+        a, b, n = _count_inner_pairs(group.column("others").combine_chunks(), least)
+        return pa.table({"item": pa.repeat(item, len(n)), "b": a, "c": b, "count": n})
+
+    found = by_rarest.groupBy("item", "parts", "part").applyInArrow(count, f"item {kind}, b {kind}, c {kind}, count long")
+    triple = F.array_sort(F.array("item", "b", "c"))
+    counted = found.groupBy(triple.alias("items")).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    triples = counted.select(*(F.col("items")[i].alias(c) for i, c in enumerate("abc")), "count")
+    for first, second in ("ab", "ac", "bc"):
+        triples = triples.join(pairs.select(F.col("a").alias(first), F.col("b").alias(second)), [first, second], "left_semi")
+    return triples.select("a", "b", "c", "count")
+
+
+def _count_inner_pairs(lists: pa.ListArray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(a, b, count) of the pairs ``a < b`` that are in at least ``least`` of the ascending lists."""
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    values, number, often = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    kept = often[number] >= least
+    row, number = row[kept], number[kept]
+    pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    waiting: list[np.ndarray] = []
+
+    def merge() -> None:
+        nonlocal pairs, counts
+        new, n = np.unique(np.concatenate(waiting), return_counts=True)
+        both, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
+        pairs, counts = both, np.bincount(place, np.concatenate([counts, n]), len(both)).astype(np.int64)
+        waiting.clear()
+
+    first = np.arange(len(row))
+    for apart in range(1, len(row)):
+        first = first[: np.searchsorted(first, len(row) - apart)]
+        first = first[row[first] == row[first + apart]]
+        if not len(first):
+            break
+        waiting.append(number[first] * len(values) + number[first + apart])
+        if sum(map(len, waiting)) >= PAIRS_AT_ONCE:
+            merge()
+    if waiting:
+        merge()
+    frequent = counts >= least
+    return values[pairs[frequent] // len(values)], values[pairs[frequent] % len(values)], counts[frequent]
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int, num_partitions: int | None = None) -> DataFrame:

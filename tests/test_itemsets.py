@@ -74,6 +74,19 @@ def test_triples_and_candidates(market):
     assert cands == {(*p, q[1]) for p, q in itertools.combinations(frequent, 2) if p[0] == q[0]}
 
 
+def test_triples_of_common_items_are_counted_in_parts(market, monkeypatch):
+    monkeypatch.setattr(I, "BASKETS_AT_ONCE", 4)
+    pairs = I.apriori_pairs(market, 6)
+    got = {(r.a, r.b, r.c): r["count"] for r in I.frequent_triples(market, pairs, 6).collect()}
+    assert got == counted(3, 6)
+
+
+def test_inner_pairs_listed_in_steps(monkeypatch):
+    monkeypatch.setattr(I, "PAIRS_AT_ONCE", 5)
+    a, b, n = I._count_inner_pairs(pa.array([*BASKETS, []], pa.list_(pa.int64())), 6)
+    assert dict(zip(zip(a.tolist(), b.tolist()), n.tolist())) == counted(2, 6)
+
+
 def test_random_split_is_stable_and_balanced(spark):
     df = spark.range(0, 20000).withColumnRenamed("id", "basket_id")
     one = {r.basket_id: r.chunk for r in I.random_split(df, "basket_id", (10, 10), 0).collect()}
