@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import parsing as P
@@ -187,6 +188,25 @@ def test_named_files_hold_lines_in_order(spark, scratch):
     assert back == [("007", "x"), ("a.txt", ""), ("a.txt", ""), ("a.txt", " ends in CR"), ("a.txt", "second"), ("a.txt", "\ufefffirst")]
 
 
+def test_named_files_are_written_where_their_lines_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(X, "_name_files", lambda *_: pytest.fail("files are named one by one"))
+    rows = spark.range(500).selectExpr("concat('doc-', id % 50) AS doc", "id AS line_no", "concat('line ', id) AS line")
+    assert X.write_named_files(rows, f"{scratch}/files").count() == 0
+    assert sorted(os.listdir(f"{scratch}/files")) == sorted(f"doc-{i}" for i in range(50))
+    with open(f"{scratch}/files/doc-7") as file:
+        assert file.read().split("\n") == [*(f"line {i}" for i in range(7, 500, 50)), ""]
+    with pytest.raises(FileExistsError):
+        X.write_named_files(rows, f"{scratch}/files")
+
+
+def test_files_are_named_on_file_systems_that_only_spark_opens(spark, scratch, monkeypatch):
+    monkeypatch.setattr(X, "_qualified", lambda *_: "unknown://host/files")
+    rows = spark.createDataFrame([("a", 2, "y"), ("a", 1, "\ufeffx"), ("b", 1, "z")], "doc string, line_no int, line string")
+    X.write_named_files(rows, f"{scratch}/files")
+    back = sorted(tuple(r) for r in X.read_lines_with_file(spark, f"{scratch}/files").collect())
+    assert back == [("a", "y"), ("a", "\ufeffx"), ("b", "z")]
+
+
 def test_adjacency_lists_keep_order_and_repeats(spark, scratch):
     rows = [(1, "2, 3,,x,2,1"), (2, ""), (3, None), (None, "4"), (4, "5\n6")]
     unwritten = X.write_adjacency_lists(spark.createDataFrame(rows, "member long, friends string"), f"{scratch}/lists")
