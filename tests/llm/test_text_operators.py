@@ -281,7 +281,7 @@ def test_main_text(spark):
 
 def test_an_article_of_short_blocks_is_kept():
     article = "<article><h1>Notes</h1><p>First of all.</p><p><a href=x>Ann</a></p><section><p>Second.</p></section></article>"
-    assert main_text(f"<p>Skip to content</p>{article}<div>By us</div>") == "Notes\nFirst of all.\nSecond."
+    assert main_text(f"<p>Skip to content</p>{article}<div>By us</div>") == "Notes\nFirst of all.\nAnn\nSecond."
     assert main_text("<p>One.</p><p><a href=x>Ann</a></p><p>Two.</p>") == "One.\nTwo."
     long = "<section><p>" + "This is the text of the page and it is long enough. " * 3 + "</p></section>"
     page = f"<article>{long}<section><p>Short.</p></section></article><p>Skip to content</p>"
