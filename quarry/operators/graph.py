@@ -438,20 +438,33 @@ def hubs_and_authorities(links: DataFrame, rounds: int = 20) -> DataFrame:
     that link to it, and its hub score the sum of the authorities it links to.
     ``links(src, dst)`` has each link once.  Scores only count relative to each
     other, so they are scaled every few rounds, long before they can overflow.
+    Links are kept dealt by either end, so that a round shuffles only scores.
     """
     links = cut_lineage(links.select("src", "dst"))
+    outward, inward = _dealt(links, "src"), _dealt(links, "dst")
     hubs = links.select(F.col("src").alias("id"), F.lit(1.0).alias("hub")).distinct()
     for number in range(1, rounds + 1):
-        into = links.join(hubs, F.col("src") == F.col("id")).groupBy("dst").agg(F.sum("hub").alias("authority"))
+        into = outward.join(hubs, F.col("src") == F.col("id")).groupBy("dst").agg(F.sum("hub").alias("authority"))
         last = number == rounds
         if last:
             into = _scaled(into, "authority")
-        hubs = links.join(into, "dst").groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("hub"))
+        hubs = inward.join(into, "dst").groupBy(F.col("src").alias("id")).agg(F.sum("authority").alias("hub"))
         hubs = _scaled(hubs, "hub") if last or number % 4 == 0 else cut_lineage(hubs)
+    outward.unpersist()
+    inward.unpersist()
     both = hubs.join(into.withColumnRenamed("dst", "id"), "id", "full")
     return both.select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"), F.coalesce("authority", F.lit(0.0)).alias("authority"))
 
 
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` kept for a loop that joins them by ``key``: dealt and sorted by it once."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    # Plans know how a kept table is dealt only once it is there.
+    kept.count()
+    return kept
+
+
 def _scaled(scores: DataFrame, column: str) -> DataFrame:
     """The scores divided by the largest one."""
     largest = Observation()

@@ -198,3 +198,13 @@ def test_a_star_forms_few_pairs(spark):
     assert G._with_hubs(none, near, near.where("center = 0"), 10).count() <= 3000 * 12
     got = G.suggest_neighbours(fans, 10, 100).where("member = 5").orderBy("rank")
     assert [r.suggestion for r in got.collect()] == [1, 2, 3, 4, 6, 7, 8, 9, 10, 11]
+
+
+def test_hub_rounds_shuffle_no_links(spark, monkeypatch):
+    links = spark.createDataFrame([("a", "b"), ("a", "c"), ("d", "c"), ("c", "c")], "src string, dst string")
+    dealt, real = [], G._dealt
+    monkeypatch.setattr(G, "_dealt", lambda rows, key: dealt.append((key, real(rows, key))) or dealt[-1][1])
+    found = {r.id: (round(r.hub, 4), round(r.authority, 4)) for r in G.hubs_and_authorities(links, 1).collect()}
+    assert found == {"a": (1.0, 0.0), "b": (0.0, 0.3333), "c": (0.75, 1.0), "d": (0.75, 0.0)}
+    assert [key for key, _ in dealt] == ["src", "dst"]
+    assert not any(rows.is_cached for _, rows in dealt)
