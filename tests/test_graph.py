@@ -104,6 +104,35 @@ def test_keep_all_and_fixed_point(spark):
     assert set(twenty) == set(ids) and min(twenty.values()) >= 0.15
 
 
+def _fixed_ranks(links, damping):
+    pages, rank = {p for link in links for p in link}, {}
+    out = {p: sum(a == p for a, _ in links) for p in pages}
+    for _ in range(300):
+        got = dict.fromkeys(pages, 0.0)
+        for a, b in links:
+            got[b] += rank.get(a, 1.0) / out[a]
+        rank = {p: 1 - damping + damping * got[p] for p in pages}
+    return rank
+
+
+def test_fixed_point_takes_few_rounds(spark, monkeypatch):
+    draw, rounds = random.Random(7), []
+    links = sorted({(str(draw.randrange(60)), str(draw.randrange(80))) for _ in range(300)})
+    for name in ("contributions", "pagerank_step"):
+        real = getattr(G, name)
+        monkeypatch.setattr(G, name, lambda *args, real=real: rounds.append(1) or real(*args))
+    got = {r.id: r.rank for r in G.pagerank_fixed_point(spark.createDataFrame(links, "src string, dst string")).collect()}
+    assert got == {p: pytest.approx(r, rel=1e-6) for p, r in _fixed_ranks(links, 0.85).items()}
+    assert len(rounds) <= 30
+
+
+def test_fixed_point_is_found_when_mixing_fails(spark, monkeypatch):
+    monkeypatch.setattr(G, "_cancelling", lambda products: [3.0] + [0.0] * (len(products) - 1))
+    links = [("a", "b"), ("b", "a"), ("b", "c"), ("c", "c"), ("d", "a")]
+    got = {r.id: r.rank for r in G.pagerank_fixed_point(spark.createDataFrame(links, "src string, dst string"), 0.3, 1e-3).collect()}
+    assert got == {p: pytest.approx(r, rel=1e-3) for p, r in _fixed_ranks(links, 0.3).items()}
+
+
 def test_lookup_labels(spark):
     df = spark.createDataFrame([("1",), ("2",)], "id string")
     labels = spark.createDataFrame([("1", "b"), ("1", "a"), ("3", "c")], "id string, url string")
