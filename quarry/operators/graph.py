@@ -77,7 +77,11 @@ def wedges(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return neighbour_pairs(symmetric(edges), block)
 
 
-def suggest_neighbours(edges: DataFrame, k: int = 10, hub: int = DEFAULT_BLOCK) -> DataFrame:
+#: Neighbour pairs that one task counts at once.
+PAIRS_AT_ONCE = 2_000_000
+
+
+def suggest_neighbours(edges: DataFrame, k: int = 10, hub: int = DEFAULT_BLOCK, at_once: int = PAIRS_AT_ONCE) -> DataFrame:
     """Up to ``k`` vertices for each that it isn't tied to, by common neighbours.
 
     ``(member, rank, suggestion, common)``; ties go to the smaller suggestion.
@@ -85,36 +89,55 @@ def suggest_neighbours(edges: DataFrame, k: int = 10, hub: int = DEFAULT_BLOCK)
     neighbours.  Those with more, the hubs, are counted by comparing the sets of
     hubs that two vertices are tied to.  Vertices with equal sets count alike, so
     each vertex meets just the first of them and not a hub's whole neighbourhood.
+    Pairs are dealt by member into as many parts as their number calls for, so
+    that a task's share of them doesn't grow with the graph.
     """
     ties = cut_lineage(canonical_edges(edges))
     near = symmetric(ties)
-    hubs = cut_lineage(near.groupBy("center").agg(F.count("*").alias("degree")).where(F.col("degree") > hub).select("center"))
-    pairs = neighbour_pairs(near.join(hubs, "center", "left_anti"))
-    both = pairs.select(F.col("a").alias("member"), F.col("b").alias("suggestion")).union(
-        pairs.select(F.col("b").alias("member"), F.col("a").alias("suggestion"))
+    sizes = cut_lineage(near.groupBy("center").agg(F.count("*").alias("degree")))
+    hubs = sizes.where(F.col("degree") > hub).select("center")
+    fans = None if hubs.isEmpty() else near.join(hubs, "center", "left_semi")
+    if fans is None:
+        around = near.select("center", F.struct("nbr", F.lit(None).cast("array<bigint>").alias("hubs")).alias("nbr"))
+    else:
+        sets = _hub_sets(fans).withColumnRenamed("member", "nbr")
+        around = near.join(hubs, "center", "left_anti").join(sets, "nbr", "left").select("center", F.struct("nbr", "hubs").alias("nbr"))
+    # Both members' hubs come along with each pair; most have none.
+    shared = F.when(F.col("a.hubs").isNotNull() & F.col("b.hubs").isNotNull(), F.size(F.array_intersect("a.hubs", "b.hubs"))).otherwise(0)
+    pairs = neighbour_pairs(around).select(F.col("a.nbr").alias("a"), F.col("b.nbr").alias("b"), shared.alias("shared"))
+    ways = [F.struct(F.col(x).alias("member"), F.col(y).alias("suggestion")) for x, y in ("ab", "ba")]
+    both = pairs.select(F.inline(F.array(*ways)), F.lit(1).alias("common"), "shared")
+    if fans is not None:
+        both = _with_hubs(both, near, fans, k)
+    both = both.withColumn("tied", F.lit(False)).union(near.select("center", "nbr", F.lit(0), F.lit(0), F.lit(True)))
+    d = F.col("degree")
+    formed = sizes.where(d <= hub).agg(F.sum(d * (d - 1))).first()[0] or 0
+    parts = max(int(ties.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(formed / at_once))
+    counts = both.repartition(parts, "member").groupBy("member", "suggestion").agg(
+        (F.sum("common") + F.max("shared")).alias("common"), F.max("tied").alias("tied")
     )
-    common = both.groupBy("member", "suggestion").agg(F.count("*").alias("common"))
-    if not hubs.isEmpty():
-        common = _with_hubs(common, near, near.join(hubs, "center", "left_semi"), k)
-    tied = near.select(F.col("center").alias("member"), F.col("nbr").alias("suggestion"))
-    fresh = common.join(tied, ["member", "suggestion"], "left_anti")
     best = Window.partitionBy("member").orderBy(F.desc("common"), F.asc("suggestion"))
-    ranked = fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = counts.where(~F.col("tied")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("member", "rank", "suggestion", "common")
 
 
-def _with_hubs(common: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> DataFrame:
-    """Common neighbours with the hubs among them, for all pairs that can be among the first ``k``.
+def _hub_sets(fans: DataFrame) -> DataFrame:
+    """``(member, hubs)`` of every vertex tied to a hub; ``fans(center, nbr)`` has the hubs' ties."""
+    return fans.groupBy(F.col("nbr").alias("member")).agg(F.array_sort(F.collect_list("center")).alias("hubs"))
+
+
+def _with_hubs(pairs: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> DataFrame:
+    """``pairs``, and all pairs that can be among the first ``k`` for the hubs alone that they share.
 
-    ``common`` counts the other neighbours, ``fans(center, nbr)`` has the hubs' ties.
+    The latter have 0 in ``common`` and the number of their hubs in ``shared``.
     """
-    sets = fans.groupBy(F.col("nbr").alias("member")).agg(F.array_sort(F.collect_list("center")).alias("hubs"))
+    sets = _hub_sets(fans)
     # A set is named by its smallest member; members are numbered set by set.
     names = sets.groupBy("hubs").agg(F.min("member").alias("set"), F.count("*").alias("size"))
     members = cut_lineage(number_rows(sets.join(names, "hubs"), [F.asc("set"), F.asc("member")]))
     firsts = members.groupBy("set", "size").agg(F.min("position").alias("start"))
     by_hub = names.select("set", F.explode("hubs").alias("hub"))
-    alike = by_hub.join(by_hub.select(F.col("set").alias("other"), "hub"), "hub").select("set", "other").distinct()
+    alike = by_hub.join(by_hub.select(F.col("set").alias("other"), "hub"), "hub").groupBy("set", "other").agg(F.count("*").cast("int").alias("shared"))
 
     # Ties are no suggestions, so a vertex looks as much further into a set as it has ties there.
     known = near.join(members.select(F.col("member").alias("nbr"), F.col("set").alias("other")), "nbr")
@@ -122,16 +145,10 @@ def _with_hubs(common: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> D
     meets = members.select("member", "set").join(alike, "set").join(known, ["member", "other"], "left")
     meets = meets.join(firsts.withColumnRenamed("set", "other"), "other")
     last = F.col("start") + F.least(F.col("size") - 1, F.lit(k) + F.coalesce("known", F.lit(0)))
-    meets = meets.select("member", F.explode(F.sequence("start", last)).alias("position"))
+    meets = meets.select("member", "shared", F.explode(F.sequence("start", last)).alias("position"))
     found = meets.join(members.select("position", F.col("member").alias("suggestion")), "position")
-    found = found.where(F.col("member") != F.col("suggestion")).select("member", "suggestion", F.lit(0).alias("common"))
-
-    counts = common.union(found).groupBy("member", "suggestion").agg(F.sum("common").alias("common"))
-    counts = counts.join(members.select("member", "hubs"), "member", "left")
-    counts = counts.join(members.select(F.col("member").alias("suggestion"), F.col("hubs").alias("theirs")), "suggestion", "left")
-    shared = F.coalesce(F.size(F.array_intersect("hubs", "theirs")), F.lit(0))
-    shared = F.when(F.col("hubs").isNotNull() & F.col("theirs").isNotNull(), shared).otherwise(0)
-    return counts.select("member", "suggestion", (F.col("common") + shared).alias("common"))
+    found = found.where(F.col("member") != F.col("suggestion")).select("member", "suggestion", F.lit(0).alias("common"), "shared")
+    return pairs.unionByName(found, allowMissingColumns=True)
 
 
 def oriented_edges(edges: DataFrame) -> DataFrame:

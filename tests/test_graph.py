@@ -220,6 +220,16 @@ def test_suggestions_with_hubs_equal_all_pairs(spark):
         assert {tuple(r) for r in G.suggest_neighbours(frame, 4, hub).collect()} == _suggestions(edges, 4)
 
 
+def test_suggestions_are_counted_in_more_parts_for_more_pairs(spark):
+    draw = random.Random(6)
+    edges = {tuple(sorted(draw.sample(range(60), 2))) for _ in range(200)}
+    near = [v for edge in edges for v in edge]
+    pairs = sum(near.count(v) * (near.count(v) - 1) for v in set(near))
+    got = G.suggest_neighbours(spark.createDataFrame(sorted(edges), "a long, b long"), 4, at_once=50)
+    assert got.rdd.getNumPartitions() >= pairs / 50 > 16
+    assert {tuple(r) for r in got.collect()} == _suggestions(edges, 4)
+
+
 def test_a_star_forms_few_pairs(spark):
     fans = spark.range(1, 3001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
     near = G.symmetric(fans)
