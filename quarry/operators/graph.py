@@ -235,21 +235,55 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Every vertex starts with its degree as an upper bound.  In each round it takes
     the largest k that k of its neighbours' bounds reach, until nothing changes.
-    Neighbours are counted by bound first, so a celebrity brings few rows.
+    A vertex keeps how many neighbours reach each level up to its own bound, so
+    only vertices whose bound fell tell their neighbours, and a round without
+    many falls is cheap.
     """
-    near = cut_lineage(symmetric(canonical_edges(edges)))
-    bounds = cut_lineage(near.groupBy("center").agg(F.count("*").alias("degree")).withColumn("core", F.col("degree")))
-    downwards = Window.partitionBy("center").orderBy(F.desc("reach"))
+    near = _dealt(symmetric(canonical_edges(edges)), "center")
+    # Few bytes a vertex, but some work: as many tasks as for the ties.
+    partitions = near.rdd.getNumPartitions()
+    bounds = cut_lineage(_first_bounds(near).repartition(partitions, "center"))
     while True:
-        others = bounds.select(F.col("center").alias("nbr"), F.col("core").alias("reach"))
-        reached = near.join(others, "nbr").groupBy("center", "reach").agg(F.count("*").alias("n"))
-        reached = reached.withColumn("n", F.sum("n").over(downwards))
-        lower = reached.groupBy("center").agg(F.max(F.least("n", "reach")).alias("lower"))
+        fallen = bounds.where(F.col("core") < F.col("before")).select("center", "before", "core")
+        told = near.join(fallen, "center").groupBy(F.col("nbr").alias("center"), "before", "core").agg(F.count("*").alias("n"))
+        told = told.repartition(partitions, "center").groupBy("center").agg(F.collect_list(F.struct("before", "core", "n")).alias("falls"))
+
+        def left(n: Column, below: Column) -> Column:
+            lost = F.filter("falls", lambda f: (f["core"] <= below) & (f["before"] > below))
+            return n - F.aggregate(lost, F.lit(0).cast("bigint"), lambda total, f: total + f["n"])
+
+        after = bounds.join(told, "center", "left").select(
+            "center", "degree", F.col("core").alias("before"),
+            F.when(F.col("falls").isNull(), F.col("reached")).otherwise(F.transform("reached", left)).alias("reached"),
+        )
+        core = F.size(F.filter("reached", lambda n, below: n > below))
+        after = after.withColumn("core", core.cast("bigint")).withColumn("reached", F.slice("reached", 1, F.col("core").cast("int")))
         changes = Observation()
-        after = bounds.join(lower, "center").select("center", "degree", F.least("core", "lower").alias("core"), (F.col("lower") < F.col("core")).alias("fell"))
-        bounds = cut_lineage(after.observe(changes, F.count_if("fell").alias("fell")).drop("fell"))
+        bounds = cut_lineage(after.observe(changes, F.count_if(F.col("core") < F.col("before")).alias("fell")))
         if not changes.get["fell"]:
-            return bounds.withColumnRenamed("center", "member")
+            near.unpersist()
+            return bounds.select(F.col("center").alias("member"), "degree", "core")
+
+
+def _first_bounds(near: DataFrame) -> DataFrame:
+    """``(center, degree, before, core, reached)`` after a first round from the degrees.
+
+    ``reached`` has the number of neighbours that reach 1, 2 and so on up to ``core``.
+    Neighbours are counted by degree first, so a celebrity brings few rows.
+    """
+    degree = near.groupBy("center").agg(F.count("*").alias("degree"))
+    counts = near.join(degree, "center").groupBy(F.col("nbr").alias("center"), F.col("degree").alias("reach")).agg(F.count("*").alias("n"))
+    downwards = Window.partitionBy("center").orderBy(F.desc("reach"))
+    counts = counts.withColumn("n", F.sum("n").over(downwards))
+    levels = counts.groupBy("center").agg(
+        F.max(F.least("n", "reach")).alias("core"), F.collect_list(F.struct("reach", "n")).alias("levels")
+    )
+
+    def reaching(level: Column) -> Column:
+        return F.array_max(F.transform(F.filter("levels", lambda at: at["reach"] >= level), lambda at: at["n"]))
+
+    reached = F.transform(F.sequence(F.lit(1).cast("bigint"), F.col("core")), reaching)
+    return degree.join(levels, "center").select("center", "degree", F.col("degree").alias("before"), "core", reached.alias("reached"))
 
 
 def triangles_per_vertex(tris: DataFrame) -> DataFrame:

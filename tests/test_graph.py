@@ -185,6 +185,17 @@ def test_core_numbers(spark):
     assert G.core_numbers(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_core_numbers_keep_ties_dealt(spark, monkeypatch):
+    dealt, real = [], G._dealt
+    monkeypatch.setattr(G, "_dealt", lambda rows, key: dealt.append((key, real(rows, key))) or dealt[-1][1])
+    # A clique, a weaker one tied to it and a tail, so that bounds fall one after another.
+    edges = set(itertools.combinations(range(9), 2)) | set(itertools.combinations(range(20, 25), 2))
+    edges |= {(i, i + 20) for i in range(5)} | {(24, 30)} | {(i, i + 1) for i in range(30, 36)}
+    got = G.core_numbers(spark.createDataFrame(sorted(edges), "a long, b long"))
+    assert {tuple(r) for r in got.collect()} == _cores(edges)
+    assert [key for key, _ in dealt] == ["center"] and not dealt[0][1].is_cached
+
+
 def test_hubs_and_authorities(spark):
     draw = random.Random(4)
     links = {(str(draw.randrange(12)), str(draw.randrange(15))) for _ in range(40)}
