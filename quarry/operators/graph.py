friend_suggestions: send members lists of friends, not pairs

Symptom: on 100,181 friend lists friend_suggestions wrote 184 MB of shuffle data and read 206 MB.
Evidence: 131 MB were 15,276,784 rows, one for each way round of each pair of friends of a member; forming the pairs dealt the ties by member four times.
Fix: neighbour_pairs gathers a member's friends in one list, dealt once, and can hand out the lists; each member gets its friends' lists and counts the pairs itself.
Effect: at 1 GB of input CPU 894 -> 782 s, shuffle 2.27 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 2589 -> 2135 s, shuffle 12.34 -> 9.85 GB, spill 5.11 -> 0.12 GB, read 0.76 -> 0.76 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1644 -> 1659 MB; with hot keys, at 1 GB of input CPU 873 -> 746 s, shuffle 2.27 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 269 MB.

@@ -2,7 +2,7 @@
 
 Undirected graphs are edge tables ``(a, b)`` with ``a < b``; directed
 graphs are ``(src, dst)``.  Neighbour pairs around very high-degree
-vertices are produced by a salted block join so that no single task has
+vertices are formed between blocks of neighbours so that no single task has
 to enumerate a celebrity's whole neighbourhood; triangle listing orients
 every edge towards the endpoint of higher degree first, which bounds the
 wedges that must be checked.
@@ -45,31 +45,32 @@ def degrees(edges: DataFrame) -> DataFrame:
     return symmetric(edges).groupBy(F.col("center").alias("member")).agg(F.count("*").alias("degree"))
 
 
-def neighbour_pairs(adj: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+def neighbour_pairs(adj: DataFrame, block: int = DEFAULT_BLOCK, listed: bool = False) -> DataFrame:
     """``(center, a, b)`` for every pair ``a < b`` of neighbours of a center.
 
-    ``adj`` holds ``(center, nbr)`` rows without repeats.  A center of degree
-    ``d`` is split into ``s = ceil(d / block)`` hash buckets of neighbours;
-    each left row is copied to the ``s`` blocks of its own bucket and each
-    right row to the ``s`` blocks of its bucket, and the join on
-    ``(center, left bucket, right bucket)`` meets every pair exactly once.
-    Low-degree centers have ``s = 1`` and no copies, while the work of a
-    hot center is spread over ``s * s`` join keys.
+    ``adj`` holds ``(center, nbr)`` rows without repeats.  A center's neighbours
+    are gathered in one list, which is far smaller than its pairs, and cut into
+    blocks of ``block`` neighbours.  Every two blocks are a row of their own, so the
+    work of a hot center is spread over many tasks.
+
+    With ``listed`` there is one row ``(center, a, others)`` for each neighbour and
+    block instead, where ``others`` is the whole block, ``a`` included.  A caller
+    that deals pairs by neighbour then moves a list and not a row for each pair.
     """
-    buckets = adj.groupBy("center").agg(
-        F.greatest(F.lit(1), F.ceil(F.count("*") / F.lit(block))).cast("int").alias("s")
-    )
-    tagged = adj.join(buckets, "center").withColumn(
-        "bucket", F.pmod(F.xxhash64("nbr"), F.col("s")).cast("int")
-    )
-    spread = F.sequence(F.lit(0), F.col("s") - 1)
-    left = tagged.select(
-        "center", F.col("nbr").alias("a"), F.col("bucket").alias("i"), F.explode(spread).alias("j")
-    )
-    right = tagged.select(
-        "center", F.col("nbr").alias("b"), F.explode(spread).alias("i"), F.col("bucket").alias("j")
-    )
-    return left.join(right, ["center", "i", "j"]).where(F.col("a") < F.col("b")).select("center", "a", "b")
+    known = adj.where(F.col("center").isNotNull() & F.col("nbr").isNotNull())
+    near = known.repartition("center").groupBy("center").agg(F.array_sort(F.collect_list("nbr")).alias("nbrs"))
+    last = F.ceil(F.size("nbrs") / F.lit(block)).cast("int") - 1
+
+    def cut(number: str) -> Column:
+        return F.slice("nbrs", F.col(number) * block + 1, F.lit(block))
+
+    near = near.select("center", "nbrs", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    near = near.select("center", "nbrs", "i", F.explode(F.sequence(F.lit(0) if listed else F.col("i"), last)).alias("j"))
+    blocks = near.select("center", "i", "j", cut("i").alias("some"), cut("j").alias("others"))
+    if listed:
+        return blocks.select("center", F.explode("some").alias("a"), "others")
+    firsts = blocks.repartition("center", "i", "j").select("center", F.explode("some").alias("a"), "others")
+    return firsts.select("center", "a", F.explode("others").alias("b")).where(F.col("a") < F.col("b"))
 
 
 def wedges(edges: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -89,32 +90,42 @@ def suggest_neighbours(edges: DataFrame, k: int = 10, hub: int = DEFAULT_BLOCK,
     neighbours.  Those with more, the hubs, are counted by comparing the sets of
     hubs that two vertices are tied to.  Vertices with equal sets count alike, so
     each vertex meets just the first of them and not a hub's whole neighbourhood.
-    Pairs are dealt by member into as many parts as their number calls for, so
-    that a task's share of them doesn't grow with the graph.
+    Each member is sent its neighbours' lists of neighbours and counts the pairs
+    itself, in as many parts as their number calls for, so that a task's share of
+    them doesn't grow with the graph.
     """
-    ties = cut_lineage(canonical_edges(edges))
-    near = symmetric(ties)
+    near = symmetric(cut_lineage(canonical_edges(edges)))
     sizes = cut_lineage(near.groupBy("center").agg(F.count("*").alias("degree")))
     hubs = sizes.where(F.col("degree") > hub).select("center")
     fans = None if hubs.isEmpty() else near.join(hubs, "center", "left_semi")
     if fans is None:
-        around = near.select("center", F.struct("nbr", F.lit(None).cast("array<bigint>").alias("hubs")).alias("nbr"))
+        lists = neighbour_pairs(near, listed=True).select(F.col("a").alias("member"), "center", "others")
+        shared = F.lit(0)
     else:
         sets = _hub_sets(fans).withColumnRenamed("member", "nbr")
         around = near.join(hubs, "center", "left_anti").join(sets, "nbr", "left").select("center", F.struct("nbr", "hubs").alias("nbr"))
-    # Both members' hubs come along with each pair; most have none.
-    shared = F.when(F.col("a.hubs").isNotNull() & F.col("b.hubs").isNotNull(), F.size(F.array_intersect("a.hubs", "b.hubs"))).otherwise(0)
-    pairs = neighbour_pairs(around).select(F.col("a.nbr").alias("a"), F.col("b.nbr").alias("b"), shared.alias("shared"))
-    ways = [F.struct(F.col(x).alias("member"), F.col(y).alias("suggestion")) for x, y in ("ab", "ba")]
-    both = pairs.select(F.inline(F.array(*ways)), F.lit(1).alias("common"), "shared")
-    if fans is not None:
-        both = _with_hubs(both, near, fans, k)
-    both = both.withColumn("tied", F.lit(False)).union(near.select("center", "nbr", F.lit(0), F.lit(0), F.lit(True)))
+
+        def in_common(other: Column) -> Column:
+            both = F.col("a.hubs").isNotNull() & other["hubs"].isNotNull()
+            return F.when(both, F.size(F.array_intersect("a.hubs", other["hubs"]))).otherwise(0)
+
+        lists = neighbour_pairs(around, listed=True).select(
+            F.col("a.nbr").alias("member"), "center", F.col("others.nbr").alias("others"), F.transform("others", in_common).alias("shared")
+        )
+        # A hub sends its fans no list, just that they are tied to it.
+        none = F.array()
+        tied = fans.select(F.col("nbr").alias("member"), "center", none.cast("array<bigint>").alias("others"), none.cast("array<int>").alias("shared"))
+        lists = _with_hubs(lists, near, fans, k).unionByName(tied)
+        shared = F.coalesce(F.get("shared", F.col("place") - 1), F.lit(0))
     d = F.col("degree")
     formed = sizes.where(d <= hub).agg(F.sum(d * (d - 1))).first()[0] or 0
-    parts = max(int(ties.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(formed / at_once))
-    counts = both.repartition(parts, "member").groupBy("member", "suggestion").agg(
-        (F.sum("common") + F.max("shared")).alias("common"), F.max("tied").alias("tied")
+    parts = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(formed / at_once))
+    # The center comes first: it is tied to the member and so no suggestion.
+    listed = F.posexplode(F.concat(F.array("center"), "others")).alias("place", "suggestion")
+    pairs = lists.repartition(parts, "member").select("*", listed).where(F.col("member") != F.col("suggestion"))
+    met = (F.col("place") > 0) & F.col("center").isNotNull()
+    counts = pairs.groupBy("member", "suggestion").agg(
+        (F.count_if(met) + F.max(shared)).alias("common"), (F.min("place") == 0).alias("tied")
     )
     best = Window.partitionBy("member").orderBy(F.desc("common"), F.asc("suggestion"))
     ranked = counts.where(~F.col("tied")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -126,10 +137,10 @@ def _hub_sets(fans: DataFrame) -> DataFrame:
     return fans.groupBy(F.col("nbr").alias("member")).agg(F.array_sort(F.collect_list("center")).alias("hubs"))
 
 
-def _with_hubs(pairs: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> DataFrame:
-    """``pairs``, and all pairs that can be among the first ``k`` for the hubs alone that they share.
+def _with_hubs(lists: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> DataFrame:
+    """``lists``, and all pairs that can be among the first ``k`` for the hubs alone that they share.
 
-    The latter have 0 in ``common`` and the number of their hubs in ``shared``.
+    The latter are lists of one, with the number of their hubs in ``shared`` and no ``center``.
     """
     sets = _hub_sets(fans)
     # A set is named by its smallest member; members are numbered set by set.
@@ -147,8 +158,8 @@ def _with_hubs(pairs: DataFrame, near: DataFrame, fans: DataFrame, k: int) -> Da
     last = F.col("start") + F.least(F.col("size") - 1, F.lit(k) + F.coalesce("known", F.lit(0)))
     meets = meets.select("member", "shared", F.explode(F.sequence("start", last)).alias("position"))
     found = meets.join(members.select("position", F.col("member").alias("suggestion")), "position")
-    found = found.where(F.col("member") != F.col("suggestion")).select("member", "suggestion", F.lit(0).alias("common"), "shared")
-    return pairs.unionByName(found, allowMissingColumns=True)
+    found = found.where(F.col("member") != F.col("suggestion")).select("member", F.array("suggestion").alias("others"), F.array("shared").alias("shared"))
+    return lists.unionByName(found, allowMissingColumns=True)
 
 
 def oriented_edges(edges: DataFrame) -> DataFrame:

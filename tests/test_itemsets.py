@@ -197,6 +197,22 @@ def test_popular_first_item_is_split_over_join_keys(spark):
     assert whole == split == sorted((a, b, c) for (a, b), (x, c) in itertools.product(pairs, pairs) if a == x and b < c)
 
 
+def test_pairs_with_missing_and_repeated_neighbours(spark):
+    rows = [(None, 4), (None, 5), (1, None), (1, 2), (1, 2), (1, 3), (6, 7)]
+    df = spark.createDataFrame(rows, "center long, nbr long")
+    for block in (4096, 2):
+        assert sorted(map(tuple, neighbour_pairs(df, block).collect())) == [(1, 2, 3), (1, 2, 3)]
+
+
+def test_listed_pairs_are_a_row_for_each_neighbour(spark):
+    near = {1: set(range(2, 12)), 2: {1, 5}, 3: {9}}
+    df = spark.createDataFrame([(c, n) for c in near for n in near[c]], "center long, nbr long")
+    whole = neighbour_pairs(df, listed=True).collect()
+    assert len(whole) == df.count() and all(set(r.others) == near[r.center] for r in whole)
+    split = [(r.center, r.a, b) for r in neighbour_pairs(df, 3, listed=True).collect() for b in r.others]
+    assert sorted(split) == sorted((c, a, b) for c in near for a in near[c] for b in near[c])
+
+
 def test_fractional_threshold_is_exact(spark):
     baskets = spark.createDataFrame([(i, [1, 2] if i < 7 else [3]) for i in range(100)], "basket_id long, items array<long>")
     wanted = spark.createDataFrame([([1, 2],)], "items array<long>")
