@@ -311,7 +311,8 @@ def association_rules(itemsets: DataFrame, total: int) -> DataFrame:
 
 def apriori_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     """Frequent pairs ``(a, b, count)`` counted over frequent items only."""
-    singles = item_counts(baskets).where(F.col("count") >= min_count)
+    # Once the items are counted, Spark knows whether they are few enough to be sent to the baskets.
+    singles = cut_lineage(item_counts(baskets).where(F.col("count") >= min_count))
     return count_pairs(restrict_items(baskets, singles), min_count)
 
 

@@ -127,9 +127,13 @@ def next_candidate_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frequent_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triples ``a < b < c`` in at least 12 baskets."""
-    baskets = cut_lineage(_valid(spark, tables_dir))
+    # Kept dealt by basket, so that items taken out of their baskets find back without a shuffle.
+    baskets = _valid(spark, tables_dir).select("basket_id", "items").repartition("basket_id").persist()
+    baskets.count()  # plans know how a kept table is dealt only once it is there
     pairs = cut_lineage(I.apriori_pairs(baskets, MIN_COUNT))
-    return I.frequent_triples(baskets, pairs, MIN_COUNT)
+    triples = cut_lineage(I.frequent_triples(baskets, pairs, MIN_COUNT))
+    baskets.unpersist()
+    return triples
 
 
 def candidate_containment(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,17 @@ def test_triples_and_candidates(market):
     assert cands == {(*p, q[1]) for p, q in itertools.combinations(frequent, 2) if p[0] == q[0]}
 
 
+def test_kept_baskets_are_pruned_without_a_shuffle(market):
+    kept = market.repartition(3, "basket_id").persist()
+    kept.count()
+    pairs = I.apriori_pairs(kept, 12)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    # Only counted pairs are shuffled.
+    assert plan.count("ENSURE_REQUIREMENTS") == plan.count("Exchange hashpartitioning(a#") == 1
+    assert _pairs(pairs) == counted(2, 12)
+    kept.unpersist()
+
+
 def test_triples_of_common_items_are_counted_in_parts(market, monkeypatch):
     monkeypatch.setattr(I, "BASKETS_AT_ONCE", 4)
     pairs = I.apriori_pairs(market, 6)
